@@ -11,9 +11,10 @@ as read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin
-from pitchcraft.plans import enrich, exploration, reports
+from pitchcraft.plans import enrich, exploration, quality, reports
 from pitchcraft.sources import tables
 from pitchcraft.storage import new_run_dir, write_table
 
@@ -149,3 +150,38 @@ def enriched_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete rows of the spin-direction regression."""
     return enrich.model_frame(joined_pitches(spark, tables_dir))
+
+
+# --- keeping tables current and valid ---------------------------------------
+
+def pitch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the current pitch table (one row per pitch) and returns it as stored.
+
+    The table is rebuilt from all deliveries, so running the job again on the
+    same input writes the same table.
+    """
+    out = new_run_dir(spark, "pitch_upsert")
+    write_table(quality.pitch_upsert(tables.pitches(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def spin_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest spin reading per pitch key."""
+    return quality.spin_latest(tables.spin_readings(spark, tables_dir))
+
+
+def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validates pitches; writes clean rows and quarantined rows, returns the latter.
+
+    One pass writes every row with its reasons, partitioned by ``valid``: the
+    ``valid=true`` folder is the clean pitch table, ``valid=false`` the
+    quarantine.
+    """
+    out = new_run_dir(spark, "pitch_quarantine")
+    checked = quality.pitch_quarantine_reasons(
+        tables.pitches(spark, tables_dir), tables.games(spark, tables_dir),
+        tables.players(spark, tables_dir), tables.teams(spark, tables_dir),
+    ).withColumn("valid", F.size("reasons") == 0)
+    write_table(checked, out, partition_by=["valid"])
+    bad = spark.read.parquet(out).filter(~F.col("valid"))
+    return bad.select("game_pk", "at_bat_number", "pitch_number", "loaded_at", "reasons")
