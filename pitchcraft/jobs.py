@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin
-from pitchcraft.plans import enrich, exploration, quality, reports
-from pitchcraft.sources import tables
+from pitchcraft.plans import ballots, enrich, exploration, quality, reports
+from pitchcraft.sources import html_tables, tables
 from pitchcraft.storage import new_run_dir, write_table
 
 # Standard parameters of the named analyses.
@@ -185,3 +185,44 @@ def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(checked, out, partition_by=["valid"])
     bad = spark.read.parquet(out).filter(~F.col("valid"))
     return bad.select("game_pk", "at_bat_number", "pitch_number", "loaded_at", "reasons")
+
+
+# --- award ballots -----------------------------------------------------------
+
+BALLOT_PREFIX = "https://halls.example.org/awards/circuit00-a0/hof_"
+BALLOT_FIRST_YEAR, BALLOT_LAST_YEAR = 1936, 2026
+
+
+def html_first_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the first table of every stored page with a document."""
+    return html_tables.html_first_table(tables.ballot_pages(spark, tables_dir)
+                                        .select("page_id", "html"))
+
+
+def ballot_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header cells of each page's first table with their clean names."""
+    return ballots.ballot_headers(html_first_table(spark, tables_dir))
+
+
+def ballot_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct header layouts across stored pages."""
+    return ballots.ballot_layouts(html_first_table(spark, tables_dir),
+                                  tables.ballot_pages(spark, tables_dir))
+
+
+def ballot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the candidate table of all years and returns it as stored."""
+    out = new_run_dir(spark, "ballot_table")
+    write_table(ballots.ballot_table(tables.ballot_pages(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def ballot_page_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fetch of each year's page of one voting body."""
+    return ballots.ballot_page_select(spark, tables.ballot_pages(spark, tables_dir),
+                                      BALLOT_PREFIX, BALLOT_FIRST_YEAR, BALLOT_LAST_YEAR)
+
+
+def ballot_fetch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: usable pages, failed fetches and pages without a table."""
+    return ballots.ballot_fetch_quality(tables.ballot_pages(spark, tables_dir))
