@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin
-from pitchcraft.plans import ballots, enrich, exploration, quality, reports
+from pitchcraft.plans import ballots, enrich, exploration, quality, regression, reports
 from pitchcraft.sources import html_tables, tables
 from pitchcraft.storage import new_run_dir, write_table
 
@@ -226,3 +226,24 @@ def ballot_page_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ballot_fetch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: usable pages, failed fetches and pages without a table."""
     return ballots.ballot_fetch_quality(tables.ballot_pages(spark, tables_dir))
+
+
+# --- regression --------------------------------------------------------------
+
+def _spin_model(spark: SparkSession, tables_dir: str) -> regression.LinearFit:
+    return regression.fit(enrich.model_frame(joined_pitches(spark, tables_dir)))
+
+
+def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-term estimates of the spin-direction model."""
+    return _spin_model(spark, tables_dir).coefficients(spark)
+
+
+def ols_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-model statistics of the spin-direction model."""
+    return _spin_model(spark, tables_dir).summary(spark)
+
+
+def ols_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absolute t value of each term of the spin-direction model."""
+    return _spin_model(spark, tables_dir).importance(spark)
