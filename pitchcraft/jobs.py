@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin
 from pitchcraft.plans import ballots, enrich, exploration, quality, regression, reports
-from pitchcraft.sources import html_tables, tables
+from pitchcraft.sources import csv_lines, html_tables, tables
 from pitchcraft.storage import new_run_dir, write_table
 
 # Standard parameters of the named analyses.
@@ -187,6 +187,35 @@ def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("game_pk", "at_bat_number", "pitch_number", "loaded_at", "reasons")
 
 
+# --- CSV exports ---------------------------------------------------------------
+
+def pitch_csv_load(spark: SparkSession, tables_dir: str) -> str:
+    """Parses the stored export lines once and writes the outcome of every line.
+
+    The table is partitioned by ``outcome``: ``ok`` holds the typed pitch rows,
+    ``field_count`` and ``bad_value`` the quarantined lines as stored.  Returns
+    the folder written.
+    """
+    out = new_run_dir(spark, "pitch_csv_ingest")
+    classified = csv_lines.parse_pitch_lines(tables.pitch_csv_lines(spark, tables_dir))
+    outcome = F.coalesce(F.col("reason"), F.lit("ok"))
+    stored = classified.withColumn("line", F.when(outcome != "ok", F.col("line")))
+    write_table(stored.withColumn("outcome", outcome), out, partition_by=["outcome"])
+    return out
+
+
+def pitch_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed pitch rows of the good export lines, as written."""
+    written = spark.read.parquet(pitch_csv_load(spark, tables_dir))
+    return csv_lines.ingested_rows(written.filter(F.col("outcome") == "ok"))
+
+
+def pitch_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines set aside as unreadable, with the reason, as written."""
+    written = spark.read.parquet(pitch_csv_load(spark, tables_dir))
+    return csv_lines.quarantined_lines(written.filter(F.col("outcome") != "ok"))
+
+
 # --- award ballots -----------------------------------------------------------
 
 BALLOT_PREFIX = "https://halls.example.org/awards/circuit00-a0/hof_"
