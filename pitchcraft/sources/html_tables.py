@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
+from pitchcraft.workers import ship_package
+
 ROW_SCHEMA = "row_idx int, all_th boolean, cells array<string>"
 # HTML caps colspan at 1000; larger values are treated as 1000.
 MAX_COLSPAN = 1000
@@ -142,6 +144,7 @@ class FirstHtmlTable:
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.udtf.register(UDTF_NAME, FirstHtmlTable)
 
 
