@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from pitchcraft.functions.stats import f_upper_p, t_two_sided_p
 from pitchcraft.operators.quantiles import quantiles
+from pitchcraft.storage import new_run_dir, remove_own_folder
 
 RESPONSE = "release_spin_direction"
 FACTOR = "pitch_name"
@@ -134,13 +135,25 @@ def design_columns(levels: list[str], factor: str = FACTOR,
 def fit(frame: DataFrame, response: str = RESPONSE, factor: str = FACTOR,
         numeric: list[str] = NUMERIC_TERMS) -> LinearFit:
     """Ordinary least squares with an intercept over a frame of complete rows."""
-    levels = factor_levels(frame, factor)
-    names, cols = design_columns(levels, factor, numeric)
-    p = len(names)
-    z = frame.select(*[c.alias(f"_z{i}") for i, c in enumerate(cols)],
-                     F.col(response).cast("double").alias("_y"))
-    zc = [f"_z{i}" for i in range(p)] + ["_y"]
-
+    # Every pass below reads the model frame written once to the shared folder
+    # instead of recomputing the join behind it; the written table also cuts
+    # the lineage, so a lost executor costs a re-read, not a re-join.
+    spark = frame.sparkSession
+    folder = new_run_dir(spark, "model_frame")
+    frame.select(response, factor, *numeric).write.parquet(folder)
+    try:
+        stored = spark.read.parquet(folder)
+        levels = factor_levels(stored, factor)
+        names, cols = design_columns(levels, factor, numeric)
+        z = stored.select(*[c.alias(f"_z{i}") for i, c in enumerate(cols)],
+                          F.col(response).cast("double").alias("_y"))
+        zc = [f"_z{i}" for i in range(len(names))] + ["_y"]
+        return _fit_design(z, names, zc, len(names))
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def _fit_design(z: DataFrame, names: list[str], zc: list[str], p: int) -> LinearFit:
     first = z.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zc]).first()
     n = first["n"]
     if n == 0:

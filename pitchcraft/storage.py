@@ -67,6 +67,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder that the calling job created in this run."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def local_path(path: str) -> str:
     """Strips a ``file:`` scheme for Python code that opens files directly."""
     if path.startswith("file://"):
