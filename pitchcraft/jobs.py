@@ -99,6 +99,16 @@ def team_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.team_report_grid(joined_pitches(spark, tables_dir))
 
 
+def metric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, means and sums per hand, pitch type and quadrant, nothing dropped."""
+    return reports.metric_profile(joined_pitches(spark, tables_dir))
+
+
+def quadrant_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent quadrant per hand, pitch type and pitching team."""
+    return reports.quadrant_modes(joined_pitches(spark, tables_dir))
+
+
 # --- exploration -----------------------------------------------------------
 
 def spin_direction_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +121,11 @@ def spin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploration.spin_distribution(joined_pitches(spark, tables_dir))
 
 
+def pitches_without_bunts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pitch delivery that is not a bunt attempt."""
+    return exploration.without_bunts(tables.pitches(spark, tables_dir))
+
+
 def distinct_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct outcome code."""
     return exploration.distinct_outcomes(tables.pitches(spark, tables_dir))

@@ -52,6 +52,15 @@ def spin_distribution(joined: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pitches")))
 
 
+def without_bunts(pitches: DataFrame) -> DataFrame:
+    """Pitches that are not bunt attempts: the cohort rule of the hand and team reports.
+
+    Bunt outcome codes and play texts containing lower-case ``bunt`` are
+    dropped, and so are pitches with a missing outcome or play text.
+    """
+    return pitches.filter(E.not_a_bunt())
+
+
 def distinct_outcomes(pitches: DataFrame) -> DataFrame:
     """Every distinct outcome code, NULL included, compared exactly."""
     return pitches.select("description").distinct()

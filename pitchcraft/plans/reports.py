@@ -156,3 +156,29 @@ def team_report_grid(joined: DataFrame) -> DataFrame:
     return with_rates(agg, csw=False).select(
         *cell, *TEAM_METRIC_COLUMNS, "most_freq_quadrant", "pct"
     )
+
+
+def metric_profile(joined: DataFrame,
+                   keys: tuple[str, ...] = ("p_throws", "pitch_name", "quadrant")) -> DataFrame:
+    """The metric profile of every group: count, means and sums, nothing dropped.
+
+    No bunt filter, minimum or rate; NULL keys form their own groups.  The
+    reports are this profile with their filters and rates applied.
+    """
+    rows = with_report_columns(joined)
+    return rows.groupBy(*keys).agg(*metric_aggregates())
+
+
+def quadrant_modes(joined: DataFrame) -> DataFrame:
+    """Most frequent quadrant per hand, pitch type and pitching team.
+
+    Pitches without a quadrant are not counted; the lowest quadrant wins a tie
+    and a group without any quadrant gets NULL.  ``mode`` keeps a count per
+    distinct quadrant, at most four per group, so its buffer stays small on
+    any group size.
+    """
+    rows = with_report_columns(joined)
+    return rows.groupBy("p_throws", "pitch_name", "pitch_team").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.mode("quadrant", deterministic=True).alias("most_freq_quadrant"),
+    )

@@ -252,3 +252,35 @@ WHERE pitch_name IS NOT NULL AND xwoba IS NOT NULL
   AND pfx_x IS NOT NULL AND NOT isnan(pfx_x)
   AND pfx_z IS NOT NULL AND NOT isnan(pfx_z)
 """
+
+
+PITCHES_WITHOUT_BUNTS_SQL = f"SELECT * FROM pitches WHERE {NO_BUNT}"
+
+METRIC_PROFILE_SQL = f"""
+SELECT p_throws, pitch_name, quadrant, {_metrics()}
+FROM ({ROWS_SQL}) r
+GROUP BY p_throws, pitch_name, quadrant
+"""
+
+QUADRANT_MODES_SQL = f"""
+WITH r AS ({ROWS_SQL}),
+groups AS (
+  SELECT p_throws, pitch_name, pitch_team, CAST(count(*) AS BIGINT) AS pitches
+  FROM r GROUP BY p_throws, pitch_name, pitch_team
+),
+counts AS (
+  SELECT p_throws, pitch_name, pitch_team, quadrant, count(*) AS c
+  FROM r WHERE quadrant IS NOT NULL GROUP BY p_throws, pitch_name, pitch_team, quadrant
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY p_throws, pitch_name, pitch_team
+                               ORDER BY c DESC, quadrant ASC) AS rn
+  FROM counts
+)
+SELECT g.p_throws, g.pitch_name, g.pitch_team, g.pitches, k.quadrant AS most_freq_quadrant
+FROM groups g LEFT JOIN ranked k
+  ON k.rn = 1
+ AND g.p_throws IS NOT DISTINCT FROM k.p_throws
+ AND g.pitch_name IS NOT DISTINCT FROM k.pitch_name
+ AND g.pitch_team IS NOT DISTINCT FROM k.pitch_team
+"""

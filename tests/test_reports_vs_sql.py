@@ -30,6 +30,10 @@ CASES = [
     (jobs.spin_join_coverage, S.SPIN_JOIN_COVERAGE_SQL),
     (jobs.enriched_pitches, S.ENRICHED_PITCHES_SQL),
     (jobs.model_frame, S.MODEL_FRAME_SQL),
+    (jobs.joined_pitches, S.JOINED_SQL),
+    (jobs.pitches_without_bunts, S.PITCHES_WITHOUT_BUNTS_SQL),
+    (jobs.metric_profile, S.METRIC_PROFILE_SQL),
+    (jobs.quadrant_modes, S.QUADRANT_MODES_SQL),
 ]
 
 
