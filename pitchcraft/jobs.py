@@ -62,6 +62,16 @@ def quadrant_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.quadrant_report_grid(joined_pitches(spark, tables_dir))
 
 
+def quadrant_report_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quadrant report grid per calendar month."""
+    return reports.quadrant_report_by_month(joined_pitches(spark, tables_dir))
+
+
+def pitcher_arsenal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pitcher's pitch types with usage, speed, spin and whiff rate."""
+    return reports.pitcher_arsenal(joined_pitches(spark, tables_dir))
+
+
 def filter_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left-handed sliders by quadrant; groups under 50 pitches are dropped."""
     return reports.quadrant_report(joined_pitches(spark, tables_dir), "L", "Slider", 50)
@@ -261,6 +271,11 @@ def ballot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ballot_candidate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each voting body's candidates across years: span, ballots and best share."""
+    return ballots.candidate_history(tables.ballot_pages(spark, tables_dir))
+
+
 def ballot_page_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fetch of each year's page of one voting body."""
     return ballots.ballot_page_select(spark, tables.ballot_pages(spark, tables_dir),

@@ -13,7 +13,7 @@ the same partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
@@ -122,14 +122,15 @@ def candidate_rows(rows: DataFrame) -> DataFrame:
     """
     marked = with_header_row(rows)
     data = marked.filter(F.col("row_idx") > F.col("header_row")).select(
-        "page_id", "row_idx", "cells")
+        "page_id", "row_idx", "cells",
+        (F.col("cells") == F.col("header_cells")).alias("repeats_header"))
     heads = (marked.filter(F.col("row_idx") == F.col("header_row"))
              .select(F.col("page_id").alias("_hp"),
                      clean_header_udf("header_cells").alias("names")))
     j = data.join(heads, data["page_id"] == heads["_hp"])
     pairs = F.arrays_zip(F.col("names").alias("k"), F.col("cells").alias("v"))
     cell = F.map_from_entries(F.filter(pairs, lambda e: e["k"].isNotNull()))
-    return j.select("page_id", "row_idx", cell.alias("cell"))
+    return j.select("page_id", "row_idx", cell.alias("cell"), "repeats_header")
 
 
 def ballot_table(pages: DataFrame) -> DataFrame:
@@ -143,6 +144,11 @@ def ballot_table(pages: DataFrame) -> DataFrame:
     ``percent_vote`` becomes a number (``"77.9%"`` is 77.9); other cells stay
     text.
     """
+    return _ballot_rows(pages).drop("repeats_header")
+
+
+def _ballot_rows(pages: DataFrame) -> DataFrame:
+    """The candidate table with ``repeats_header``: the row repeats the header's text."""
     used = usable_pages(pages)
     rows = html_first_table(used.select("page_id", "html"))
     cand = candidate_rows(rows)
@@ -161,10 +167,45 @@ def ballot_table(pages: DataFrame) -> DataFrame:
     cols += [
         F.coalesce(E.starts_with_flag(raw_name, "X-"), F.lit(0)).alias("removed_from_ballet"),
         F.coalesce(E.contains_flag(raw_name, "HOF"), F.lit(0)).alias("elected_in_future"),
+        F.coalesce(F.col("repeats_header"), F.lit(False)).alias("repeats_header"),
     ]
     return j.select(*cols)
 
 
+HISTORY_COLUMNS = [
+    "ballot_body", "name", "first_year", "last_year", "ballots", "appearances",
+    "best_percent_vote", "removed_from_ballet", "elected_in_future",
+]
+
+
+def ballot_body(url: str = "url") -> Column:
+    """The voting body of a yearly page: its address without the year and extension."""
+    return F.regexp_replace(F.col(url), r"[0-9]{4}\.[A-Za-z]+$", "")
+
+
+def candidate_history(pages: DataFrame) -> DataFrame:
+    """One row per candidate of each voting body across all years of its ballots.
+
+    Built from the candidate table under the same page rule; header rows that
+    repeat inside a table body and rows without a name are not candidates.
+    ``ballots`` counts distinct ballot years, ``appearances`` candidate rows;
+    ``best_percent_vote`` is the highest share received; each flag is 1 when
+    any of the candidate's rows has it (``elected_in_future``: marked as
+    elected later).
+    """
+    cand = _ballot_rows(pages).filter(
+        ~F.col("repeats_header") & F.col("name").isNotNull() & (F.col("name") != ""))
+    return cand.groupBy(ballot_body().alias("ballot_body"), "name").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_distinct("year").alias("ballots"),
+        F.count(F.lit(1)).alias("appearances"),
+        F.max("percent_vote").alias("best_percent_vote"),
+        F.max("removed_from_ballet").alias("removed_from_ballet"),
+        F.max("elected_in_future").alias("elected_in_future"),
+    ).select(*HISTORY_COLUMNS)
+
+
 def ballot_fetch_quality(pages: DataFrame) -> DataFrame:
     """Per year: stored pages, failed fetches, pages without a table, used pages
     and candidate rows.

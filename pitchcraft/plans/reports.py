@@ -73,15 +73,63 @@ def rate_ranking(joined: DataFrame, hand: str, pitch: str, min_pitches: int = 0)
     return ranked.select("position", *QUADRANT_REPORT_COLUMNS).orderBy("position")
 
 
-def quadrant_report_grid(joined: DataFrame, min_pitches: int = 50) -> DataFrame:
-    """The quadrant report for every throwing hand and pitch type in one pass."""
+def quadrant_report_grid(joined: DataFrame, min_pitches: int = 50,
+                         by: tuple[str, ...] = ()) -> DataFrame:
+    """The quadrant report for every throwing hand and pitch type in one pass.
+
+    ``by`` names further columns of ``joined`` that split every cell (a period,
+    say); they lead the output and their NULLs form groups of their own.
+    """
     rows = with_report_columns(
         _cohort(joined, None, None, exclude_bunts=True)
         .filter(F.col("p_throws").isNotNull() & F.col("pitch_name").isNotNull())
     )
-    agg = rows.groupBy("p_throws", "pitch_name", "quadrant").agg(*metric_aggregates())
+    keys = [*by, "p_throws", "pitch_name"]
+    agg = rows.groupBy(*keys, "quadrant").agg(*metric_aggregates())
     agg = agg.filter((F.col("pitches") >= min_pitches) & F.col("quadrant").isNotNull())
-    return with_rates(agg).select("p_throws", "pitch_name", *QUADRANT_REPORT_COLUMNS)
+    return with_rates(agg).select(*keys, *QUADRANT_REPORT_COLUMNS)
+
+
+def quadrant_report_by_month(joined: DataFrame, min_pitches: int = 50) -> DataFrame:
+    """The quadrant report grid per calendar month of the game date.
+
+    Shows whether results by spin quadrant drift over a season.  ``month`` is
+    the first day of the month; the 50-pitch minimum applies to each month's
+    cell, so a month with few pitches of a type drops out rather than showing
+    a noisy rate.
+    """
+    monthly = joined.withColumn("month", F.trunc("game_date", "month"))
+    return quadrant_report_grid(monthly, min_pitches, by=("month",))
+
+
+ARSENAL_COLUMNS = [
+    "pitcher", "pitch_name", "pitches", "usage_pct", "mean_speed", "mean_spin_rate",
+    "mean_sd", "swings", "whiffs", "pct",
+]
+
+
+def pitcher_arsenal(joined: DataFrame) -> DataFrame:
+    """Per pitcher and pitch type: how often it is thrown, its speed, spin and whiff rate.
+
+    The profile behind choosing which pitcher and pitch type to report on.
+    ``usage_pct`` is the pitch type's share of the pitcher's rows, as a
+    percentage with one decimal; the pitcher's total is a window over the
+    already aggregated rows (a few per pitcher), so a pitcher with a third of
+    all pitches is reduced map-side before any row moves.  Every delivery
+    counts, bunts included; a NULL pitch type is a group of its own.
+    """
+    rows = with_report_columns(joined)
+    agg = rows.groupBy("pitcher", "pitch_name").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.avg(E.nan_to_null("release_speed")).alias("mean_speed"),
+        F.avg(E.nan_to_null("release_spin_rate")).alias("mean_spin_rate"),
+        F.avg(E.nan_to_null("release_spin_direction")).alias("mean_sd"),
+        F.sum("swing").alias("swings"),
+        F.sum("whiff").alias("whiffs"),
+    )
+    pitcher_total = F.sum("pitches").over(Window.partitionBy("pitcher"))
+    out = agg.withColumn("usage_pct", E.rate_pct("pitches", pitcher_total))
+    return with_rates(out, csw=False).select(*ARSENAL_COLUMNS)
 
 
 def player_report(joined: DataFrame, player: str, pitch: str) -> DataFrame:

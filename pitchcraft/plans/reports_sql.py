@@ -112,6 +112,31 @@ SELECT p_throws, pitch_name, {_REPORT_COLS}, {_PCT}, {_CSW} FROM (
 ) WHERE pitches >= 50 AND quadrant IS NOT NULL
 """
 
+QUADRANT_REPORT_BY_MONTH_SQL = f"""
+SELECT month, p_throws, pitch_name, {_REPORT_COLS}, {_PCT}, {_CSW} FROM (
+  SELECT CAST(date_trunc('month', game_date) AS DATE) AS month, p_throws, pitch_name, quadrant,
+         {_metrics()}
+  FROM ({ROWS_SQL}) r
+  WHERE p_throws IS NOT NULL AND pitch_name IS NOT NULL AND {NO_BUNT}
+  GROUP BY ALL
+) WHERE pitches >= 50 AND quadrant IS NOT NULL
+"""
+
+PITCHER_ARSENAL_SQL = f"""
+SELECT pitcher, pitch_name, pitches,
+       {_rate("pitches", "sum(pitches) OVER (PARTITION BY pitcher)")} AS usage_pct,
+       mean_speed, mean_spin_rate, mean_sd, swings, whiffs, {_PCT}
+FROM (
+  SELECT pitcher, pitch_name, CAST(count(*) AS BIGINT) AS pitches,
+         avg({_nn('release_speed')}) AS mean_speed,
+         avg({_nn('release_spin_rate')}) AS mean_spin_rate,
+         avg({_nn('release_spin_direction')}) AS mean_sd,
+         CAST(sum(swing) AS BIGINT) AS swings, CAST(sum(whiff) AS BIGINT) AS whiffs
+  FROM ({ROWS_SQL}) r
+  GROUP BY pitcher, pitch_name
+)
+"""
+
 PLAYER_REPORT_SQL = f"""
 SELECT {_REPORT_COLS}, {_PCT}, {_CSW} FROM (
   SELECT quadrant, {_metrics()}

@@ -136,3 +136,46 @@ def test_stored_pages_give_a_candidate_table(spark, tables_dir):
     assert out.count() > 0
     assert out.filter("name IS NULL").count() == 0
     assert out.groupBy("page_id", "row_idx").count().filter("count > 1").count() == 0
+
+
+def test_candidate_history_against_brute_force(spark):
+    t0 = dt.datetime(2026, 5, 1, 12, 0, 0)
+    later = [
+        _row(HEADER_NEW, Name="Ann Lee HOF", **{"%vote": "81.0%"}),
+        _row(HEADER_NEW, Name="Cy Old", **{"%vote": "3%"}),
+        _row(HEADER_NEW, Name="", **{"%vote": "1%"}),
+        HEADER_NEW,
+    ]
+    extra = spark.createDataFrame([
+        (7, "u/hof_2002.shtml", 2002, t0, 200, _page(HEADER_NEW, later)),
+        (8, "v/hof_2002.shtml", 2002, t0, 200, _page(HEADER_OLD, [
+            _row(HEADER_OLD, Name="Ann Lee", **{"%vote": "40%"})])),
+    ], BALLOT_PAGE_SCHEMA)
+    pages = _pages(spark).unionByName(extra)
+    out = ballots.candidate_history(pages)
+    assert out.columns == ballots.HISTORY_COLUMNS
+
+    table = ballots.ballot_table(pages).collect()
+    header_text = ballots.ballot_table(spark.createDataFrame(
+        [(1, "h/hof_2000.shtml", 2000, t0, 200, _page(HEADER_NEW, [HEADER_NEW]))],
+        BALLOT_PAGE_SCHEMA)).collect()[0].name
+    expected = {}
+    for r in table:
+        if not r.name or r.name == header_text and r.rk == "Rk":
+            continue
+        key = (r.url[: -len("2001.shtml")], r.name)
+        expected.setdefault(key, []).append(r)
+    want = []
+    for (body, name), rs in expected.items():
+        votes = [r.percent_vote for r in rs if r.percent_vote is not None]
+        want.append((body, name, min(r.year for r in rs), max(r.year for r in rs),
+                     len({r.year for r in rs}), len(rs), max(votes) if votes else None,
+                     max(r.removed_from_ballet for r in rs),
+                     max(r.elected_in_future for r in rs)))
+    assert_same_rows(spark_rows(out), want)
+    got = {(r.ballot_body, r.name): r for r in out.collect()}
+    ann = got[("u/hof_", "Ann Lee")]
+    assert (ann.first_year, ann.last_year, ann.ballots, ann.best_percent_vote) == (2001, 2002, 2, 81.0)
+    assert (ann.removed_from_ballet, ann.elected_in_future) == (1, 1)
+    assert got[("v/hof_", "Ann Lee")].ballots == 1
+    assert ("u/hof_", "Name") not in got
