@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin
-from pitchcraft.plans import ballots, enrich, exploration, quality, regression, reports
+from pitchcraft.plans import ballots, columns, enrich, exploration, quality, regression, reports
 from pitchcraft.sources import csv_lines, html_tables, tables
 from pitchcraft.storage import new_run_dir, write_table
 
@@ -163,6 +163,38 @@ def spin_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           tables.spin_readings(spark, tables_dir))
 
 
+# --- single column rules over whole tables -----------------------------------
+
+def classified_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Right-handers' pitches with a pitch type other than the text ``null``."""
+    return columns.classified_pitches(joined_pitches(spark, tables_dir), "R")
+
+
+def estimate_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored spellings of the batted-ball estimate and the numbers they read as."""
+    return columns.estimate_spellings(tables.pitches(spark, tables_dir))
+
+
+def quadrant_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spin readings per quadrant code with the direction range in each."""
+    return columns.quadrant_ranges(tables.spin_readings(spark, tables_dir))
+
+
+def team_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pitching and batting team of every half-inning."""
+    return columns.team_roles(tables.pitches(spark, tables_dir))
+
+
+def outcome_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swing, whiff and called-strike flags of every outcome code."""
+    return columns.outcome_flags(tables.pitches(spark, tables_dir))
+
+
+def pitcher_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiff and called-strike-plus-whiff rates of every pitcher."""
+    return columns.pitcher_rates(joined_pitches(spark, tables_dir))
+
+
 # --- enrichment ------------------------------------------------------------
 
 def enriched_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +303,11 @@ def ballot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ballot_name_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and cleaned name and vote share of every candidate row."""
+    return ballots.name_cleaning(tables.ballot_pages(spark, tables_dir))
+
+
 def ballot_candidate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each voting body's candidates across years: span, ballots and best share."""
     return ballots.candidate_history(tables.ballot_pages(spark, tables_dir))

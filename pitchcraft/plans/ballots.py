@@ -160,18 +160,64 @@ def _ballot_rows(pages: DataFrame) -> DataFrame:
     for src in BALLOT_SOURCE_COLUMNS:
         value = F.col("cell")[src]
         if src == "name":
-            value = E.squish(E.remove_first(E.remove_first(value, "X-"), "HOF"))
+            value = clean_candidate_name(value)
         elif src == "percent_vote":
             value = E.parse_percent(value)
         cols.append(value.alias(RENAMES.get(src, src)))
     cols += [
-        F.coalesce(E.starts_with_flag(raw_name, "X-"), F.lit(0)).alias("removed_from_ballet"),
-        F.coalesce(E.contains_flag(raw_name, "HOF"), F.lit(0)).alias("elected_in_future"),
+        removed_flag(raw_name).alias("removed_from_ballet"),
+        elected_flag(raw_name).alias("elected_in_future"),
         F.coalesce(F.col("repeats_header"), F.lit(False)).alias("repeats_header"),
     ]
     return j.select(*cols)
 
 
+def clean_candidate_name(raw: Column) -> Column:
+    """The first ``X-`` and then the first ``HOF`` removed, white space squished.
+
+    ``HOF`` is matched bare, so ``"A (HOF)"`` becomes ``"A ()"``.
+    """
+    return E.squish(E.remove_first(E.remove_first(raw, "X-"), "HOF"))
+
+
+def removed_flag(raw: Column) -> Column:
+    """1 when the raw name starts with ``X-`` (taken off the ballot), else 0."""
+    return F.coalesce(E.starts_with_flag(raw, "X-"), F.lit(0))
+
+
+def elected_flag(raw: Column) -> Column:
+    """1 when the raw name contains ``HOF`` (elected in a later year), else 0."""
+    return F.coalesce(E.contains_flag(raw, "HOF"), F.lit(0))
+
+
+NAME_CLEANING_COLUMNS = [
+    "page_id", "row_idx", "raw_name", "removed_from_ballet", "elected_in_future", "name",
+    "raw_percent_vote", "percent_vote",
+]
+
+
+def name_cleaning(pages: DataFrame) -> DataFrame:
+    """The raw name and vote-share cells of every candidate row beside their clean values.
+
+    The same page rule, header handling and cleaning as :func:`ballot_table`,
+    with the cell text kept, so that each step (the two flags, the removal of
+    the first ``X-`` and ``HOF``, the white-space squish and the reading of
+    ``"77.9%"`` as 77.9) can be checked row by row on every stored page.
+    """
+    used = usable_pages(pages)
+    cand = candidate_rows(html_first_table(used.select("page_id", "html")))
+    raw_name, raw_pct = F.col("cell")["name"], F.col("cell")["percent_vote"]
+    return cand.select(
+        "page_id", F.col("row_idx").cast("int").alias("row_idx"),
+        raw_name.alias("raw_name"),
+        removed_flag(raw_name).alias("removed_from_ballet"),
+        elected_flag(raw_name).alias("elected_in_future"),
+        clean_candidate_name(raw_name).alias("name"),
+        raw_pct.alias("raw_percent_vote"),
+        E.parse_percent(raw_pct).alias("percent_vote"),
+    )
+
+
 HISTORY_COLUMNS = [
     "ballot_body", "name", "first_year", "last_year", "ballots", "appearances",
     "best_percent_vote", "removed_from_ballet", "elected_in_future",

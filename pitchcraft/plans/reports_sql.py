@@ -309,3 +309,50 @@ FROM groups g LEFT JOIN ranked k
  AND g.pitch_name IS NOT DISTINCT FROM k.pitch_name
  AND g.pitch_team IS NOT DISTINCT FROM k.pitch_team
 """
+
+CLASSIFIED_PITCHES_SQL = f"""
+SELECT * FROM ({JOINED_SQL}) j WHERE p_throws = 'R' AND pitch_name <> 'null'
+"""
+
+ESTIMATE_SPELLINGS_SQL = f"""
+SELECT estimated_woba_using_speedangle AS spelling,
+       {_NUM.format(c='estimated_woba_using_speedangle')} AS xwoba,
+       CAST(count(*) AS BIGINT) AS pitches
+FROM pitches GROUP BY estimated_woba_using_speedangle
+"""
+
+QUADRANT_RANGES_SQL = f"""
+SELECT CAST({_QUADRANT.format(d='release_spin_direction')} AS INTEGER) AS quadrant,
+       CAST(count(*) AS BIGINT) AS readings,
+       min({_nn('release_spin_direction')}) AS min_direction,
+       max({_nn('release_spin_direction')}) AS max_direction
+FROM spin_readings GROUP BY 1
+"""
+
+TEAM_ROLES_SQL = """
+SELECT game_pk, inning_topbot,
+       CASE WHEN inning_topbot = 'Top' THEN home_team WHEN inning_topbot IS NOT NULL THEN away_team END AS pitch_team,
+       CASE WHEN inning_topbot = 'Top' THEN away_team WHEN inning_topbot IS NOT NULL THEN home_team END AS bat_team,
+       CAST(count(*) AS BIGINT) AS pitches
+FROM pitches GROUP BY ALL
+"""
+
+OUTCOME_FLAGS_SQL = """
+SELECT description,
+       CASE WHEN description IN ('foul','hit_into_play','hit_into_play_score','hit_into_play_no_out',
+            'foul_tip','swinging_strike','swinging_strike_blocked') THEN 1 ELSE 0 END AS swing,
+       CASE WHEN description IN ('swinging_strike','swinging_strike_blocked') THEN 1 ELSE 0 END AS whiff,
+       CAST(description = 'called_strike' AS INTEGER) AS called_strike,
+       CAST(count(*) AS BIGINT) AS pitches
+FROM pitches GROUP BY description
+"""
+
+PITCHER_RATES_SQL = f"""
+SELECT pitcher, pitches, swings, whiffs, called_strikes, {_PCT}, {_CSW} FROM (
+  SELECT pitcher, CAST(count(*) AS BIGINT) AS pitches,
+         CAST(sum(swing) AS BIGINT) AS swings, CAST(sum(whiff) AS BIGINT) AS whiffs,
+         CAST(CASE WHEN count(called_strike) = count(*) THEN sum(called_strike) END AS BIGINT)
+           AS called_strikes
+  FROM ({ROWS_SQL}) r GROUP BY pitcher
+)
+"""

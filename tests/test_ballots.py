@@ -179,3 +179,18 @@ def test_candidate_history_against_brute_force(spark):
     assert (ann.removed_from_ballet, ann.elected_in_future) == (1, 1)
     assert got[("v/hof_", "Ann Lee")].ballots == 1
     assert ("u/hof_", "Name") not in got
+
+
+def test_name_cleaning_shows_each_step(spark):
+    pages = _pages(spark)
+    steps = {(r.page_id, r.row_idx): r for r in ballots.name_cleaning(pages).collect()}
+    table = {(r.page_id, r.row_idx): r for r in ballots.ballot_table(pages).collect()}
+    assert steps.keys() == table.keys()
+    for key, r in steps.items():
+        t = table[key]
+        assert (r.name, r.percent_vote, r.removed_from_ballet, r.elected_in_future) == (
+            t.name, t.percent_vote, t.removed_from_ballet, t.elected_in_future)
+    ann = steps[(1, 2)]
+    assert ann.raw_name == "X-Ann\xa0Lee HOF" and ann.raw_percent_vote == "77.9 %"
+    assert (ann.name, ann.percent_vote) == ("Ann Lee", 77.9)
+    assert steps[(1, 4)].raw_name == "Bo (HOF)" and steps[(1, 4)].name == "Bo ()"

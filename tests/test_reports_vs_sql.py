@@ -36,6 +36,12 @@ CASES = [
     (jobs.pitches_without_bunts, S.PITCHES_WITHOUT_BUNTS_SQL),
     (jobs.metric_profile, S.METRIC_PROFILE_SQL),
     (jobs.quadrant_modes, S.QUADRANT_MODES_SQL),
+    (jobs.classified_pitches, S.CLASSIFIED_PITCHES_SQL),
+    (jobs.estimate_spellings, S.ESTIMATE_SPELLINGS_SQL),
+    (jobs.quadrant_ranges, S.QUADRANT_RANGES_SQL),
+    (jobs.team_roles, S.TEAM_ROLES_SQL),
+    (jobs.outcome_flags, S.OUTCOME_FLAGS_SQL),
+    (jobs.pitcher_rates, S.PITCHER_RATES_SQL),
 ]
 
 
