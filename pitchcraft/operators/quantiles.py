@@ -57,13 +57,18 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
         by_target: dict[int, list] = {}
         for row in hist:
             by_target.setdefault(row["t"], []).append(row)
+        # Targets whose interval is small enough are read off its values; targets
+        # sharing an interval (all of them on the first pass) share one fetch.
+        fetched: dict[tuple[float, float], list[float]] = {}
         for i, (r, (lo, hi, below)) in enumerate(targets):
             rows = sorted(by_target.get(i, []), key=lambda z: z["b"])
             total = sum(z["c"] for z in rows)
             if total <= max_collect:
-                vals = sorted(v[0] for v in data.filter((F.col("x") >= lo) & (F.col("x") <= hi))
-                              .select("x").collect())
-                result[r] = vals[r - below]
+                if (lo, hi) not in fetched:
+                    fetched[(lo, hi)] = sorted(
+                        v[0] for v in data.filter((F.col("x") >= lo) & (F.col("x") <= hi))
+                        .select("x").collect())
+                result[r] = fetched[(lo, hi)][r - below]
                 del state[r]
                 continue
             acc = below
