@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcraft.operators.joins import join_spin
+from pitchcraft.operators.joins import join_spin, join_spin_counts
 from pitchcraft.plans import ballots, columns, enrich, exploration, quality, regression, reports
 from pitchcraft.sources import csv_lines, html_tables, tables
 from pitchcraft.storage import new_run_dir, write_table
@@ -30,100 +30,110 @@ def joined_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_spin(tables.pitches(spark, tables_dir), tables.spin_readings(spark, tables_dir))
 
 
+def counted_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pitches joined to spin readings with matches counted per quadrant.
+
+    The input of the reports: it aggregates like the row-per-match join but
+    never lists the matches of a repeated key one by one.
+    """
+    return join_spin_counts(tables.pitches(spark, tables_dir),
+                            tables.spin_readings(spark, tables_dir))
+
+
 # --- reports ---------------------------------------------------------------
 
 def quadrant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Right-handed four-seam fastballs by quadrant, groups of 50 or more."""
-    return reports.quadrant_report(joined_pitches(spark, tables_dir), "RHP", "4-Seam Fastball")
+    return reports.quadrant_report(counted_pitches(spark, tables_dir), "RHP", "4-Seam Fastball")
 
 
 def quadrant_report_slider(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Right-handed sliders by quadrant, groups of 50 or more."""
-    return reports.quadrant_report(joined_pitches(spark, tables_dir), "RHP", "Slider")
+    return reports.quadrant_report(counted_pitches(spark, tables_dir), "RHP", "Slider")
 
 
 def quadrant_report_curveball(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Right-handed curveballs by quadrant, groups of 50 or more."""
-    return reports.quadrant_report(joined_pitches(spark, tables_dir), "RHP", "Curveball")
+    return reports.quadrant_report(counted_pitches(spark, tables_dir), "RHP", "Curveball")
 
 
 def quadrant_report_changeup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Right-handed changeups by quadrant, groups of 50 or more."""
-    return reports.quadrant_report(joined_pitches(spark, tables_dir), "RHP", "Changeup")
+    return reports.quadrant_report(counted_pitches(spark, tables_dir), "RHP", "Changeup")
 
 
 def quadrant_report_lhp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left-handed sliders by quadrant (the report's default hand)."""
-    return reports.quadrant_report(joined_pitches(spark, tables_dir), pitch="Slider")
+    return reports.quadrant_report(counted_pitches(spark, tables_dir), pitch="Slider")
 
 
 def quadrant_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quadrant report for every hand and pitch type."""
-    return reports.quadrant_report_grid(joined_pitches(spark, tables_dir))
+    return reports.quadrant_report_grid(counted_pitches(spark, tables_dir))
 
 
 def quadrant_report_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quadrant report grid per calendar month."""
-    return reports.quadrant_report_by_month(joined_pitches(spark, tables_dir))
+    return reports.quadrant_report_by_month(counted_pitches(spark, tables_dir))
 
 
 def pitcher_arsenal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pitcher's pitch types with usage, speed, spin and whiff rate."""
-    return reports.pitcher_arsenal(joined_pitches(spark, tables_dir))
+    return reports.pitcher_arsenal(counted_pitches(spark, tables_dir))
 
 
 def filter_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left-handed sliders by quadrant; groups under 50 pitches are dropped."""
-    return reports.quadrant_report(joined_pitches(spark, tables_dir), "L", "Slider", 50)
+    return reports.quadrant_report(counted_pitches(spark, tables_dir), "L", "Slider", 50)
 
 
 def sort_by_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left-handed changeups by quadrant, ranked by whiff rate, no minimum."""
-    return reports.rate_ranking(joined_pitches(spark, tables_dir), "L", "Changeup", 0)
+    return reports.rate_ranking(counted_pitches(spark, tables_dir), "L", "Changeup", 0)
 
 
 def player_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The featured pitcher's changeups by quadrant, bunts included."""
-    return reports.player_report(joined_pitches(spark, tables_dir), FEATURED_PITCHER_NAME,
+    return reports.player_report(counted_pitches(spark, tables_dir), FEATURED_PITCHER_NAME,
                                  "Changeup")
 
 
 def player_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pitcher's results by pitch type and quadrant."""
-    return reports.player_report_grid(joined_pitches(spark, tables_dir))
+    return reports.player_report_grid(counted_pitches(spark, tables_dir))
 
 
 def league_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Right-handed four-seam fastballs by pitching team."""
-    return reports.league_report(joined_pitches(spark, tables_dir), "R", "4-Seam Fastball")
+    return reports.league_report(counted_pitches(spark, tables_dir), "R", "4-Seam Fastball")
 
 
 def team_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The featured team's left-handed four-seam fastballs by quadrant."""
-    return reports.team_report(joined_pitches(spark, tables_dir), FEATURED_TEAM, "L",
+    return reports.team_report(counted_pitches(spark, tables_dir), FEATURED_TEAM, "L",
                                "4-Seam Fastball")
 
 
 def team_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every team's results by hand, pitch type and quadrant."""
-    return reports.team_report_grid(joined_pitches(spark, tables_dir))
+    return reports.team_report_grid(counted_pitches(spark, tables_dir))
 
 
 def metric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, means and sums per hand, pitch type and quadrant, nothing dropped."""
-    return reports.metric_profile(joined_pitches(spark, tables_dir))
+    return reports.metric_profile(counted_pitches(spark, tables_dir))
 
 
 def quadrant_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent quadrant per hand, pitch type and pitching team."""
-    return reports.quadrant_modes(joined_pitches(spark, tables_dir))
+    return reports.quadrant_modes(counted_pitches(spark, tables_dir))
 
 
 # --- exploration -----------------------------------------------------------
 
 def spin_direction_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean direction by hand, by pitch type and by both."""
-    return exploration.spin_direction_means(joined_pitches(spark, tables_dir))
+    return exploration.spin_direction_means(counted_pitches(spark, tables_dir))
 
 
 def spin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +159,7 @@ def pitcher_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_strict_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict and skipping means per pitcher and pitch type."""
-    return exploration.cohort_strict_means(joined_pitches(spark, tables_dir))
+    return exploration.cohort_strict_means(counted_pitches(spark, tables_dir))
 
 
 def player_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +202,7 @@ def outcome_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pitcher_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whiff and called-strike-plus-whiff rates of every pitcher."""
-    return columns.pitcher_rates(joined_pitches(spark, tables_dir))
+    return columns.pitcher_rates(counted_pitches(spark, tables_dir))
 
 
 # --- enrichment ------------------------------------------------------------

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchcraft.functions import expressions as E
 from pitchcraft.sources.tables import SPIN_KEY
 
 # Right-side columns the spin join brings along by default.
@@ -59,6 +60,90 @@ def join_spin(pitches: DataFrame, spin: DataFrame,
     return null_safe_left_join(pitches, spin, SPIN_KEY, list(spin_columns))
 
 
+# Quadrant codes of a spin reading; None is a reading without a quadrant.
+QUADRANT_CODES = (1, 2, 3, 4, None)
+
+
+def null_safe_key_columns(keys: Sequence[str], prefix: str) -> list[Column]:
+    """Never-NULL columns that are equal exactly when the keys are equal or both NULL.
+
+    Each key becomes ``coalesce(k, 0)`` and ``isnull(k)``, the encoding Spark
+    itself uses for ``<=>`` join keys.  Grouping one side by these columns and
+    joining on them with ``=`` lets the join reuse the aggregate's hash
+    partitioning instead of shuffling the aggregate again.
+    """
+    out = []
+    for i, k in enumerate(keys):
+        out.append(F.coalesce(F.col(k).cast("long"), F.lit(0).cast("long")).alias(f"{prefix}{i}v"))
+        out.append(F.col(k).isNull().alias(f"{prefix}{i}n"))
+    return out
+
+
+def spin_counts_by_key(spin: DataFrame) -> DataFrame:
+    """Spin readings reduced to one row per five-column key, NULL matching NULL.
+
+    Per quadrant code (1 to 4, and none): ``_m*`` readings, ``_c*`` readings with
+    a direction (not NULL or NaN) and ``_s*`` the sum of those directions.  The
+    key is held in the encoded columns of :func:`null_safe_key_columns`.  The
+    aggregation is partial on every executor, so a key repeated many times
+    leaves each map task as one row.
+    """
+    q = E.spin_quadrant("release_spin_direction")
+    d = E.nan_to_null("release_spin_direction")
+    aggs = []
+    for code in QUADRANT_CODES:
+        inq = q.isNull() if code is None else (q == code)
+        tag = "x" if code is None else str(code)
+        aggs += [
+            F.count(F.when(inq, F.lit(1))).alias(f"_m{tag}"),
+            F.count(F.when(inq, d)).alias(f"_c{tag}"),
+            F.sum(F.when(inq, d)).alias(f"_s{tag}"),
+        ]
+    keyed = spin.select(*null_safe_key_columns(SPIN_KEY, "_rk"), "release_spin_direction")
+    return keyed.groupBy(*[c for c in keyed.columns if c.startswith("_rk")]).agg(*aggs)
+
+
+def join_spin_counts(pitches: DataFrame, spin: DataFrame) -> DataFrame:
+    """Pitches joined to spin readings with the matches counted per quadrant.
+
+    Carries what an aggregate over :func:`join_spin` needs without listing every
+    match: each pitch row appears once per quadrant among its matched readings,
+    with ``quadrant``, ``matches`` (the rows of the row-per-match join it stands
+    for), ``directions`` (how many of them have a direction) and
+    ``direction_sum``.  An unmatched pitch appears once with one match and no
+    quadrant or direction, as in the left join.
+
+    A key repeated on both sides multiplies rows in the row-per-match join (a
+    key with a third of all pitches and a third of all readings would square);
+    here the spin side is reduced to one row per key before the join, so a pitch
+    row yields at most five rows whatever the repeats.  Reports weight their
+    sums and means by ``matches`` and so give the same results.
+    """
+    counts = spin_counts_by_key(spin).withColumn("_hit", F.lit(True))
+    left = pitches.select("*", *null_safe_key_columns(SPIN_KEY, "_lk"))
+    n = len(SPIN_KEY)
+    cond = [left[f"_lk{i}{t}"] == counts[f"_rk{i}{t}"] for i in range(n) for t in ("v", "n")]
+    j = left.join(counts, cond, "left")
+    entries = []
+    for code in QUADRANT_CODES:
+        tag = "x" if code is None else str(code)
+        entries.append(F.struct(
+            F.lit(code).cast("int").alias("quadrant"),
+            F.col(f"_m{tag}").cast("long").alias("matches"),
+            F.col(f"_c{tag}").cast("long").alias("directions"),
+            F.col(f"_s{tag}").cast("double").alias("direction_sum"),
+        ))
+    unmatched = F.array(F.struct(
+        F.lit(None).cast("int").alias("quadrant"),
+        F.lit(1).cast("long").alias("matches"),
+        F.lit(0).cast("long").alias("directions"),
+        F.lit(None).cast("double").alias("direction_sum"),
+    ))
+    found = F.filter(F.array(*entries), lambda e: e["matches"] > 0)
+    per_quadrant = F.when(F.col("_hit").isNotNull(), found).otherwise(unmatched)
+    return j.select(*[left[c] for c in pitches.columns], F.inline(per_quadrant))
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads at most limit+1 rows."""
     return df.limit(limit + 1).count() <= limit

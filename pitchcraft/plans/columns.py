@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
-from pitchcraft.operators.metrics import with_report_columns
+from pitchcraft.operators.metrics import (
+    match_count,
+    weighted_strict_sum,
+    weighted_sum,
+    with_report_columns,
+)
 
 
 def classified_pitches(joined: DataFrame, hand: str = "R") -> DataFrame:
@@ -94,10 +99,10 @@ def pitcher_rates(joined: DataFrame) -> DataFrame:
     """
     rows = with_report_columns(joined)
     agg = rows.groupBy("pitcher").agg(
-        F.count(F.lit(1)).alias("pitches"),
-        F.sum("swing").alias("swings"),
-        F.sum("whiff").alias("whiffs"),
-        E.strict_sum("called_strike").alias("called_strikes"),
+        match_count().alias("pitches"),
+        weighted_sum("swing").alias("swings"),
+        weighted_sum("whiff").alias("whiffs"),
+        weighted_strict_sum("called_strike").alias("called_strikes"),
     )
     return agg.select(
         "pitcher", "pitches", "swings", "whiffs", "called_strikes",

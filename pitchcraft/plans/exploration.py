@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
+from pitchcraft.operators.metrics import (
+    as_counted,
+    direction_mean,
+    match_count,
+    strict_direction_mean,
+    weighted_mean,
+)
 from pitchcraft.sources.tables import SPIN_KEY
 
 COHORT_COLUMNS = ["pitcher", "pitch_name", "release_speed", "release_spin_rate",
@@ -19,17 +26,15 @@ def spin_direction_means(joined: DataFrame) -> DataFrame:
     column not grouped on is NULL.  A NULL hand or pitch name is its own group.
     Means skip NULL and NaN; ``pitches`` counts every row of the group.
     """
-    d = joined.select(
-        "p_throws", "pitch_name",
-        E.nan_to_null("release_spin_direction").alias("direction"),
-    )
+    d = as_counted(joined).select("p_throws", "pitch_name", "matches", "directions",
+                                  "direction_sum")
     agg = d.groupingSets(
         [["p_throws"], ["pitch_name"], ["p_throws", "pitch_name"]],
         "p_throws", "pitch_name",
     ).agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("pitches"),
-        F.avg("direction").alias("mean_sd"),
+        match_count().alias("pitches"),
+        direction_mean().alias("mean_sd"),
     )
     label = (F.when(F.col("gid") == 1, "hand").when(F.col("gid") == 2, "pitch")
              .otherwise("both"))
@@ -79,11 +84,14 @@ def cohort_strict_means(joined: DataFrame) -> DataFrame:
     lacks a direction), which is how a plain mean over a pulled-out column
     behaves.
     """
-    return joined.groupBy("pitcher", "pitch_name").agg(
-        F.count(F.lit(1)).alias("pitches"),
-        E.strict_mean("release_spin_direction").alias("strict_mean_sd"),
-        F.avg(E.nan_to_null("release_spin_direction")).alias("mean_sd"),
-        E.strict_mean("release_speed").alias("strict_mean_speed"),
+    speed = E.nan_to_null("release_speed")
+    complete_speed = (F.coalesce(F.sum(F.when(speed.isNotNull(), F.col("matches"))), F.lit(0))
+                      == F.sum("matches"))
+    return as_counted(joined).groupBy("pitcher", "pitch_name").agg(
+        match_count().alias("pitches"),
+        strict_direction_mean().alias("strict_mean_sd"),
+        direction_mean().alias("mean_sd"),
+        F.when(complete_speed, weighted_mean("release_speed")).alias("strict_mean_speed"),
     )
 
 

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
 from pitchcraft.operators.metrics import (
+    direction_mean,
+    match_count,
     metric_aggregates,
     most_frequent_quadrant,
     order_by_rate,
+    weighted_mean,
+    weighted_sum,
     with_rates,
     with_report_columns,
 )
@@ -120,12 +124,12 @@ def pitcher_arsenal(joined: DataFrame) -> DataFrame:
     """
     rows = with_report_columns(joined)
     agg = rows.groupBy("pitcher", "pitch_name").agg(
-        F.count(F.lit(1)).alias("pitches"),
-        F.avg(E.nan_to_null("release_speed")).alias("mean_speed"),
-        F.avg(E.nan_to_null("release_spin_rate")).alias("mean_spin_rate"),
-        F.avg(E.nan_to_null("release_spin_direction")).alias("mean_sd"),
-        F.sum("swing").alias("swings"),
-        F.sum("whiff").alias("whiffs"),
+        match_count().alias("pitches"),
+        weighted_mean("release_speed").alias("mean_speed"),
+        weighted_mean("release_spin_rate").alias("mean_spin_rate"),
+        direction_mean().alias("mean_sd"),
+        weighted_sum("swing").alias("swings"),
+        weighted_sum("whiff").alias("whiffs"),
     )
     pitcher_total = F.sum("pitches").over(Window.partitionBy("pitcher"))
     out = agg.withColumn("usage_pct", E.rate_pct("pitches", pitcher_total))
@@ -221,12 +225,16 @@ def quadrant_modes(joined: DataFrame) -> DataFrame:
     """Most frequent quadrant per hand, pitch type and pitching team.
 
     Pitches without a quadrant are not counted; the lowest quadrant wins a tie
-    and a group without any quadrant gets NULL.  ``mode`` keeps a count per
-    distinct quadrant, at most four per group, so its buffer stays small on
-    any group size.
+    and a group without any quadrant gets NULL.  Matches are first counted per
+    group and quadrant (at most five rows per group, reduced map-side), and the
+    mode is read off those counts, so no group's pitches meet in one task.
     """
+    cell = ["p_throws", "pitch_name", "pitch_team"]
     rows = with_report_columns(joined)
-    return rows.groupBy("p_throws", "pitch_name", "pitch_team").agg(
-        F.count(F.lit(1)).alias("pitches"),
-        F.mode("quadrant", deterministic=True).alias("most_freq_quadrant"),
+    per_quadrant = rows.groupBy(*cell, "quadrant").agg(match_count().alias("pitches"))
+    q = F.col("quadrant")
+    return per_quadrant.groupBy(*cell).agg(
+        F.sum("pitches").alias("pitches"),
+        F.max_by(F.when(q.isNotNull(), q),
+                 F.when(q.isNotNull(), F.struct(F.col("pitches"), -q))).alias("most_freq_quadrant"),
     )

@@ -1,8 +1,8 @@
 """The quadrant report grid, maintained while pitches arrive.
 
-Each pitch of the stream is joined to the spin readings table (a stream-static
-left join with the same null-safe keys as the batch join) and fed to the batch
-grid plan unchanged.  The grid's aggregate is a streaming aggregation whose
+Each pitch of the stream is joined to the spin readings table reduced to one
+row per key (a stream-static left join, the same counted join as the batch
+reports) and fed to the batch grid plan unchanged.  The grid's aggregate is a streaming aggregation whose
 state is one row per (hand, pitch type, quadrant), a few hundred at most, so the
 query runs in complete mode and every micro-batch writes the whole grid to its
 own folder; the newest folder is the report (:func:`current_report_grid`).
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchcraft.operators.joins import join_spin
+from pitchcraft.operators.joins import join_spin_counts
 from pitchcraft.plans.reports import quadrant_report_grid
 from pitchcraft.streaming.batches import read_newest_batch, write_batch
 
@@ -45,7 +45,7 @@ def start_report_grid(pitch_stream: DataFrame, spin: DataFrame, table_dir: str,
                       available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Starts maintaining the grid of the pitch stream joined to ``spin``."""
-    grid = quadrant_report_grid(join_spin(pitch_stream, spin), min_pitches)
+    grid = quadrant_report_grid(join_spin_counts(pitch_stream, spin), min_pitches)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
