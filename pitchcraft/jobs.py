@@ -26,7 +26,7 @@ LOOKUP_LAST, LOOKUP_FIRST = "Dunm", "Cor"
 
 
 def joined_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pitches left-joined to spin readings (the input of every report)."""
+    """Pitches left-joined to spin readings, one row per match."""
     return join_spin(tables.pitches(spark, tables_dir), tables.spin_readings(spark, tables_dir))
 
 
