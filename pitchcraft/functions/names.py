@@ -58,5 +58,19 @@ def clean_names(raw: Iterable[str | None]) -> list[str | None]:
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def clean_header_udf(headers: pd.Series) -> pd.Series:
-    """Vectorised :func:`clean_names` over a column of header arrays."""
-    return headers.map(lambda h: None if h is None else clean_names(list(h)))
+    """Vectorised :func:`clean_names` over a column of header arrays.
+
+    Rows of one page carry the same header, so each distinct header of a batch
+    is cleaned once.
+    """
+    done: dict[tuple, list[str | None]] = {}
+
+    def clean(h):
+        if h is None:
+            return None
+        key = tuple(h)
+        if key not in done:
+            done[key] = clean_names(list(key))
+        return done[key]
+
+    return headers.map(clean)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
 from pitchcraft.functions.names import clean_header_udf
+from pitchcraft.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
 from pitchcraft.sources.html_tables import html_first_table
 
 # Cleaned header names whose output column has another name.
@@ -47,18 +48,21 @@ BALLOT_COLUMNS = (["page_id", "row_idx", "year", "url"]
 REQUIRED_SOURCE_COLUMNS = ("name", "percent_vote")
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
+def usable_pages(pages: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The page rule: fetched with status 200 and a document, latest per url.
 
     The latest fetch (greatest ``fetched_at``, then ``page_id``) is chosen from
-    the light columns first and the pages are then semi-joined to it, so the
-    HTML is not carried through an aggregation.
+    the light columns first and the pages are then semi-joined to the chosen
+    ids, so the HTML is not carried through an aggregation.  The ids are
+    broadcast when a count proves them few, and then the HTML is not shuffled
+    at all; beyond the bound the semi-join shuffles.
     """
     ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
     latest = (ok.groupBy("url")
               .agg(F.max(F.struct("fetched_at", "page_id")).alias("_best"))
               .select(F.col("_best.page_id").alias("_pid")))
-    return ok.join(latest, ok["page_id"] == latest["_pid"], "left_semi")
+    return dimension_join(ok, latest, ok["page_id"] == latest["_pid"], how="left_semi",
+                          broadcast_rows=broadcast_rows)
 
 
 def with_header_row(rows: DataFrame) -> DataFrame:
@@ -117,20 +121,22 @@ def ballot_layouts(rows: DataFrame, pages: DataFrame) -> DataFrame:
 def candidate_rows(rows: DataFrame) -> DataFrame:
     """Rows after the header row, with a ``cell`` map from clean name to text.
 
-    Each page's header is cleaned once and joined back on ``page_id``; both
-    sides come out of the same page partitioning, so the join adds no shuffle.
+    One partitioning by page does all the work: the window of
+    :func:`with_header_row` puts the page's header cells on every row, and the
+    names are cleaned from them in place (the vectorised cleaner cleans each
+    distinct header of a batch once).  No join brings the header back, so the
+    pages are parsed once.  Columns of ``rows`` beyond the extracted ones (page
+    attributes) pass through.
     """
+    extra = [c for c in rows.columns if c not in ("page_id", "row_idx", "all_th", "cells")]
     marked = with_header_row(rows)
     data = marked.filter(F.col("row_idx") > F.col("header_row")).select(
         "page_id", "row_idx", "cells",
-        (F.col("cells") == F.col("header_cells")).alias("repeats_header"))
-    heads = (marked.filter(F.col("row_idx") == F.col("header_row"))
-             .select(F.col("page_id").alias("_hp"),
-                     clean_header_udf("header_cells").alias("names")))
-    j = data.join(heads, data["page_id"] == heads["_hp"])
+        (F.col("cells") == F.col("header_cells")).alias("repeats_header"),
+        clean_header_udf("header_cells").alias("names"), *extra)
     pairs = F.arrays_zip(F.col("names").alias("k"), F.col("cells").alias("v"))
     cell = F.map_from_entries(F.filter(pairs, lambda e: e["k"].isNotNull()))
-    return j.select("page_id", "row_idx", cell.alias("cell"), "repeats_header")
+    return data.select("page_id", "row_idx", cell.alias("cell"), "repeats_header", *extra)
 
 
 def ballot_table(pages: DataFrame) -> DataFrame:
@@ -150,10 +156,7 @@ def ballot_table(pages: DataFrame) -> DataFrame:
 def _ballot_rows(pages: DataFrame) -> DataFrame:
     """The candidate table with ``repeats_header``: the row repeats the header's text."""
     used = usable_pages(pages)
-    rows = html_first_table(used.select("page_id", "html"))
-    cand = candidate_rows(rows)
-    meta = used.select("page_id", "year", "url")
-    j = cand.join(meta, "page_id")
+    j = candidate_rows(html_first_table(used, keep=("year", "url")))
     raw_name = F.col("cell")["name"]
     cols = [F.col("page_id"), F.col("row_idx").cast("int").alias("row_idx"),
             F.col("year"), F.col("url")]

@@ -145,19 +145,26 @@ class FirstHtmlTable:
 
 def register(spark: SparkSession) -> None:
     ship_package(spark)
-    spark.udtf.register(UDTF_NAME, FirstHtmlTable)
+    # Parsing is a pure function of the page, so Spark may reuse its shuffled
+    # output where a plan reads the extracted rows twice.
+    spark.udtf.register(UDTF_NAME, FirstHtmlTable.asDeterministic())
 
 
-def html_first_table(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
+def html_first_table(pages: DataFrame, key: str = "page_id", html: str = "html",
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of each page's first table: key, row_idx, all_th, cells.
 
-    Pages with a NULL document or without a table give no rows.
+    Columns named in ``keep`` (light page attributes such as year or address)
+    are repeated on every row, so callers need not join them back.  Pages with
+    a NULL document or without a table give no rows.
     """
     spark = pages.sparkSession
     register(spark)
-    src = pages.select(F.col(key).alias("_key"), F.col(html).alias("_html"))
+    src = pages.select(F.col(key).alias("_key"), *[F.col(c) for c in keep],
+                       F.col(html).alias("_html"))
+    kept = "".join(f", p.`{c}`" for c in keep)
     out = spark.sql(
-        f"SELECT p._key, t.row_idx, t.all_th, t.cells "
+        f"SELECT p._key, t.row_idx, t.all_th, t.cells{kept} "
         f"FROM {{src}} p, LATERAL {UDTF_NAME}(p._html) t WHERE p._html IS NOT NULL",
         src=src,
     )
