@@ -20,20 +20,32 @@ DEFAULT_BINS = 1024
 DEFAULT_MAX_COLLECT = 50_000
 
 
+def column_stats(df: DataFrame, column: str) -> tuple[int, float | None, float | None]:
+    """Count, minimum and maximum of the non-NULL, non-NaN values of ``column``."""
+    x = F.col(column).cast("double")
+    v = F.when(x.isNotNull() & ~F.isnan(x), x)
+    row = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    return row["n"], row["lo"], row["hi"]
+
+
 def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
                      bins: int = DEFAULT_BINS,
-                     max_collect: int = DEFAULT_MAX_COLLECT) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the non-NULL, non-NaN values of ``column``."""
+                     max_collect: int = DEFAULT_MAX_COLLECT,
+                     stats: tuple[int, float | None, float | None] | None = None,
+                     ) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of the non-NULL, non-NaN values of ``column``.
+
+    ``stats`` is the column's ``(count, min, max)`` when the caller already
+    has it from another aggregation; otherwise one pass computes it.
+    """
     x = F.col(column)
     data = df.select(x.cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
-                     F.max("x").alias("hi")).first()
-    n = stats["n"]
+    n, lo, hi = stats if stats is not None else column_stats(df, column)
     for r in ranks:
         if not 0 <= r < n:
             raise ValueError(f"rank {r} outside 0..{n - 1}")
     # per wanted rank: [lo, hi] interval and the number of values below lo
-    state = {r: (stats["lo"], stats["hi"], 0) for r in set(ranks)}
+    state = {r: (lo, hi, 0) for r in set(ranks)}
     result: dict[int, float] = {}
     while state:
         for r, (lo, hi, _) in list(state.items()):
@@ -81,8 +93,13 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
 
 
 def quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list[float]:
-    """Quantiles interpolating linearly between order statistics at ``(n-1)p``."""
-    n = df.select(F.count(F.col(column)).alias("n")).first()["n"]
+    """Quantiles interpolating linearly between order statistics at ``(n-1)p``.
+
+    NULL and NaN values are left out.
+    """
+    if kw.get("stats") is None:
+        kw["stats"] = column_stats(df, column)
+    n = kw["stats"][0]
     if n == 0:
         return [float("nan")] * len(probs)
     wanted = []

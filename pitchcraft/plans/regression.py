@@ -192,7 +192,12 @@ def _fit_design(z: DataFrame, names: list[str], zc: list[str], p: int) -> Linear
     for coef, k in zip(beta, a):
         fitted = fitted + F.lit(float(coef)) * F.col(zc[k])
     resid = z.select((F.col("_y") - fitted).alias("resid"))
-    sse = resid.agg(F.sum(F.col("resid") * F.col("resid")).alias("sse")).first()["sse"]
+    # One pass gives the residual sum of squares and the count and range that
+    # the exact quartile search starts from.
+    rs = resid.agg(F.sum(F.col("resid") * F.col("resid")).alias("sse"),
+                   F.count("resid").alias("n"), F.min("resid").alias("lo"),
+                   F.max("resid").alias("hi")).first()
+    sse = rs["sse"]
 
     fitted_terms = len(a) + 1
     df = n - fitted_terms
@@ -217,7 +222,8 @@ def _fit_design(z: DataFrame, names: list[str], zc: list[str], p: int) -> Linear
     tv = [None if e is None or s is None or s == 0 else e / s for e, s in zip(est, se)]
     pv = [None if t is None else t_two_sided_p(t, df) for t in tv]
 
-    quartiles = quantiles(resid, "resid", [0.0, 0.25, 0.5, 0.75, 1.0])
+    quartiles = quantiles(resid, "resid", [0.0, 0.25, 0.5, 0.75, 1.0],
+                          stats=(rs["n"], rs["lo"], rs["hi"]))
     return LinearFit(
         terms=terms, estimate=[_none(v) for v in est], std_error=[_none(v) for v in se],
         t_value=[_none(v) for v in tv], p_value=[_none(v) for v in pv],
