@@ -138,7 +138,8 @@ def spin_direction_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pitch counts per hand, pitch type and exact direction."""
-    return exploration.spin_distribution(joined_pitches(spark, tables_dir))
+    return exploration.spin_distribution_counted(tables.pitches(spark, tables_dir),
+                                                 tables.spin_readings(spark, tables_dir))
 
 
 def pitches_without_bunts(spark: SparkSession, tables_dir: str) -> DataFrame:

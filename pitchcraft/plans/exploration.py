@@ -13,6 +13,7 @@ from pitchcraft.operators.metrics import (
     strict_direction_mean,
     weighted_mean,
 )
+from pitchcraft.operators.joins import null_safe_key_columns
 from pitchcraft.sources.tables import SPIN_KEY
 
 COHORT_COLUMNS = ["pitcher", "pitch_name", "release_speed", "release_spin_rate",
@@ -57,6 +58,33 @@ def spin_distribution(joined: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pitches")))
 
 
+def spin_distribution_counted(pitches: DataFrame, spin: DataFrame) -> DataFrame:
+    """:func:`spin_distribution` without listing the matches of the spin join.
+
+    Both sides are counted per key first: pitches per key, hand and pitch type,
+    readings per key and exact direction.  Joining the counts and summing
+    their products gives the same pitch counts, and a key repeated on both
+    sides yields one row per hand, pitch type and direction of that key rather
+    than one per pair of rows.
+    """
+    valid_name = F.col("pitch_name").isNotNull() & (F.col("pitch_name") != "null")
+    d = F.col("release_spin_direction")
+    p = (pitches.filter(valid_name)
+         .select(*null_safe_key_columns(SPIN_KEY, "_lk"), "p_throws", "pitch_name")
+         .groupBy(*[f"_lk{i}{t}" for i in range(len(SPIN_KEY)) for t in ("v", "n")],
+                  "p_throws", "pitch_name")
+         .agg(F.count(F.lit(1)).alias("_pc")))
+    r = (spin.filter(d.isNotNull() & ~F.isnan(d))
+         .select(*null_safe_key_columns(SPIN_KEY, "_rk"), d.alias("release_spin_direction"))
+         .groupBy(*[f"_rk{i}{t}" for i in range(len(SPIN_KEY)) for t in ("v", "n")],
+                  "release_spin_direction")
+         .agg(F.count(F.lit(1)).alias("_rc")))
+    cond = [p[f"_lk{i}{t}"] == r[f"_rk{i}{t}"] for i in range(len(SPIN_KEY)) for t in ("v", "n")]
+    j = p.join(r, cond, "inner")
+    return (j.groupBy("p_throws", "pitch_name", "release_spin_direction")
+            .agg(F.sum(F.col("_pc") * F.col("_rc")).alias("pitches")))
+
+
 def without_bunts(pitches: DataFrame) -> DataFrame:
     """Pitches that are not bunt attempts: the cohort rule of the hand and team reports.
 

@@ -93,3 +93,13 @@ def test_counted_join_never_lists_matches(tables):
     assert counted.count() <= 5 * pitches.count()
     total = counted.agg({"matches": "sum"}).first()[0]
     assert total == join_spin(pitches, spin).count() > 40 * 30
+
+
+def test_counted_direction_distribution(tables):
+    pitches, spin = tables
+    by_row = exploration.spin_distribution(join_spin(pitches, spin))
+    counted = exploration.spin_distribution_counted(pitches, spin)
+    assert counted.columns == by_row.columns
+    expected = spark_rows(by_row)
+    assert expected
+    assert_same_rows(spark_rows(counted), expected)
