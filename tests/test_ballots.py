@@ -11,6 +11,7 @@ from pitchcraft import jobs
 from pitchcraft.functions.names import clean_name, clean_names
 from pitchcraft.plans import ballots
 from pitchcraft.plans import ballots_sql as S
+from pitchcraft.sources import tables
 from pitchcraft.sources.html_tables import first_table_rows, html_first_table
 from pitchcraft.sources.tables import BALLOT_PAGE_SCHEMA
 from tests.compare import assert_same_rows, spark_rows
@@ -194,3 +195,11 @@ def test_name_cleaning_shows_each_step(spark):
     assert ann.raw_name == "X-Ann\xa0Lee HOF" and ann.raw_percent_vote == "77.9 %"
     assert (ann.name, ann.percent_vote) == ("Ann Lee", 77.9)
     assert steps[(1, 4)].raw_name == "Bo (HOF)" and steps[(1, 4)].name == "Bo ()"
+
+
+def test_page_rule_same_with_and_without_broadcast(spark, tables_dir):
+    pages = tables.ballot_pages(spark, tables_dir)
+    small = ballots.usable_pages(pages).select("page_id")
+    shuffled = ballots.usable_pages(pages, broadcast_rows=0).select("page_id")
+    assert sorted(spark_rows(small)) == sorted(spark_rows(shuffled))
+    assert small.count() > 0
