@@ -139,6 +139,25 @@ def test_pitch_upsert_stream(spark, dirs):
     assert late.release_speed == 90.0 and late.versions == 2
 
 
+def test_pitch_upsert_stream_with_compaction(spark, dirs):
+    target, checkpoint = dirs
+    land = Landing(spark, PITCH_SCHEMA, PITCH_PARTS)
+    covered = []
+    for step in (2, 1, None):
+        land.land(step)
+        feeds.run_to_end(supsert.start_pitch_upsert(
+            feeds.pitch_feed(spark, land.path, 1), target, checkpoint))
+        covered.append(supsert.compact_pitches(spark, target))
+    assert covered == sorted(covered) and covered[0] is not None
+    assert supsert.newest_snapshot(spark, target) == covered[-1]
+    got = supsert.current_pitches(spark, target)
+    want = pitch_upsert(_all(spark, PITCH_SCHEMA, PITCH_PARTS))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    # Compacting again for the same batch id rewrites the same snapshot.
+    assert supsert.compact_pitches(spark, target) == covered[-1]
+    assert_same_rows(spark_rows(supsert.current_pitches(spark, target)), spark_rows(want))
+
+
 def test_report_grid_stream(spark, dirs):
     target, checkpoint = dirs
     spin = _all(spark, SPIN_SCHEMA, SPIN_PARTS)
