@@ -45,3 +45,6 @@ SELECT game_pk, at_bat_number, pitch_number, loaded_at, reasons FROM (
   FROM pitches p LEFT JOIN games g ON p.game_pk = g.game_pk
 ) WHERE len(reasons) > 0
 """
+
+# A whole pitch table read back from another store: the same rows.
+PITCH_TABLE_SQL = "SELECT * FROM pitches"

@@ -356,3 +356,9 @@ SELECT pitcher, pitches, swings, whiffs, called_strikes, {_PCT}, {_CSW} FROM (
   FROM ({ROWS_SQL}) r GROUP BY pitcher
 )
 """
+
+ENRICHED_STREAM_SQL = f"""
+SELECT game_pk, at_bat_number, pitch_number, batter, pitcher, inning, loaded_at_x,
+       release_spin_direction, sensor, loaded_at_y, quadrant
+FROM ({ENRICHED_PITCHES_SQL}) e
+"""
