@@ -119,7 +119,10 @@ def join_spin_counts(pitches: DataFrame, spin: DataFrame) -> DataFrame:
     row yields at most five rows whatever the repeats.  Reports weight their
     sums and means by ``matches`` and so give the same results.
     """
-    counts = spin_counts_by_key(spin).withColumn("_hit", F.lit(True))
+    # The per-key counts have about as many rows as the readings, while the
+    # planner estimates them from the narrow key columns; a merge join keeps
+    # them from being broadcast and reuses their partitioning.
+    counts = spin_counts_by_key(spin).withColumn("_hit", F.lit(True)).hint("merge")
     left = pitches.select("*", *null_safe_key_columns(SPIN_KEY, "_lk"))
     n = len(SPIN_KEY)
     cond = [left[f"_lk{i}{t}"] == counts[f"_rk{i}{t}"] for i in range(n) for t in ("v", "n")]
