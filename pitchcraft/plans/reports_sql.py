@@ -20,7 +20,9 @@ FROM pitches p LEFT JOIN spin_readings s
  AND p.inning IS NOT DISTINCT FROM s.inning
 """
 
-_QUADRANT = """CASE WHEN {d} >= 90 AND {d} < 180 THEN 1
+# DuckDB orders NaN above every number, so NaN is excluded before comparing.
+_QUADRANT = """CASE WHEN isnan({d}) THEN NULL
+     WHEN {d} >= 90 AND {d} < 180 THEN 1
      WHEN {d} >= 180 AND {d} < 270 THEN 2
      WHEN {d} >= 0 AND {d} < 90 THEN 3
      WHEN {d} >= 270 AND {d} < 361 THEN 4 END"""
