@@ -77,6 +77,11 @@ def quadrant_report_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.quadrant_report_by_month(counted_pitches(spark, tables_dir))
 
 
+def quadrant_report_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quadrant report grid per ball-strike count."""
+    return reports.quadrant_report_by_count(counted_pitches(spark, tables_dir))
+
+
 def pitcher_arsenal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pitcher's pitch types with usage, speed, spin and whiff rate."""
     return reports.pitcher_arsenal(counted_pitches(spark, tables_dir))
@@ -324,6 +329,11 @@ def ballot_candidate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ballots.candidate_history(tables.ballot_pages(spark, tables_dir))
 
 
+def ballot_vote_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate's vote share by ballot with the change from the previous one."""
+    return ballots.vote_trajectory(tables.ballot_pages(spark, tables_dir))
+
+
 def ballot_page_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fetch of each year's page of one voting body."""
     return ballots.ballot_page_select(spark, tables.ballot_pages(spark, tables_dir),

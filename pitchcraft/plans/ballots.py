@@ -314,3 +314,35 @@ def ballot_page_select(spark: SparkSession, pages: DataFrame, prefix: str,
         F.col("_best.fetched_at").alias("fetched_at"),
         F.coalesce(F.col("fetches"), F.lit(0)).cast("long").alias("fetches"),
     )
+
+
+TRAJECTORY_COLUMNS = [
+    "ballot_body", "name", "year", "page_id", "row_idx", "percent_vote", "ballot_number",
+    "previous_year", "previous_percent_vote", "change",
+]
+
+
+def vote_trajectory(pages: DataFrame) -> DataFrame:
+    """Each candidate row with the candidate's previous ballot in the same voting body.
+
+    Candidates are told apart by voting body and name, over the candidate
+    rows of :func:`candidate_history`.  Rows are ordered by year, then page
+    and row (a name twice on one page keeps both rows); ``ballot_number``
+    counts from 1, ``previous_*`` are the prior row's year and share, and
+    ``change`` is the difference in share, NULL on a first ballot or when a
+    share is missing.  The window is partitioned by candidate, whose rows are
+    one per ballot year.
+    """
+    cand = _ballot_rows(pages).filter(
+        ~F.col("repeats_header") & F.col("name").isNotNull() & (F.col("name") != ""))
+    cand = cand.select(ballot_body().alias("ballot_body"), "name", "year", "page_id",
+                       "row_idx", "percent_vote")
+    w = Window.partitionBy("ballot_body", "name").orderBy("year", "page_id", "row_idx")
+    prev_share = F.lag("percent_vote").over(w)
+    return cand.select(
+        "ballot_body", "name", "year", "page_id", "row_idx", "percent_vote",
+        F.row_number().over(w).cast("int").alias("ballot_number"),
+        F.lag("year").over(w).alias("previous_year"),
+        prev_share.alias("previous_percent_vote"),
+        (F.col("percent_vote") - prev_share).alias("change"),
+    )

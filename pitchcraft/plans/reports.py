@@ -106,6 +106,16 @@ def quadrant_report_by_month(joined: DataFrame, min_pitches: int = 50) -> DataFr
     return quadrant_report_grid(monthly, min_pitches, by=("month",))
 
 
+def quadrant_report_by_count(joined: DataFrame, min_pitches: int = 50) -> DataFrame:
+    """The quadrant report grid per ball-strike count before the pitch.
+
+    Shows whether whiff rates by spin quadrant depend on the count; ``balls``
+    and ``strikes`` lead the output, and a missing count is a group of its own.
+    The 50-pitch minimum applies to each count's cell.
+    """
+    return quadrant_report_grid(joined, min_pitches, by=("balls", "strikes"))
+
+
 ARSENAL_COLUMNS = [
     "pitcher", "pitch_name", "pitches", "usage_pct", "mean_speed", "mean_spin_rate",
     "mean_sd", "swings", "whiffs", "pct",

@@ -124,6 +124,15 @@ SELECT month, p_throws, pitch_name, {_REPORT_COLS}, {_PCT}, {_CSW} FROM (
 ) WHERE pitches >= 50 AND quadrant IS NOT NULL
 """
 
+QUADRANT_REPORT_BY_COUNT_SQL = f"""
+SELECT balls, strikes, p_throws, pitch_name, {_REPORT_COLS}, {_PCT}, {_CSW} FROM (
+  SELECT balls, strikes, p_throws, pitch_name, quadrant, {_metrics()}
+  FROM ({ROWS_SQL}) r
+  WHERE p_throws IS NOT NULL AND pitch_name IS NOT NULL AND {NO_BUNT}
+  GROUP BY ALL
+) WHERE pitches >= 50 AND quadrant IS NOT NULL
+"""
+
 PITCHER_ARSENAL_SQL = f"""
 SELECT pitcher, pitch_name, pitches,
        {_rate("pitches", "sum(pitches) OVER (PARTITION BY pitcher)")} AS usage_pct,

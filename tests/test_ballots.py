@@ -203,3 +203,34 @@ def test_page_rule_same_with_and_without_broadcast(spark, tables_dir):
     shuffled = ballots.usable_pages(pages, broadcast_rows=0).select("page_id")
     assert sorted(spark_rows(small)) == sorted(spark_rows(shuffled))
     assert small.count() > 0
+
+
+def test_vote_trajectory_against_brute_force(spark):
+    t0 = dt.datetime(2026, 5, 1, 12, 0, 0)
+    pages = _pages(spark).unionByName(spark.createDataFrame([
+        (7, "u/hof_2002.shtml", 2002, t0, 200, _page(HEADER_NEW, [
+            _row(HEADER_NEW, Name="Ann Lee", **{"%vote": "81.0%"}),
+            _row(HEADER_NEW, Name="Cy Old", **{"%vote": ""})])),
+        (8, "u/hof_2004.shtml", 2004, t0, 200, _page(HEADER_NEW, [
+            _row(HEADER_NEW, Name="Ann Lee HOF", **{"%vote": "90.5%"})])),
+    ], BALLOT_PAGE_SCHEMA))
+    out = ballots.vote_trajectory(pages)
+    assert out.columns == ballots.TRAJECTORY_COLUMNS
+    hist = {}
+    for r in ballots.ballot_table(pages).collect():
+        if r.name and not (r.rk == "Rk" and r.name == "Name"):
+            hist.setdefault((r.url[: -len("2001.shtml")], r.name), []).append(r)
+    want = []
+    for (body, name), rs in hist.items():
+        rs.sort(key=lambda r: (r.year, r.page_id, r.row_idx))
+        prev = None
+        for i, r in enumerate(rs, 1):
+            change = (None if prev is None or prev.percent_vote is None or r.percent_vote is None
+                      else r.percent_vote - prev.percent_vote)
+            want.append((body, name, r.year, r.page_id, r.row_idx, r.percent_vote, i,
+                         prev and prev.year, prev and prev.percent_vote, change))
+            prev = r
+    assert_same_rows(spark_rows(out), want)
+    ann = [r for r in out.collect() if r.name == "Ann Lee"]
+    assert [(r.year, r.ballot_number, r.previous_year) for r in sorted(ann, key=lambda r: r.year)] \
+        == [(2001, 1, None), (2002, 2, 2001), (2004, 3, 2002)]

@@ -64,6 +64,7 @@ REPORTS = [
     ("quadrant_report", lambda j: reports.quadrant_report(j, "R", "4-Seam Fastball", 0)),
     ("quadrant_report_grid", lambda j: reports.quadrant_report_grid(j, 0)),
     ("by_month", lambda j: reports.quadrant_report_by_month(j, 0)),
+    ("by_count", lambda j: reports.quadrant_report_by_count(j, 0)),
     ("player_report_grid", reports.player_report_grid),
     ("league_report", lambda j: reports.league_report(j, "R", "Slider")),
     ("team_report_grid", reports.team_report_grid),

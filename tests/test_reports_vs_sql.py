@@ -17,6 +17,7 @@ CASES = [
     (jobs.quadrant_report_grid, S.QUADRANT_REPORT_GRID_SQL),
     (jobs.quadrant_report_by_month, S.QUADRANT_REPORT_BY_MONTH_SQL),
     (jobs.pitcher_arsenal, S.PITCHER_ARSENAL_SQL),
+    (jobs.quadrant_report_by_count, S.QUADRANT_REPORT_BY_COUNT_SQL),
     (jobs.sort_by_rate, S.SORT_BY_RATE_SQL),
     (jobs.player_report, S.PLAYER_REPORT_SQL),
     (jobs.player_report_grid, S.PLAYER_REPORT_GRID_SQL),
