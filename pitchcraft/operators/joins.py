@@ -1,4 +1,11 @@
-"""Joins: the pitch-to-spin join and a dimension join with a checked size."""
+"""Joins: the pitch-to-spin join and a dimension join with a checked size.
+
+The spin join comes in two forms with the same meaning.  :func:`join_spin`
+lists every (pitch, reading) match, for jobs whose output is the matches.
+:func:`join_spin_counts` reduces the readings to counts per key and quadrant
+first, for jobs that aggregate the matches: its size stays linear in the
+pitches however often a key repeats on both sides.
+"""
 
 from __future__ import annotations
 

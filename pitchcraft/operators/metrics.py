@@ -1,4 +1,11 @@
-"""The metric profile that every spin-direction report aggregates."""
+"""The metric profile that every spin-direction report aggregates.
+
+Reports aggregate the counted form of the pitch-to-spin join (one row per
+pitch and quadrant, with ``matches`` standing for the rows of the
+row-per-match join), so every count, sum and mean here is weighted by
+``matches``.  A row-per-match join is turned into that form with one match
+per row, so the same aggregates serve both.
+"""
 
 from __future__ import annotations
 
