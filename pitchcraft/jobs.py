@@ -3,7 +3,7 @@
 ``tables_dir`` is a folder of Parquet tables (``pitches.parquet``,
 ``spin_readings.parquet``, ``players.parquet`` and so on).  The jobs fix the
 parameters of the standard analyses; the functions in :mod:`pitchcraft.plans`
-take any parameters.  Jobs whose contract is to write a table write it below
+take any parameters.  Jobs that produce a stored table write it below
 the shared folder (:func:`pitchcraft.storage.shared_dir`) and return the table
 as read back from storage.
 """
