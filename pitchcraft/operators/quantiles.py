@@ -44,6 +44,10 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
     for r in ranks:
         if not 0 <= r < n:
             raise ValueError(f"rank {r} outside 0..{n - 1}")
+    if n <= max_collect:
+        # Few enough values to read every rank off one fetch.
+        values = sorted(v[0] for v in data.select("x").collect())
+        return {r: values[r] for r in set(ranks)}
     # per wanted rank: [lo, hi] interval and the number of values below lo
     state = {r: (lo, hi, 0) for r in set(ranks)}
     result: dict[int, float] = {}

@@ -75,5 +75,7 @@ def test_exact_quantiles_with_ties_and_small_buckets(spark):
     ranks = [0, 1, 250, 700, 1001, len(vals) - 1]
     got = order_statistics(df, "v", ranks, bins=4, max_collect=10)
     assert got == {r: ordered[r] for r in ranks}
+    # Under the fetch bound the ranks are read off one fetch.
+    assert order_statistics(df, "v", ranks) == {r: ordered[r] for r in ranks}
     assert quantiles(df, "v", [0.5, 0.25], bins=8, max_collect=20) == pytest.approx(
         list(np.quantile(ordered, [0.5, 0.25])))
