@@ -1,19 +1,19 @@
 """Least-squares model of spin direction on pitch type, release and movement.
 
 The model frame holds the complete rows of the joined pitch table (see
-:func:`pitchcraft.plans.enrich.model_frame`).  Fitting is three distributed
+:func:`pitchcraft.plans.enrich.model_frame`).  Fitting is two distributed
 aggregations over it and a small solve on the driver:
 
-1. the distinct pitch types (the dummy-coded factor; their number is checked,
-   since each one is a model term);
-2. the count and the mean of every term and of the response;
-3. the centred cross-products of all terms and the response, one ``sum`` per
+1. per pitch type (the dummy-coded factor, whose number of levels is
+   checked, since each one is a model term) the row count and the sums of the
+   numeric terms and the response, which give the count and every mean;
+2. the centred cross-products of all terms and the response, one ``sum`` per
    pair, computed partially on every executor.
 
 The driver then holds a (p+1)x(p+1) matrix, p being the number of terms, and
 fits the terms in order, leaving out any term that is linearly dependent on the
 ones before it (its statistics are NULL, and the fit is as if it were absent).
-A fourth pass computes the residuals as a Column expression for the residual
+A third pass computes the residuals as a Column expression for the residual
 sum of squares, and :mod:`pitchcraft.operators.quantiles` finds the exact
 residual quartiles without sorting.  Spin direction is regressed as a plain
 number.
@@ -110,13 +110,28 @@ def _none(v: float) -> float | None:
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
 
 
-def factor_levels(frame: DataFrame, factor: str = FACTOR, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct levels in code-point order; the first is the baseline."""
-    levels = frame.select(factor).distinct().limit(max_levels + 1).collect()
-    if len(levels) > max_levels:
+def level_sums(frame: DataFrame, factor: str, columns: list[str],
+               max_levels: int = MAX_LEVELS) -> list[tuple[str, int, list[float]]]:
+    """Per level of the factor: its row count and the sums of ``columns``.
+
+    One aggregation gives the levels, the number of rows and every term's mean.
+    Levels come in code-point order (the first is the baseline); more than
+    ``max_levels`` levels is an error, since each one is a model term.
+    """
+    rows = (frame.groupBy(factor)
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 *[F.sum(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(columns)])
+            .limit(max_levels + 1).collect())
+    if len(rows) > max_levels:
         raise ValueError(f"{factor} has more than {max_levels} levels")
     # Spark orders strings by UTF-8 bytes, which is code-point order.
-    return sorted((r[0] for r in levels), key=lambda s: s.encode("utf-8"))
+    rows.sort(key=lambda r: r[factor].encode("utf-8"))
+    return [(r[factor], r["_n"], [r[f"_s{i}"] for i in range(len(columns))]) for r in rows]
+
+
+def factor_levels(frame: DataFrame, factor: str = FACTOR, max_levels: int = MAX_LEVELS) -> list[str]:
+    """Distinct levels in code-point order; the first is the baseline."""
+    return [level for level, _, _ in level_sums(frame, factor, [], max_levels)]
 
 
 def design_columns(levels: list[str], factor: str = FACTOR,
@@ -143,22 +158,31 @@ def fit(frame: DataFrame, response: str = RESPONSE, factor: str = FACTOR,
     frame.select(response, factor, *numeric).write.parquet(folder)
     try:
         stored = spark.read.parquet(folder)
-        levels = factor_levels(stored, factor)
+        per_level = level_sums(stored, factor, [*numeric, response])
+        levels = [level for level, _, _ in per_level]
         names, cols = design_columns(levels, factor, numeric)
         z = stored.select(*[c.alias(f"_z{i}") for i, c in enumerate(cols)],
                           F.col(response).cast("double").alias("_y"))
         zc = [f"_z{i}" for i in range(len(names))] + ["_y"]
-        return _fit_design(z, names, zc, len(names))
+        n = sum(count for _, count, _ in per_level)
+        if n == 0:
+            raise ValueError("the model frame has no complete rows")
+        totals = np.sum([sums for _, _, sums in per_level], axis=0)
+        dummy_means = [count / n for _, count, _ in per_level[1:]]
+        means = np.array([*dummy_means, *(totals / n)], dtype=float)
+        return _fit_design(z, names, zc, len(names), n=n, means=means)
     finally:
         remove_own_folder(spark, folder)
 
 
-def _fit_design(z: DataFrame, names: list[str], zc: list[str], p: int) -> LinearFit:
-    first = z.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zc]).first()
-    n = first["n"]
-    if n == 0:
-        raise ValueError("the model frame has no complete rows")
-    means = np.array([first[c] for c in zc], dtype=float)
+def _fit_design(z: DataFrame, names: list[str], zc: list[str], p: int,
+                n: int | None = None, means: np.ndarray | None = None) -> LinearFit:
+    if n is None or means is None:
+        first = z.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zc]).first()
+        n = first["n"]
+        if n == 0:
+            raise ValueError("the model frame has no complete rows")
+        means = np.array([first[c] for c in zc], dtype=float)
 
     centred = [(F.col(c) - F.lit(float(m))) for c, m in zip(zc, means)]
     pairs = [(i, j) for i in range(p + 1) for j in range(i, p + 1)]
