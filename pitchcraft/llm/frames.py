@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchcraft.storage import new_run_dir, read_table
-from pitchcraft.workers import ship_package
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ship_package(spark)
     return read_table(spark, tables_dir, "documents")
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from pitchcraft.llm.frames import materialise
 from pitchcraft.storage import read_table
-from pitchcraft.workers import ship_package
 
 CANDIDATE_BLOCK, QUERY_BLOCK, QUERY_STEP = 1 << 14, 1 << 12, 128
 LEVELS = 4                  # bits to which a query's components are rounded
@@ -124,5 +123,4 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
-    ship_package(spark)
     return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
