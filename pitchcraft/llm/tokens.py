@@ -68,20 +68,76 @@ def piece_starts(codes: np.ndarray, breaks: np.ndarray, classes: np.ndarray) ->
     return np.flatnonzero(starts)
 
 
-class PieceEncoder:
+class PieceSplitter:
+    """Splits texts into pieces and finds the distinct ones."""
+
+    odd = re.compile(r"['ɐ-\U0010ffff]")
+
+    def __init__(self, pattern: str | None = None):
+        self.pattern = pattern
+        self.classes = _classes()
+        draw = np.random.default_rng(1)
+        self.values = draw.integers(1, 1 << 63, LATIN_END, np.uint64)
+        self.powers = draw.integers(0, 1 << 63, MOST_PIECE, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def plain(self, text: str) -> bool:
+        """True for texts that :meth:`split` can split."""
+        return bool(text) and not self.odd.search(text)
+
+    def split(self, texts: list[str]) -> tuple[np.ndarray, list[int], list[str], np.ndarray, np.ndarray]:
+        """Splits plain texts.
+
+        Returns which distinct piece stands at each place, their keys, the distinct
+        pieces, the places that end the texts (and are no pieces), and the texts
+        with a piece too long to tell by its key.
+        """
+        joined = "\n".join(texts) + "\n"
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
+        starts = piece_starts(codes, breaks, self.classes)
+        sizes = np.diff(starts, append=len(codes))
+        place = np.minimum(np.arange(len(codes)) - np.repeat(starts, sizes), MOST_PIECE - 1)
+        keys = np.add.reduceat(self.values[codes] * self.powers[place], starts)
+        keys ^= keys >> np.uint64(29)
+        rows, distinct = pd.factorize(keys)
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(rows), prepend=-1))
+        pieces = [joined[a:a + n] for a, n in zip(starts[first].tolist(), np.minimum(sizes[first], MOST_PIECE).tolist(), strict=True)]
+        return (rows, distinct.tolist(), pieces, np.searchsorted(starts, breaks),
+                np.unique(np.searchsorted(breaks, starts[sizes >= MOST_PIECE])))
+
+    def places(self, texts: list[str], known: dict[str, int]) -> list[np.ndarray]:
+        """Each text as the positions of its pieces in ``known``, which takes in new ones."""
+        import regex
+
+        plain = [i for i, t in enumerate(texts) if self.plain(t)]
+        found: list[np.ndarray | None] = [None] * len(texts)
+        if plain:
+            rows, _, pieces, ends, long = self.split([texts[i] for i in plain])
+            real = np.ones(len(rows), bool)
+            real[ends] = False
+            used = np.zeros(len(pieces), bool)
+            used[rows[real]] = True
+            at = np.array([known.setdefault(p, len(known)) if u else 0 for p, u in zip(pieces, used.tolist(), strict=True)], np.int64)
+            parts = np.split(at[rows], ends + 1)
+            for j, i in enumerate(plain):
+                found[i] = None if j in long else parts[j][:-1]
+        for i, text in enumerate(texts):
+            if found[i] is None:
+                found[i] = np.array([known.setdefault(p, len(known)) for p in regex.findall(self.pattern, text)], np.int64)
+        return found
+
+
+class PieceEncoder(PieceSplitter):
     """Encodes lists of texts to ids; keeps the ids of pieces it has met."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.classes = _classes()
-        draw = np.random.default_rng(1)
-        self.values = draw.integers(1, 1 << 63, LATIN_END, np.uint64)
-        self.powers = draw.integers(0, 1 << 63, MOST_PIECE, np.uint64) * np.uint64(2) + np.uint64(1)
         # The character that the model's vocabulary shows for each byte.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -99,48 +155,30 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        odd = re.compile(r"['ɐ-\U0010ffff]").search
-        plain = [i for i, t in enumerate(texts) if t and not odd(t)]
-        found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
+        plain = [i for i, t in enumerate(texts) if self.plain(t)]
+        found: list[np.ndarray | None] = [None if t else np.empty(0, np.uint32) for t in texts]
         if plain:
             for i, ids in zip(plain, self._plain([texts[i] for i in plain]), strict=True):
-                found[i] = self.whole(texts[i]) if ids is None else ids
-        for i in set(range(len(texts))) - set(plain):
-            if texts[i]:
-                found[i] = self.whole(texts[i])
-        return found
+                found[i] = ids
+        return [self.whole(t) if ids is None else ids for t, ids in zip(texts, found, strict=True)]
 
     def _plain(self, texts: list[str]) -> list[np.ndarray | None]:
-        joined = "\n".join(texts) + "\n"
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
-        starts = piece_starts(codes, breaks, self.classes)
-        sizes = np.diff(starts, append=len(codes))
-        place = np.minimum(np.arange(len(codes)) - np.repeat(starts, sizes), MOST_PIECE - 1)
-        keys = np.add.reduceat(self.values[codes] * self.powers[place], starts)
-        keys ^= keys >> np.uint64(29)
-        rows, distinct = pd.factorize(keys)
-        seen = np.maximum.accumulate(rows)
-        first = np.flatnonzero(np.diff(seen, prepend=-1))
-        known, keys = self.known, distinct.tolist()
+        rows, keys, pieces, ends_text, long = self.split(texts)
+        known = self.known
         new = [i for i, k in enumerate(keys) if k not in known]
-        begins, lengths = starts[first].tolist(), np.minimum(sizes[first], MOST_PIECE).tolist()
-        ids = self.learn([joined[begins[i]:begins[i] + lengths[i]] for i in new])
-        fresh = {keys[i]: x for i, x in zip(new, ids, strict=True)}
+        fresh = {keys[i]: x for i, x in zip(new, self.learn([pieces[i] for i in new]), strict=True)}
         parts = [known[k] if k in known else fresh[k] for k in keys]
         if len(known) < MOST_CACHED:
             known.update(fresh)
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
         begin = np.cumsum(counts) - counts
-        ends_text = np.searchsorted(starts, breaks)     # the piece that is each text's break
         each = counts[rows]
         each[ends_text] = 0
         after = np.cumsum(each)
         at = np.repeat(begin[rows] - (after - each), each) + np.arange(after[-1])
         ids = np.fromiter(chain.from_iterable(parts), np.uint32, counts.sum())[at]
-        cuts = after[ends_text]
-        out: list[np.ndarray | None] = np.split(ids, cuts[:-1])
-        for text in np.unique(np.searchsorted(breaks, starts[sizes >= MOST_PIECE])):
+        out: list[np.ndarray | None] = np.split(ids, after[ends_text][:-1])
+        for text in long.tolist():
             out[text] = None
         return out
 
