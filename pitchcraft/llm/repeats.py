@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pitchcraft.llm.frames import body, documents, materialise, slices
 
@@ -89,19 +90,23 @@ class Anchors:
         return at + low, bucket, bucket >> U(32) << U(32) | around >> U(32)
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Texts packed into compressed blocks of about a megabyte: ``block, ids, sizes, bytes, texts``."""
-    schema = pa.schema([("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("bytes", pa.int64()), ("texts", pa.binary())])
+def _blocks(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Texts packed into compressed blocks of about a megabyte: ``block, ids, sizes, bytes, texts, rest``."""
+    kept = docs.select(F.array(F.struct(F.lit(0).alias("row"), *keep)).alias("rest"))
+    rest = to_arrow_schema(kept.schema).field("rest").type
+    schema = pa.schema([("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("bytes", pa.int64()), ("texts", pa.binary()),
+                        ("rest", rest)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SEGMENT):
             raws = [t.encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
             joined = b"".join(raws)
             yield pa.RecordBatch.from_pylist([{"ids": batch.column("doc_id").to_pylist(), "sizes": [len(r) for r in raws],
-                                               "bytes": len(joined), "texts": pa.compress(joined, "zstd", asbytes=True)}], schema)
+                                               "bytes": len(joined), "texts": pa.compress(joined, "zstd", asbytes=True),
+                                               "rest": batch.column("rest").to_pylist()}], schema)
 
-    return (docs.select(F.col("doc_id").cast("long"), body().alias("text"))
-            .mapInArrow(pack, "ids array<long>, sizes array<long>, bytes long, texts binary")
+    return (docs.select(F.col("doc_id").cast("long"), body().alias("text"), F.struct(F.lit(0).alias("row"), *keep).alias("rest"))
+            .mapInArrow(pack, f"ids array<long>, sizes array<long>, bytes long, texts binary, rest {kept.schema['rest'].dataType.simpleString()}")
             .withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -198,17 +203,19 @@ def _gathered(answers: DataFrame, name: str) -> DataFrame:
     return answers.groupBy("block").agg(F.collect_list(F.struct("keys", "values")).alias(name))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every row's text without the 50-byte strings that an earlier document holds.
 
     Texts are UTF-8 bytes; a byte goes if any 50-byte string over it also starts
     in a document with a smaller ``doc_id``, judged on the texts as they came in.
-    Returns ``doc_id, n_bytes, n_removed, n_spans`` and the remaining bytes as
-    ``kept`` and ``kept_sha256``.  NULL counts as empty.  Rows without a
+    Returns ``doc_id, n_bytes, n_removed, n_spans``, the remaining bytes as
+    ``kept`` and ``kept_sha256`` and as ``kept_text`` without characters cut in two, then the columns named by ``keep``.  NULL counts as empty.  Rows without a
     ``doc_id`` come after all others; rows that share one do not shorten each
     other.  Other columns are ignored.
     """
-    blocks = materialise(_blocks(docs), "repeats-blocks")
+    keep = keep or []
+    stored = materialise(_blocks(docs, keep), "repeats-blocks")
+    blocks = stored.drop("rest")
     total = blocks.agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, math.ceil(total / 12 / PART_ANCHORS))
 
@@ -263,20 +270,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         np.add.at(edges, start + LENGTH, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 rows = []
-                for name, low, high in zip(b.names, [0, *b.ends[:-1].tolist()], b.ends.tolist(), strict=True):
+                for name, low, high, rest in zip(b.names, [0, *b.ends[:-1].tolist()], b.ends.tolist(), row["rest"], strict=True):
                     own = gone[low:high]
                     kept = b.codes[low:high][~own].tobytes()
                     rows.append({"doc_id": name, "n_bytes": high - low, "n_removed": high - low - len(kept),
                                  "n_spans": int(np.count_nonzero(np.diff(own.astype(np.int8), prepend=0) == 1)),
-                                 "kept": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()})
+                                 "kept": kept, "kept_text": kept.decode("utf-8", "ignore"), "kept_sha256": hashlib.sha256(kept).hexdigest(), "rest": rest})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
                     ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                    ("kept", pa.binary()), ("kept_sha256", pa.string())]))
+                    ("kept", pa.binary()), ("kept_text", pa.string()), ("kept_sha256", pa.string()), ("rest", rest_type)]))
 
-    return (blocks.join(_gathered(earliest, "earliest"), "block", "left").join(_gathered(strings, "strings"), "block", "left")
-            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
+    one = stored.select(F.get("rest", F.lit(0)).alias("rest")).schema
+    rest_type = to_arrow_schema(one).field("rest").type
+    return (stored.join(_gathered(earliest, "earliest"), "block", "left").join(_gathered(strings, "strings"), "block", "left")
+            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string, kept_sha256 string, "
+                             f"rest {one['rest'].dataType.simpleString()}")
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_text", "kept_sha256", *[f"rest.{c}" for c in keep]))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses to passages of earlier ones."""
-    return remove_repeats(documents(spark, tables_dir)).drop("kept")
+    return remove_repeats(documents(spark, tables_dir)).drop("kept", "kept_text")

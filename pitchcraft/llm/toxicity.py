@@ -190,6 +190,16 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), body().alias("text")).mapInArrow(of, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``most``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t or "") < most for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents; a fifth of the labels is held out for measuring accuracy."""
     docs, held_out = documents(spark, tables_dir), fold(5) == 0
