@@ -27,7 +27,7 @@ from pitchcraft.llm.frames import slices
 LATIN_END = 0x250
 LETTER, NUMBER, SIGN, SPACE, BREAK = range(5)
 MOST_PIECE = 4096          # characters; texts with longer pieces go to the library whole
-MOST_CACHED = 1 << 18      # distinct pieces whose ids a task remembers
+MOST_CACHED = 1 << 19      # distinct pieces whose ids a task remembers before it starts afresh
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -82,7 +82,9 @@ class PieceSplitter:
 
     def plain(self, text: str) -> bool:
         """True for texts that :meth:`split` can split."""
-        return bool(text) and not self.odd.search(text)
+        if "'" in text or not text:
+            return False
+        return text.isascii() or not self.odd.search(text)
 
     def split(self, texts: list[str]) -> tuple[np.ndarray, list[int], list[str], np.ndarray, np.ndarray]:
         """Splits plain texts.
@@ -92,7 +94,7 @@ class PieceSplitter:
         with a piece too long to tell by its key.
         """
         joined = "\n".join(texts) + "\n"
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
         breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
         starts = piece_starts(codes, breaks, self.classes)
         sizes = np.diff(starts, append=len(codes))
@@ -143,7 +145,9 @@ class PieceEncoder(PieceSplitter):
         hidden = [b for b in range(256) if b not in shown]
         letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
         self.spelt = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(LATIN_END)}
-        self.known: dict[int, list[int]] = {}
+        # The ids of all known pieces in one array, and where those of each begin and how many they are.
+        self.known: dict[int, int] = {}
+        self.ids, self.begin, self.count = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def learn(self, pieces: list[str]) -> list[list[int]]:
         """The ids of pieces, each encoded on its own."""
@@ -164,19 +168,24 @@ class PieceEncoder(PieceSplitter):
 
     def _plain(self, texts: list[str]) -> list[np.ndarray | None]:
         rows, keys, pieces, ends_text, long = self.split(texts)
+        if len(self.known) > MOST_CACHED:
+            self.known = {}
+            self.ids, self.begin, self.count = self.ids[:0], self.begin[:0], self.count[:0]
         known = self.known
         new = [i for i, k in enumerate(keys) if k not in known]
-        fresh = {keys[i]: x for i, x in zip(new, self.learn([pieces[i] for i in new]), strict=True)}
-        parts = [known[k] if k in known else fresh[k] for k in keys]
-        if len(known) < MOST_CACHED:
-            known.update(fresh)
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        begin = np.cumsum(counts) - counts
+        fresh = self.learn([pieces[i] for i in new])
+        sizes = np.fromiter(map(len, fresh), np.int64, len(fresh))
+        known.update(zip([keys[i] for i in new], range(len(known), len(known) + len(new)), strict=True))
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.count = np.concatenate([self.count, sizes])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(fresh), np.uint32, int(sizes.sum()))])
+        places = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
+        begin, counts = self.begin[places], self.count[places]
         each = counts[rows]
         each[ends_text] = 0
         after = np.cumsum(each)
         at = np.repeat(begin[rows] - (after - each), each) + np.arange(after[-1])
-        ids = np.fromiter(chain.from_iterable(parts), np.uint32, counts.sum())[at]
+        ids = self.ids[at]
         out: list[np.ndarray | None] = np.split(ids, after[ends_text][:-1])
         for text in long.tolist():
             out[text] = None
