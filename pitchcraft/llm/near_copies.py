@@ -283,7 +283,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     sets = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("text"))
                        .join(nodes.select("doc_id", "name"), "doc_id").select("name", "text")
-                       .mapInArrow(full, "name long, shingles binary").dropDuplicates(["name"]), "near-copies-shingles")
+                       .mapInArrow(full, "name long, shingles binary"), "near-copies-shingles")
     sketches = nodes.select("name", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     likely = nodes.select("name", F.posexplode("least").alias("order", "least"))
     first = likely.groupBy("order", "least").agg(
