@@ -30,7 +30,7 @@ from pitchcraft.llm.frames import body, documents, materialise, slices
 LENGTH, GRAM = 50, 28
 REACH = LENGTH - GRAM               # how far before an anchor a string that holds it may start
 SEGMENT = 1 << 20                   # bytes looked at together
-PART_ANCHORS = 3_000_000            # anchors compared in one task
+PART_ANCHORS = 1_000_000            # anchors compared in one task
 FACTOR = 0x9E3779B97F4A7C15
 U = np.uint64
 
