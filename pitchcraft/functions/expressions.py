@@ -32,6 +32,9 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL, so that averages skip it instead of turning NaN."""
     c = col(c)
@@ -39,8 +42,12 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def to_number(c: str | Column) -> Column:
-    """Text to double: trimmed; empty, unparsable text and NaN become NULL."""
-    return nan_to_null(F.trim(col(c)).try_cast("double"))
+    """Text to double: trimmed; empty, unparsable text and NaN become NULL.
+
+    Only decimal notation counts as a number, not type suffixes (``1.5d``) or hex.
+    """
+    text = F.trim(col(c))
+    return nan_to_null(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def spin_quadrant(direction: str | Column) -> Column:

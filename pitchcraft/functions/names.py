@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOWER_UPPER = re.compile(r"([a-z0-9])([A-Z])")
+_LOWER_UPPER = re.compile(r"([a-z])([A-Z])")
 _UPPER_RUN = re.compile(r"([A-Z]+)([A-Z][a-z])")
 _NON_WORD = re.compile(r"[^A-Za-z0-9]+")
 
@@ -41,18 +41,22 @@ def clean_names(raw: Iterable[str | None]) -> list[str | None]:
     """Cleans a header row and numbers repeats from left to right.
 
     The second and later uses of a name get ``_2``, ``_3`` and so on, so ``G``,
-    ``G`` become ``g``, ``g_2``.  A missing cell (padding) stays ``None``.
+    ``G`` become ``g``, ``g_2``; a number that another header already has is
+    passed over.  A missing cell (padding) stays ``None``.
     """
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     out: list[str | None] = []
     for r in raw:
         if r is None:
             out.append(None)
             continue
-        base = clean_name(r)
-        n = seen.get(base, 0) + 1
-        seen[base] = n
-        out.append(base if n == 1 else f"{base}_{n}")
+        name = base = clean_name(r)
+        n = 1
+        while name in taken:
+            n += 1
+            name = f"{base}_{n}"
+        taken.add(name)
+        out.append(name)
     return out
 
 

@@ -20,9 +20,6 @@ from pitchcraft.sources.tables import SPIN_KEY
 # Right-side columns the spin join brings along by default.
 SPIN_COLUMNS = ("release_spin_direction", "sensor", "loaded_at")
 
-# A dimension side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                         right_columns: Sequence[str],
@@ -91,9 +88,8 @@ def spin_counts_by_key(spin: DataFrame) -> DataFrame:
 
     Per quadrant code (1 to 4, and none): ``_m*`` readings, ``_c*`` readings with
     a direction (not NULL or NaN) and ``_s*`` the sum of those directions.  The
-    key is held in the encoded columns of :func:`null_safe_key_columns`.  The
-    aggregation is partial on every executor, so a key repeated many times
-    leaves each map task as one row.
+    key columns are prefixed ``_r_``.  The aggregation is partial on every
+    executor, so a key repeated many times leaves each map task as one row.
     """
     q = E.spin_quadrant("release_spin_direction")
     d = E.nan_to_null("release_spin_direction")
@@ -106,8 +102,7 @@ def spin_counts_by_key(spin: DataFrame) -> DataFrame:
             F.count(F.when(inq, d)).alias(f"_c{tag}"),
             F.sum(F.when(inq, d)).alias(f"_s{tag}"),
         ]
-    keyed = spin.select(*null_safe_key_columns(SPIN_KEY, "_rk"), "release_spin_direction")
-    return keyed.groupBy(*[c for c in keyed.columns if c.startswith("_rk")]).agg(*aggs)
+    return spin.groupBy(*[F.col(k).alias(f"_r_{k}") for k in SPIN_KEY]).agg(*aggs)
 
 
 def join_spin_counts(pitches: DataFrame, spin: DataFrame) -> DataFrame:
@@ -126,13 +121,12 @@ def join_spin_counts(pitches: DataFrame, spin: DataFrame) -> DataFrame:
     row yields at most five rows whatever the repeats.  Reports weight their
     sums and means by ``matches`` and so give the same results.
     """
-    # The per-key counts have about as many rows as the readings, while the
-    # planner estimates them from the narrow key columns; a merge join keeps
-    # them from being broadcast and reuses their partitioning.
+    # The planner underestimates the per-key counts, so a merge join keeps them from
+    # being broadcast.  The null-safe condition has both sides shuffled anew, which
+    # lets adaptive execution split the pitches of a hot key.
     counts = spin_counts_by_key(spin).withColumn("_hit", F.lit(True)).hint("merge")
-    left = pitches.select("*", *null_safe_key_columns(SPIN_KEY, "_lk"))
-    n = len(SPIN_KEY)
-    cond = [left[f"_lk{i}{t}"] == counts[f"_rk{i}{t}"] for i in range(n) for t in ("v", "n")]
+    left = pitches
+    cond = [left[k].eqNullSafe(counts[f"_r_{k}"]) for k in SPIN_KEY]
     j = left.join(counts, cond, "left")
     entries = []
     for code in QUADRANT_CODES:
@@ -154,21 +148,12 @@ def join_spin_counts(pitches: DataFrame, spin: DataFrame) -> DataFrame:
     return j.select(*[left[c] for c in pitches.columns], F.inline(per_quadrant))
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit+1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def dimension_join(facts: DataFrame, dim: DataFrame, on: Column | list,
-                   how: str = "left",
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Joins a fact table to a dimension, broadcasting only a proven-small side.
-
-    The dimension's row count is checked first (a cheap job over the projected
-    columns).  Above the bound the join stays a shuffle join, where adaptive
-    execution splits skewed fact partitions (a pitcher with a tenth of all
-    pitches, say) because each dimension key has one row.
+                   how: str = "left") -> DataFrame:
+    """Joins a fact table to a dimension with one row per key.
+
+    Adaptive execution broadcasts the dimension if its measured bytes are few and
+    otherwise splits skewed fact partitions (a pitcher with a tenth of all
+    pitches, say).
     """
-    if row_count_at_most(dim, broadcast_rows):
-        dim = F.broadcast(dim)
     return facts.join(dim, on, how)

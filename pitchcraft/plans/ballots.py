@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
 from pitchcraft.functions.names import clean_header_udf
-from pitchcraft.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
+from pitchcraft.operators.joins import dimension_join
 from pitchcraft.sources.html_tables import html_first_table
 
 # Cleaned header names whose output column has another name.
@@ -48,21 +48,19 @@ BALLOT_COLUMNS = (["page_id", "row_idx", "year", "url"]
 REQUIRED_SOURCE_COLUMNS = ("name", "percent_vote")
 
 
-def usable_pages(pages: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def usable_pages(pages: DataFrame) -> DataFrame:
     """The page rule: fetched with status 200 and a document, latest per url.
 
     The latest fetch (greatest ``fetched_at``, then ``page_id``) is chosen from
     the light columns first and the pages are then semi-joined to the chosen
-    ids, so the HTML is not carried through an aggregation.  The ids are
-    broadcast when a count proves them few, and then the HTML is not shuffled
-    at all; beyond the bound the semi-join shuffles.
+    ids, so the HTML is not carried through an aggregation.  Where the
+    ids are few bytes they are broadcast and the HTML is not shuffled at all.
     """
     ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
     latest = (ok.groupBy("url")
               .agg(F.max(F.struct("fetched_at", "page_id")).alias("_best"))
               .select(F.col("_best.page_id").alias("_pid")))
-    return dimension_join(ok, latest, ok["page_id"] == latest["_pid"], how="left_semi",
-                          broadcast_rows=broadcast_rows)
+    return dimension_join(ok, latest, ok["page_id"] == latest["_pid"], how="left_semi")
 
 
 def with_header_row(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchcraft.functions.expressions import DECIMAL_TEXT
 from pitchcraft.operators.joins import dimension_join
 
 # Columns of a pitch export, in the order the exports write them.
@@ -57,10 +58,6 @@ CSV_PITCH_FIELDS = [
 ]
 CSV_PITCH_COLUMNS = [n for n, _ in CSV_PITCH_FIELDS]
 
-# Exports are few per unit of data; their parsed headers are broadcast up to
-# this many files and shuffle-joined beyond it.
-HEADER_BROADCAST_FILES = 100_000
-
 # One field after a comma, anchored at the end of the previous field: either a
 # quoted field (doubled quotes inside) that runs up to the next comma, or any
 # text without a comma.  The quoted branch is an unrolled loop, so long fields
@@ -68,7 +65,6 @@ HEADER_BROADCAST_FILES = 100_000
 _FIELD = r'\G,(\s*"[^"]*(?:""[^"]*)*"\s*(?=,|$)|[^,]*)'
 _QUOTED = r'^\s*"[^"]*(?:""[^"]*)*"\s*$'
 _INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL = r"^(?i)[+-]?(nan|inf|infinity)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NULL_TEXTS = ("", "NA")
@@ -106,7 +102,7 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
         ok = text.rlike(_INTEGER)
         value = F.when(ok, text.try_cast(dtype))
     elif isinstance(dtype, T.DoubleType):
-        ok = text.rlike(_DECIMAL) | text.rlike(_SPECIAL)
+        ok = text.rlike(DECIMAL_TEXT) | text.rlike(_SPECIAL)
         value = F.when(ok, text.try_cast(dtype))
     elif isinstance(dtype, T.DateType):
         ok = text.rlike(_DATE)
@@ -134,14 +130,13 @@ def parse_pitch_lines(lines: DataFrame,
         .agg(F.min_by("_text", "line_no").alias("_header"), F.min("line_no").alias("_hline"))
         .select(F.col("file_name").alias("_hfile"), "_header", "_hline")
     )
-    names = F.transform(split_fields(F.col("_header")), lambda f: F.trim(f))
+    names = F.transform(split_fields(F.col("_header")), lambda f: F.trim(field_value(f)))
     headers = headers.withColumn("_hnames", names).select(
         "_hfile", "_header", "_hline", F.size("_hnames").alias("_hsize"),
         *[F.array_position("_hnames", F.lit(name)).cast("int").alias(f"_pos{i}")
           for i, (name, _) in enumerate(fields)],
     )
-    j = dimension_join(base, headers, base["file_name"] == headers["_hfile"], how="inner",
-                       broadcast_rows=HEADER_BROADCAST_FILES)
+    j = dimension_join(base, headers, base["file_name"] == headers["_hfile"], how="inner")
     data = j.filter(
         (F.col("line_no") != F.col("_hline"))
         & (F.trim(F.col("_text")) != "")
@@ -150,7 +145,8 @@ def parse_pitch_lines(lines: DataFrame,
     raw = split_fields(F.col("_text"))
     positions = [f"_pos{i}" for i in range(len(fields))]
     data = data.select("file_name", "line_no", "line", "_hsize", *positions, raw.alias("_raw"))
-    count_ok = (F.size("_raw") == F.col("_hsize")) & ~malformed_quotes(F.col("_raw"))
+    known = F.greatest(*positions, F.lit(0)) > 0       # a header without any known column is none
+    count_ok = known & (F.size("_raw") == F.col("_hsize")) & ~malformed_quotes(F.col("_raw"))
     vals = F.transform(F.col("_raw"), field_value)
     texts = data.select(
         "file_name", "line_no", "line", count_ok.alias("_count_ok"), vals.alias("_vals"),

@@ -17,8 +17,6 @@ from pyspark.sql.functions import udtf
 from pitchcraft.workers import ship_package
 
 ROW_SCHEMA = "row_idx int, all_th boolean, cells array<string>"
-# HTML caps colspan at 1000; larger values are treated as 1000.
-MAX_COLSPAN = 1000
 UDTF_NAME = "pitchcraft_first_html_table"
 
 
@@ -83,7 +81,7 @@ class FirstTableParser(HTMLParser):
                         span = int(value.strip())
                     except ValueError:
                         span = 1
-            self._cell_span = min(max(span, 1), MAX_COLSPAN)
+            self._cell_span = max(span, 1)
             self._cell_is_th = tag == "th"
             self._cell = []
 

@@ -199,10 +199,14 @@ def test_name_cleaning_shows_each_step(spark):
 
 def test_page_rule_same_with_and_without_broadcast(spark, tables_dir):
     pages = tables.ballot_pages(spark, tables_dir)
-    small = ballots.usable_pages(pages).select("page_id")
-    shuffled = ballots.usable_pages(pages, broadcast_rows=0).select("page_id")
-    assert sorted(spark_rows(small)) == sorted(spark_rows(shuffled))
-    assert small.count() > 0
+    small = sorted(spark_rows(ballots.usable_pages(pages).select("page_id")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(spark_rows(ballots.usable_pages(pages).select("page_id")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert small and small == shuffled
 
 
 def test_vote_trajectory_against_brute_force(spark):

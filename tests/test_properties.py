@@ -18,7 +18,7 @@ from pitchcraft.sources import tables
 from tests.compare import assert_same_rows, spark_rows
 
 HEADER_TEXT = st.lists(
-    st.one_of(st.none(), st.text(alphabet="AbcGHOFmsY%#+'\" 1_-é", max_size=6)),
+    st.one_of(st.none(), st.text(alphabet="AbcGHOFmsY%#+'\" 12_-é", max_size=6)),
     max_size=30,
 )
 
