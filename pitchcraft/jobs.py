@@ -108,6 +108,12 @@ def player_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.player_report_grid(counted_pitches(spark, tables_dir))
 
 
+def pitcher_quadrant_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pitcher's results by quadrant in the two halves of the season."""
+    return reports.pitcher_quadrant_shift(counted_pitches(spark, tables_dir),
+                                          tables.pitches(spark, tables_dir))
+
+
 def league_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Right-handed four-seam fastballs by pitching team."""
     return reports.league_report(counted_pitches(spark, tables_dir), "R", "4-Seam Fastball")
@@ -124,6 +130,11 @@ def team_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.team_report_grid(counted_pitches(spark, tables_dir))
 
 
+def team_quadrant_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, hand and pitch type, the usual quadrant beside the one with the most whiffs."""
+    return reports.team_quadrant_advice(counted_pitches(spark, tables_dir))
+
+
 def metric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, means and sums per hand, pitch type and quadrant, nothing dropped."""
     return reports.metric_profile(counted_pitches(spark, tables_dir))
@@ -347,8 +358,8 @@ def ballot_fetch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- regression --------------------------------------------------------------
 
-def _spin_model(spark: SparkSession, tables_dir: str) -> regression.LinearFit:
-    return regression.fit(enrich.model_frame(joined_pitches(spark, tables_dir)))
+def _spin_model(spark: SparkSession, tables_dir: str, quartiles: bool = False) -> regression.LinearFit:
+    return regression.fit(enrich.model_frame(joined_pitches(spark, tables_dir)), quartiles=quartiles)
 
 
 def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +369,7 @@ def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ols_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-model statistics of the spin-direction model."""
-    return _spin_model(spark, tables_dir).summary(spark)
+    return _spin_model(spark, tables_dir, quartiles=True).summary(spark)
 
 
 def ols_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,22 +2,19 @@
 
 Each pass is one distributed aggregation: the values inside every target's
 current interval are counted into equal-width bins, and the interval shrinks
-to the bin that holds the target rank.  Once an interval holds at most
-``max_collect`` values (or a single distinct value) those few values are
-fetched and the rank is read off.  Skewed data with huge runs of equal values
-ends in the single-value case, so no pass ever moves more than ``max_collect``
-rows to the driver, and no pass puts the column in one task.
+to the values of the bin that holds the target rank, until only one distinct
+value is left.  The driver receives counts of bins, never the values.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BINS = 1024
-DEFAULT_MAX_COLLECT = 50_000
 
 
 def column_stats(df: DataFrame, column: str) -> tuple[int, float | None, float | None]:
@@ -30,7 +27,6 @@ def column_stats(df: DataFrame, column: str) -> tuple[int, float | None, float |
 
 def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
                      bins: int = DEFAULT_BINS,
-                     max_collect: int = DEFAULT_MAX_COLLECT,
                      stats: tuple[int, float | None, float | None] | None = None,
                      ) -> dict[int, float]:
     """Values at 0-based ``ranks`` of the non-NULL, non-NaN values of ``column``.
@@ -44,10 +40,6 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
     for r in ranks:
         if not 0 <= r < n:
             raise ValueError(f"rank {r} outside 0..{n - 1}")
-    if n <= max_collect:
-        # Few enough values to read every rank off one fetch.
-        values = sorted(v[0] for v in data.select("x").collect())
-        return {r: values[r] for r in set(ranks)}
     # per wanted rank: [lo, hi] interval and the number of values below lo
     state = {r: (lo, hi, 0) for r in set(ranks)}
     result: dict[int, float] = {}
@@ -61,7 +53,7 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
         targets = list(state.items())
         entries = []
         for i, (r, (lo, hi, _)) in enumerate(targets):
-            width = (hi - lo) / bins
+            width = max(hi / bins - lo / bins, math.ulp(0.0))
             b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
             entries.append(F.when((F.col("x") >= lo) & (F.col("x") <= hi),
                                   F.struct(F.lit(i).alias("t"), b.cast("int").alias("b"))))
@@ -73,20 +65,8 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
         by_target: dict[int, list] = {}
         for row in hist:
             by_target.setdefault(row["t"], []).append(row)
-        # Targets whose interval is small enough are read off its values; targets
-        # sharing an interval (all of them on the first pass) share one fetch.
-        fetched: dict[tuple[float, float], list[float]] = {}
-        for i, (r, (lo, hi, below)) in enumerate(targets):
+        for i, (r, (_, _, below)) in enumerate(targets):
             rows = sorted(by_target.get(i, []), key=lambda z: z["b"])
-            total = sum(z["c"] for z in rows)
-            if total <= max_collect:
-                if (lo, hi) not in fetched:
-                    fetched[(lo, hi)] = sorted(
-                        v[0] for v in data.filter((F.col("x") >= lo) & (F.col("x") <= hi))
-                        .select("x").collect())
-                result[r] = fetched[(lo, hi)][r - below]
-                del state[r]
-                continue
             acc = below
             for z in rows:
                 if r < acc + z["c"]:
@@ -119,7 +99,3 @@ def quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list[
         hi = min(lo + 1, n - 1)
         out.append(stats[lo] + (h - lo) * (stats[hi] - stats[lo]))
     return out
-
-
-def as_column(value: float) -> Column:
-    return F.lit(value).cast("double")

@@ -1,21 +1,23 @@
 """Least-squares model of spin direction on pitch type, release and movement.
 
 The model frame holds the complete rows of the joined pitch table (see
-:func:`pitchcraft.plans.enrich.model_frame`).  Fitting is two distributed
-aggregations over it and a small solve on the driver:
-
-1. per pitch type (the dummy-coded factor, whose number of levels is
-   checked, since each one is a model term) the row count and the sums of the
-   numeric terms and the response, which give the count and every mean;
-2. the centred cross-products of all terms and the response, one ``sum`` per
-   pair, computed partially on every executor.
-
-The driver then holds a (p+1)x(p+1) matrix, p being the number of terms, and
-fits the terms in order, leaving out any term that is linearly dependent on the
-ones before it (its statistics are NULL, and the fit is as if it were absent).
-A third pass computes the residuals as a Column expression for the residual
-sum of squares, and :mod:`pitchcraft.operators.quantiles` finds the exact
-residual quartiles without sorting.  Spin direction is regressed as a plain
+:func:`pitchcraft.plans.enrich.model_frame`).  Pitch type is a dummy-coded factor
+with any number of levels.  Its terms never enter a matrix: numeric terms are
+centred within each level, which fits the same model, and each level's coefficient
+follows from its own means.
+
+Fitting takes two aggregations by level, both of counts, means and covariances:
+
+1. over the columns as they are, which gives rough coefficients of every numeric
+   term, and of the response, on the terms before it;
+2. over what those coefficients leave unexplained.  A term of which nothing is
+   left is linearly dependent (its statistics are NULL, and the fit is as if it
+   were absent); the rest refines the coefficients, so nearly dependent terms
+   keep their accuracy.
+
+The driver holds a matrix of the numeric terms only; the levels stay in a table.
+Residual quartiles are exact and computed on request (see
+:mod:`pitchcraft.operators.quantiles`).  Spin direction is regressed as a plain
 number.
 """
 
@@ -23,8 +25,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,16 +37,17 @@ from pyspark.sql import types as T
 from pitchcraft.functions.stats import f_upper_p, t_two_sided_p
 from pitchcraft.operators.quantiles import quantiles
 from pitchcraft.storage import new_run_dir, remove_own_folder
+from pitchcraft.workers import ship_package
 
 RESPONSE = "release_spin_direction"
 FACTOR = "pitch_name"
 NUMERIC_TERMS = ["release_speed", "release_pos_x", "release_pos_z", "release_extension",
                  "pfx_x", "pfx_z", "estimated_woba_using_speedangle"]
 INTERCEPT = "(Intercept)"
-# A factor with more levels than this is not a sensible dummy-coded term.
-MAX_LEVELS = 1_000
-# Relative tolerance under which a term counts as dependent on earlier terms.
-ALIAS_TOL = 1e-7
+# A term is dependent if this share of its norm, or less, is left beside earlier terms.
+DEPENDENT_SHARE = 1e-7
+# Sums of squares below this share are too inexact after the first pass to divide by.
+CLEAR_SHARE = 1e-10
 
 FIT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
@@ -65,25 +71,18 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("k", T.LongType()),
     T.StructField("f_p_value", T.DoubleType()),
 ])
-IMPORTANCE_SCHEMA = T.StructType([
-    T.StructField("term", T.StringType()),
-    T.StructField("overall", T.DoubleType()),
-])
-
 
 @dataclass
 class LinearFit:
-    """A fitted model: per-term rows and whole-model statistics."""
+    """A fitted model: its terms and whole-model statistics."""
 
-    terms: list[str]
-    estimate: list[float | None]
-    std_error: list[float | None]
-    t_value: list[float | None]
-    p_value: list[float | None]
+    intercept: tuple
+    levels: DataFrame
+    numeric: list[tuple]
     n: int
     df: int
     k: int
-    residual_quartiles: list[float]
+    residual_quartiles: list[float] | None
     residual_se: float
     r_squared: float
     adj_r_squared: float
@@ -91,169 +90,160 @@ class LinearFit:
     f_p_value: float
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        rows = list(zip(self.terms, self.estimate, self.std_error, self.t_value, self.p_value))
-        return spark.createDataFrame(rows, FIT_SCHEMA)
+        """One row per term: intercept, levels beside the baseline, numeric terms."""
+        return (spark.createDataFrame([self.intercept], FIT_SCHEMA).unionByName(self.levels)
+                .unionByName(spark.createDataFrame(self.numeric, FIT_SCHEMA)))
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        q = self.residual_quartiles
-        row = (self.n, self.df, q[0], q[1], q[2], q[3], q[4], self.residual_se,
+        """One row of model statistics; quartiles are NULL unless the fit was asked for them."""
+        row = (self.n, self.df, *(self.residual_quartiles or [None] * 5), self.residual_se,
                self.r_squared, self.adj_r_squared, self.f_statistic, self.k, self.f_p_value)
         return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
     def importance(self, spark: SparkSession) -> DataFrame:
-        rows = [(term, None if t is None else abs(t))
-                for term, t in zip(self.terms, self.t_value) if term != INTERCEPT]
-        return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
+        """The absolute t value of every term but the intercept."""
+        return (self.coefficients(spark).filter(F.col("term") != INTERCEPT)
+                .select("term", F.abs("t_value").alias("overall")))
 
 
-def _none(v: float) -> float | None:
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+def _total(columns: list[Column]) -> Column:
+    return reduce(add, columns, F.lit(0.0))
 
 
-def level_sums(frame: DataFrame, factor: str, columns: list[str],
-               max_levels: int = MAX_LEVELS) -> list[tuple[str, int, list[float]]]:
-    """Per level of the factor: its row count and the sums of ``columns``.
+def _level_moments(frame: DataFrame, factor: str, columns: list[Column]) -> DataFrame:
+    """Per level its rows ``n``, the means ``m0, m1, ...`` and the covariances ``c0_0, c0_1, ...``."""
+    size = range(len(columns))
+    return (frame.select(factor, *[c.alias(f"x{i}") for i, c in enumerate(columns)]).groupBy(factor)
+            .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in size],
+                 *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in size for j in size if i <= j]))
+
+
+def _products(size: int) -> list[Column]:
+    """Aggregates over level moments: products of the columns, centred within their level."""
+    return [F.sum(F.col("n") * F.col(f"c{i}_{j}")).alias(f"c{i}_{j}")
+            for i in range(size) for j in range(size) if i <= j]
+
+
+def _matrix(row, size: int) -> np.ndarray:
+    return np.array([[row[f"c{min(i, j)}_{max(i, j)}"] for j in range(size)] for i in range(size)])
 
-    One aggregation gives the levels, the number of rows and every term's mean.
-    Levels come in code-point order (the first is the baseline); more than
-    ``max_levels`` levels is an error, since each one is a model term.
-    """
-    rows = (frame.groupBy(factor)
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.sum(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(columns)])
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{factor} has more than {max_levels} levels")
-    # Spark orders strings by UTF-8 bytes, which is code-point order.
-    rows.sort(key=lambda r: r[factor].encode("utf-8"))
-    return [(r[factor], r["_n"], [r[f"_s{i}"] for i in range(len(columns))]) for r in rows]
-
-
-def factor_levels(frame: DataFrame, factor: str = FACTOR, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct levels in code-point order; the first is the baseline."""
-    return [level for level, _, _ in level_sums(frame, factor, [], max_levels)]
-
-
-def design_columns(levels: list[str], factor: str = FACTOR,
-                   numeric: list[str] = NUMERIC_TERMS) -> tuple[list[str], list[Column]]:
-    """Term names and their Column expressions, intercept excluded."""
-    names, cols = [], []
-    for level in levels[1:]:
-        names.append(f"{factor}{level}")
-        cols.append(F.when(F.col(factor) == level, F.lit(1.0)).otherwise(F.lit(0.0)))
-    for c in numeric:
-        names.append(c)
-        cols.append(F.col(c).cast("double"))
-    return names, cols
+
+def _inverse(products: np.ndarray, terms: list[int]) -> np.ndarray:
+    scale = np.sqrt(np.diag(products)[terms])
+    return np.linalg.inv(products[np.ix_(terms, terms)] / np.outer(scale, scale)) / np.outer(scale, scale)
+
+
+def _left(products: np.ndarray, terms: list[int], k: int) -> tuple[np.ndarray, float]:
+    """Coefficients of column ``k`` on ``terms`` and the sum of squares that they leave."""
+    coefficients = _inverse(products, terms) @ products[terms, k] if terms else np.zeros(0)
+    return coefficients, products[k, k] - products[terms, k] @ coefficients
+
+
+def _statistics(term: str, estimate: float, variance: float, df: int) -> tuple:
+    estimate = float(estimate)
+    error = math.sqrt(variance) if df > 0 else None
+    t = estimate / error if error else None
+    return term, estimate, error, t, None if t is None else t_two_sided_p(t, df)
 
 
 def fit(frame: DataFrame, response: str = RESPONSE, factor: str = FACTOR,
-        numeric: list[str] = NUMERIC_TERMS) -> LinearFit:
-    """Ordinary least squares with an intercept over a frame of complete rows."""
-    # Every pass below reads the model frame written once to the shared folder
-    # instead of recomputing the join behind it; the written table also cuts
-    # the lineage, so a lost executor costs a re-read, not a re-join.
+        numeric: list[str] = NUMERIC_TERMS, quartiles: bool = False) -> LinearFit:
+    """Ordinary least squares with an intercept over a frame of complete rows.
+
+    ``quartiles`` also finds the quartiles of the residuals, which takes several
+    more passes.  A frame without rows is an error.
+    """
+    # Both passes read the frame as written once, not the join behind it.
     spark = frame.sparkSession
     folder = new_run_dir(spark, "model_frame")
     frame.select(response, factor, *numeric).write.parquet(folder)
     try:
-        stored = spark.read.parquet(folder)
-        per_level = level_sums(stored, factor, [*numeric, response])
-        levels = [level for level, _, _ in per_level]
-        names, cols = design_columns(levels, factor, numeric)
-        z = stored.select(*[c.alias(f"_z{i}") for i, c in enumerate(cols)],
-                          F.col(response).cast("double").alias("_y"))
-        zc = [f"_z{i}" for i in range(len(names))] + ["_y"]
-        n = sum(count for _, count, _ in per_level)
-        if n == 0:
-            raise ValueError("the model frame has no complete rows")
-        totals = np.sum([sums for _, _, sums in per_level], axis=0)
-        dummy_means = [count / n for _, count, _ in per_level[1:]]
-        means = np.array([*dummy_means, *(totals / n)], dtype=float)
-        return _fit_design(z, names, zc, len(names), n=n, means=means)
+        return _fit(spark.read.parquet(folder), response, factor, numeric, quartiles)
     finally:
         remove_own_folder(spark, folder)
 
 
-def _fit_design(z: DataFrame, names: list[str], zc: list[str], p: int,
-                n: int | None = None, means: np.ndarray | None = None) -> LinearFit:
-    if n is None or means is None:
-        first = z.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zc]).first()
-        n = first["n"]
-        if n == 0:
-            raise ValueError("the model frame has no complete rows")
-        means = np.array([first[c] for c in zc], dtype=float)
-
-    centred = [(F.col(c) - F.lit(float(m))) for c, m in zip(zc, means)]
-    pairs = [(i, j) for i in range(p + 1) for j in range(i, p + 1)]
-    sums = z.agg(*[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i, j in pairs]).first()
-    cp = np.zeros((p + 1, p + 1))
-    for i, j in pairs:
-        cp[i, j] = cp[j, i] = sums[f"s{i}_{j}"]
-
-    # Terms in order; a term whose variance left after the accepted terms is
-    # negligible against its own variance is dependent and left out.
-    accepted: list[int] = []
+def _fit(frame: DataFrame, response: str, factor: str, numeric: list[str], quartiles: bool) -> LinearFit:
+    spark, p = frame.sparkSession, len(numeric)
+    columns = [F.col(c).cast("double") for c in (*numeric, response)]
+    rough = _level_moments(frame, factor, columns).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("levels"), F.sum(F.col("n") * F.col(f"m{p}")).alias("total"),
+        *[F.sum(F.col("n") * (F.col(f"m{i}") ** 2 + F.col(f"c{i}_{i}"))).alias(f"norm{i}") for i in range(p)],
+        *_products(p + 1)).first()
+    n = rough["n"]
+    if not n:
+        raise ValueError("the model frame has no complete rows")
+    products = _matrix(rough, p + 1)
+    least = [DEPENDENT_SHARE ** 2 * rough[f"norm{i}"] for i in range(p)]
+
+    # Column k of ``parts`` takes from column k what the terms before it explain.
+    parts, clear = np.eye(p + 1), []
+    for k in range(p + 1):
+        coefficients, left = _left(products, clear, k)
+        parts[clear, k] = -coefficients
+        if k < p and left > max(least[k], CLEAR_SHARE * products[k, k]):
+            clear.append(k)
+    rests = [_total([columns[j] * float(parts[j, k]) for j in range(p + 1) if parts[j, k]]) for k in range(p + 1)]
+    stored = new_run_dir(spark, "model_levels")
+    (_level_moments(frame, factor, [*rests, columns[p]])
+     .write.parquet(stored))
+    levels = spark.read.parquet(stored)
+    fine = levels.agg(F.sum(F.col("n") * (F.col(f"m{p + 1}") - rough["total"] / n) ** 2).alias("between"),
+                      *_products(p + 1)).first()
+    between, rest = fine["between"], _matrix(fine, p + 1)
+
+    used: list[int] = []
     for k in range(p):
-        ss = cp[k, k]
-        if ss <= 0:
-            continue
-        if accepted:
-            a = np.array(accepted)
-            sol = np.linalg.solve(cp[np.ix_(a, a)], cp[a, k])
-            ss = cp[k, k] - cp[a, k] @ sol
-        if ss > ALIAS_TOL * cp[k, k]:
-            accepted.append(k)
-
-    a = np.array(accepted, dtype=int)
-    xtx = cp[np.ix_(a, a)] if len(a) else np.zeros((0, 0))
-    xty = cp[a, p] if len(a) else np.zeros(0)
-    inv = np.linalg.inv(xtx) if len(a) else np.zeros((0, 0))
-    beta = inv @ xty if len(a) else np.zeros(0)
-    intercept = means[p] - (beta @ means[a] if len(a) else 0.0)
-
-    fitted = F.lit(float(intercept))
-    for coef, k in zip(beta, a):
-        fitted = fitted + F.lit(float(coef)) * F.col(zc[k])
-    resid = z.select((F.col("_y") - fitted).alias("resid"))
-    # One pass gives the residual sum of squares and the count and range that
-    # the exact quartile search starts from.
-    rs = resid.agg(F.sum(F.col("resid") * F.col("resid")).alias("sse"),
-                   F.count("resid").alias("n"), F.min("resid").alias("lo"),
-                   F.max("resid").alias("hi")).first()
-    sse = rs["sse"]
-
-    fitted_terms = len(a) + 1
-    df = n - fitted_terms
+        if k in clear or _left(rest, used, k)[1] > least[k]:
+            used.append(k)
+    gamma, sse = _left(rest, used, p)
+    inverse = _inverse(rest, used) if used else np.zeros((0, 0))
+    back = parts[:p, used]
+    beta = back @ gamma - parts[:p, p]
+
+    k_terms = rough["levels"] - 1 + len(used)
+    df = n - k_terms - 1
+    sse = max(float(sse), 0.0)
     sigma2 = sse / df if df > 0 else math.nan
-    sst = cp[p, p]
+    sst = float(products[p, p] + between)
     r2 = 1.0 - sse / sst if sst > 0 else math.nan
-    adj = 1.0 - (1.0 - r2) * (n - 1) / df if df > 0 else math.nan
-    k_terms = len(a)
-    f_stat = (r2 / k_terms) / ((1.0 - r2) / df) if k_terms > 0 and df > 0 else math.nan
-    f_p = f_upper_p(f_stat, k_terms, df) if k_terms > 0 and df > 0 else math.nan
-
-    var_b = np.diag(inv) * sigma2 if len(a) else np.zeros(0)
-    m = means[a] if len(a) else np.zeros(0)
-    var_icpt = sigma2 * (1.0 / n + (m @ inv @ m if len(a) else 0.0))
-
-    terms = [INTERCEPT] + names
-    est: list[float | None] = [float(intercept)] + [None] * p
-    se: list[float | None] = [math.sqrt(var_icpt) if df > 0 else None] + [None] * p
-    for coef, v, k in zip(beta, var_b, a):
-        est[k + 1] = float(coef)
-        se[k + 1] = math.sqrt(v) if df > 0 else None
-    tv = [None if e is None or s is None or s == 0 else e / s for e, s in zip(est, se)]
-    pv = [None if t is None else t_two_sided_p(t, df) for t in tv]
-
-    quartiles = quantiles(resid, "resid", [0.0, 0.25, 0.5, 0.75, 1.0],
-                          stats=(rs["n"], rs["lo"], rs["hi"]))
+    tested = k_terms > 0 and df > 0
+    f_stat = (math.inf if r2 == 1 else (r2 / k_terms) / ((1.0 - r2) / df)) if tested else math.nan
+
+    spread = np.diag(back @ inverse @ back.T) * sigma2
+    terms = [_statistics(name, beta[k], spread[k], df) if k in used else (name, None, None, None, None)
+             for k, name in enumerate(numeric)]
+    # A level's own intercept is what the numeric terms leave of its mean response.
+    first = levels.orderBy(factor).first()
+    own = F.col(f"m{p}") - _total([F.col(f"m{k}") * float(g) for k, g in zip(used, gamma)])
+    base = first[f"m{p}"] - sum(first[f"m{k}"] * float(g) for k, g in zip(used, gamma))
+    centre = np.array([first[f"m{k}"] for k in used])
+    intercept = _statistics(INTERCEPT, base, sigma2 * (1 / first["n"] + centre @ inverse @ centre), df)
+    apart = [F.col(f"m{k}") - first[f"m{k}"] for k in used]
+    variance = 1 / F.col("n") + 1 / first["n"] + _total(
+        [a * b * float(inverse[i, j]) for i, a in enumerate(apart) for j, b in enumerate(apart)])
+    error = F.sqrt(variance * sigma2) if df > 0 else F.lit(None).cast("double")
+
+    ship_package(spark)
+
+    @F.pandas_udf("double")
+    def p_value(t: pd.Series) -> pd.Series:
+        return t.map(lambda v: t_two_sided_p(v, df), na_action="ignore")
+
+    others = (levels.filter(F.col(factor) != first[factor])
+              .select(F.concat(F.lit(factor), F.col(factor)).alias("term"), (own - base).alias("estimate"),
+                      error.alias("std_error"))
+              .withColumn("t_value", F.try_divide("estimate", "std_error"))
+              .withColumn("p_value", p_value("t_value")))
+
+    found = None
+    if quartiles:
+        fitted = _total([c * float(b) for c, b in zip(columns, beta) if b])
+        residuals = (frame.join(levels.select(factor, own.alias("_own")), factor)
+                     .select((columns[p] - fitted - F.col("_own")).alias("residual")))
+        found = [float(q) for q in quantiles(residuals, "residual", [0.0, 0.25, 0.5, 0.75, 1.0])]
     return LinearFit(
-        terms=terms, estimate=[_none(v) for v in est], std_error=[_none(v) for v in se],
-        t_value=[_none(v) for v in tv], p_value=[_none(v) for v in pv],
-        n=int(n), df=int(df), k=int(k_terms),
-        residual_quartiles=[float(q) for q in quartiles],
-        residual_se=float(math.sqrt(sigma2)) if df > 0 else math.nan,
-        r_squared=float(r2), adj_r_squared=float(adj), f_statistic=float(f_stat),
-        f_p_value=float(f_p),
-    )
+        intercept=intercept, levels=others, numeric=terms, n=n, df=df, k=k_terms, residual_quartiles=found,
+        residual_se=math.sqrt(sigma2), r_squared=float(r2),
+        adj_r_squared=float(1.0 - (1.0 - r2) * (n - 1) / df) if df > 0 else math.nan,
+        f_statistic=float(f_stat), f_p_value=f_upper_p(f_stat, k_terms, df) if tested else math.nan)

@@ -167,6 +167,36 @@ def player_report_grid(joined: DataFrame) -> DataFrame:
     return with_rates(agg).select("pitcher", "pitch_name", *QUADRANT_REPORT_COLUMNS)
 
 
+SHIFT_METRICS = QUADRANT_REPORT_COLUMNS[1:]
+SHIFT_COUNTS = ("pitches", "swings", "whiffs", "called_strikes")
+
+
+def pitcher_quadrant_shift(joined: DataFrame, pitches: DataFrame) -> DataFrame:
+    """The player report for the first and second half of the season side by side.
+
+    The season runs from the earliest to the latest ``game_date`` of ``pitches``;
+    its middle day is in half 1.  Rows without a date or a quadrant are left out.
+    ``share`` is the quadrant's part of the pitcher's pitches of that type and half.
+    A quadrant thrown in one half only has counts of 0 and no means in the other.
+    """
+    season = pitches.agg(F.min("game_date").alias("start"), F.max("game_date").alias("end")).first()
+    start, end = (F.lit(d).cast("date") for d in season)
+    half = F.when(F.datediff("game_date", start) <= F.datediff(end, "game_date"), 1).otherwise(2)
+    rows = with_report_columns(joined.filter(F.col("game_date").isNotNull() & F.col("quadrant").isNotNull()))
+    key = ["pitcher", "pitch_name", "quadrant"]
+    halves = with_rates(rows.withColumn("half", half).groupBy(*key, "half").agg(*metric_aggregates()))
+    metrics = F.struct(*SHIFT_METRICS)
+    both = halves.groupBy(*key).agg(*[F.max(F.when(F.col("half") == h, metrics)).alias(f"half_{h}") for h in (1, 2)])
+    columns = [F.when(F.col(f"half_{h}").isNull(), F.lit(0).cast("long")).otherwise(F.col(f"half_{h}.{c}")).alias(f"{c}_{h}")
+               if c in SHIFT_COUNTS else F.col(f"half_{h}.{c}").alias(f"{c}_{h}") for h in (1, 2) for c in SHIFT_METRICS]
+    of_type = Window.partitionBy("pitcher", "pitch_name")       # at most four rows
+    out = both.select(*key, *columns).withColumns(
+        {f"share_{h}": E.rate_pct(f"pitches_{h}", F.sum(f"pitches_{h}").over(of_type)) for h in (1, 2)})
+    return out.select(*key, *[f"{c}_{h}" for h in (1, 2) for c in (*SHIFT_METRICS, "share")],
+                      (F.col("share_2") - F.col("share_1")).alias("share_change"),
+                      (F.col("pct_2") - F.col("pct_1")).alias("pct_change"))
+
+
 def league_report(joined: DataFrame, hand: str = "R", pitch: str = "4-Seam Fastball") -> DataFrame:
     """One row per pitching team, labelled with the quadrant of its mean direction.
 
@@ -220,6 +250,27 @@ def team_report_grid(joined: DataFrame) -> DataFrame:
     )
 
 
+ADVICE_METRICS = ["pitches", "pct", "xwOBAcon", "mean_x_mov", "mean_z_mov", "mean_release_point_height"]
+
+
+def team_quadrant_advice(joined: DataFrame, min_pitches: int = 50) -> DataFrame:
+    """The quadrant each team throws most beside the one that gets the most whiffs.
+
+    One row per pitching team, hand and pitch type, to see where pitchers should
+    shift.  The best quadrant needs ``min_pitches`` pitches and a whiff rate; the
+    lowest wins a tie, and without one its columns are NULL.
+    """
+    cell = ["pitch_team", "p_throws", "pitch_name"]
+    known = team_report_grid(joined).filter(F.col("quadrant").isNotNull())
+    found = F.struct("quadrant", *ADVICE_METRICS)
+    able = (F.col("pitches") >= min_pitches) & F.col("pct").isNotNull()
+    sides = known.groupBy(*cell).agg(
+        F.max(F.when(F.col("quadrant") == F.col("most_freq_quadrant"), found)).alias("usual"),
+        F.max_by(found, F.when(able, F.struct(F.col("pct"), -F.col("quadrant")))).alias("best"))
+    return sides.select(*cell, *[F.col(f"{side}.{c}").alias(f"{side}_{c}")
+                                 for side in ("usual", "best") for c in ("quadrant", *ADVICE_METRICS)])
+
+
 def metric_profile(joined: DataFrame,
                    keys: tuple[str, ...] = ("p_throws", "pitch_name", "quadrant")) -> DataFrame:
     """The metric profile of every group: count, means and sums, nothing dropped.

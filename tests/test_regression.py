@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pitchcraft import jobs
@@ -21,6 +22,19 @@ def test_distribution_tails():
     assert f_upper_p(4.0, 3, 20) == pytest.approx(0.022077, abs=1e-5)
 
 
+@pytest.mark.parametrize("df", [1e9, 1e12, 1e14])
+def test_distribution_tails_hold_for_many_rows(df):
+    # With that many degrees of freedom t is normal and 16 F is chi-squared.
+    assert t_two_sided_p(1.96, df) == pytest.approx(math.erfc(1.96 / math.sqrt(2)), rel=1e-7)
+    for f in (0.3, 1.2):
+        expected = math.exp(-8 * f) * sum((8 * f) ** i / math.factorial(i) for i in range(8))
+        assert f_upper_p(f, 16, df) == pytest.approx(expected, rel=1e-7)
+
+
+def _terms(fit, spark):
+    return {r.term: r for r in fit.coefficients(spark).collect()}
+
+
 def _numpy_fit(pdf):
     levels = sorted(pdf.pitch_name.unique(), key=lambda s: s.encode())
     cols = [np.ones(len(pdf))] + [(pdf.pitch_name == lv).astype(float).values for lv in levels[1:]]
@@ -37,45 +51,78 @@ def _numpy_fit(pdf):
 
 def test_fit_matches_numpy(spark, tables_dir):
     frame = enrich.model_frame(jobs.joined_pitches(spark, tables_dir))
-    fit = regression.fit(frame)
-    b, se, r, df = _numpy_fit(frame.toPandas())
+    fit = regression.fit(frame, quartiles=True)
+    pdf = frame.toPandas()
+    b, se, r, df = _numpy_fit(pdf)
     assert fit.df == df and fit.n == len(r)
-    np.testing.assert_allclose(fit.estimate, b, rtol=1e-7, atol=1e-9)
-    np.testing.assert_allclose(fit.std_error, se, rtol=1e-7)
+    levels = sorted(pdf.pitch_name.unique(), key=lambda s: s.encode())[1:]
+    names = [regression.INTERCEPT, *["pitch_name" + lv for lv in levels], *regression.NUMERIC_TERMS]
+    terms = _terms(fit, spark)
+    assert sorted(terms) == sorted(names)
+    np.testing.assert_allclose([terms[t].estimate for t in names], b, rtol=1e-7, atol=1e-9)
+    np.testing.assert_allclose([terms[t].std_error for t in names], se, rtol=1e-7)
+    np.testing.assert_allclose([terms[t].t_value for t in names], b / se, rtol=1e-6, atol=1e-9)
+    np.testing.assert_allclose([terms[t].p_value for t in names], [t_two_sided_p(t, df) for t in b / se], rtol=1e-5)
     np.testing.assert_allclose(fit.residual_quartiles, np.quantile(r, [0, .25, .5, .75, 1]),
                                rtol=1e-7, atol=1e-9)
     assert fit.residual_se == pytest.approx(math.sqrt(r @ r / df), rel=1e-9)
-    assert fit.terms[0] == regression.INTERCEPT
+    y = pdf.release_spin_direction.values
+    assert fit.r_squared == pytest.approx(1 - r @ r / ((y - y.mean()) ** 2).sum(), rel=1e-9)
     summary = fit.summary(spark).first()
     assert summary.k == len(b) - 1
     imp = {row.term: row.overall for row in fit.importance(spark).collect()}
     assert regression.INTERCEPT not in imp and len(imp) == len(b) - 1
 
 
-def test_dependent_term_is_left_out(spark):
+def _made_up_frame(spark, **more):
+    """Random rows ``x, z, y, g`` with further numeric columns computed from ``x`` and noise."""
     rng = np.random.default_rng(7)
-    x = rng.normal(size=200)
-    z = rng.normal(size=200)
+    x, z, noise = rng.normal(size=(3, 200))
     y = 3 + 2 * x - z + rng.normal(scale=0.1, size=200)
-    rows = [(float(a), float(2 * a), float(c), float(t), "A" if i % 3 else "B")
-            for i, (a, c, t) in enumerate(zip(x, z, y))]
-    df = spark.createDataFrame(rows, "x double, x2 double, z double, y double, g string")
+    frame = pd.DataFrame({"x": x, "z": z, "y": y, "g": ["A" if i % 3 else "B" for i in range(200)]})
+    return frame.assign(**{name: of(x, noise) for name, of in more.items()})
+
+
+@pytest.mark.parametrize("dependent", [lambda x, e: 2 * x, lambda x, e: 0 * x + 6.1, lambda x, e: x / 3 + 1e3])
+def test_dependent_term_is_left_out(spark, dependent):
+    df = spark.createDataFrame(_made_up_frame(spark, x2=dependent))
     fit = regression.fit(df, response="y", factor="g", numeric=["x", "x2", "z"])
-    assert fit.terms == ["(Intercept)", "gB", "x", "x2", "z"]
-    assert fit.estimate[3] is None and fit.std_error[3] is None and fit.t_value[3] is None
     alone = regression.fit(df, response="y", factor="g", numeric=["x", "z"])
-    np.testing.assert_allclose([fit.estimate[i] for i in (0, 1, 2, 4)], alone.estimate, rtol=1e-9)
+    terms, others = _terms(fit, spark), _terms(alone, spark)
+    assert set(terms) == {"(Intercept)", "gB", "x", "x2", "z"}
+    assert tuple(terms.pop("x2")) == ("x2", None, None, None, None)
+    for name in others:
+        assert tuple(terms[name])[1:] == pytest.approx(tuple(others[name])[1:], rel=1e-9)
     assert fit.df == alone.df and fit.k == alone.k == 3
 
 
+@pytest.mark.parametrize("apart", [1e-4, 1e-6])
+def test_nearly_dependent_term_is_kept(spark, apart):
+    pdf = _made_up_frame(spark, x2=lambda x, e: x + apart * e)
+    terms = _terms(regression.fit(spark.createDataFrame(pdf), response="y", factor="g",
+                                  numeric=["x", "x2", "z"]), spark)
+    # The same model on the difference itself, which is well conditioned.
+    design = np.column_stack([np.ones(200), pdf.g == "B", pdf.x, (pdf.x2 - pdf.x) / apart, pdf.z])
+    b = np.linalg.lstsq(design, pdf.y.values, rcond=None)[0]
+    assert terms["x2"].estimate == pytest.approx(b[3] / apart, rel=1e-6)
+    assert terms["x"].estimate == pytest.approx(b[2] - b[3] / apart, rel=1e-6)
+    assert terms["z"].estimate == pytest.approx(b[4], rel=1e-8)
+
+
+def test_factor_may_have_many_levels(spark):
+    rows = spark.range(4004).selectExpr("concat('L', id % 1001) AS g", "sin(id) AS x", "id % 1001 + 2 * sin(id) AS y")
+    terms = _terms(regression.fit(rows, response="y", factor="g", numeric=["x"]), spark)
+    assert len(terms) == 1002
+    assert terms["gL1000"].estimate == pytest.approx(1000) and terms["x"].estimate == pytest.approx(2)
+
+
 def test_exact_quantiles_with_ties_and_small_buckets(spark):
     vals = [5.0] * 500 + [float(i) for i in range(1000)] + [-3.0, 1e9]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     ordered = sorted(vals)
     ranks = [0, 1, 250, 700, 1001, len(vals) - 1]
-    got = order_statistics(df, "v", ranks, bins=4, max_collect=10)
+    got = order_statistics(df, "v", ranks, bins=4)
     assert got == {r: ordered[r] for r in ranks}
-    # Under the fetch bound the ranks are read off one fetch.
     assert order_statistics(df, "v", ranks) == {r: ordered[r] for r in ranks}
-    assert quantiles(df, "v", [0.5, 0.25], bins=8, max_collect=20) == pytest.approx(
+    assert quantiles(df, "v", [0.5, 0.25], bins=8) == pytest.approx(
         list(np.quantile(ordered, [0.5, 0.25])))
