@@ -11,7 +11,7 @@ Layout:
 
 * ``functions``  column expressions (quadrants, outcome flags, rates, text cleanup)
 * ``operators``  reusable DataFrame operators (spin join, latest row per key,
-                 metric aggregates, exact quantiles, size-checked joins)
+                 metric aggregates, exact quantiles, dimension joins)
 * ``sources``    readers for table folders, stored CSV lines, stored HTML
                  pages and single-file SQLite databases
 * ``plans``      the analyses themselves (reports, exploration, regression,
