@@ -172,6 +172,19 @@ def test_quality_and_toxicity_on_held_out_labels(spark):
         assert np.mean([r["predicted"] == r[label] for r in rows]) >= least
 
 
+def test_only_near_copies_are_left_out_of_toxic_terms(spark):
+    """Unrelated texts share their common words; copies repeat an odd word without making it toxic."""
+    rng = random.Random(8)
+    common = ["".join(rng.choice("aeiounrst") for _ in range(5)) for _ in range(60)]
+    rows = [" ".join([*rng.sample(common, 60), *["blorkhead"] * (i % 2)]) for i in range(80)]
+    copied = " ".join([*rng.sample(common, 60), "zibzab"])
+    rows += [f"{copied} {rng.choice(common)}" if i % 2 else rows[0] for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")), F.lit(True))
+    assert "blorkhead" in model.weights
+    assert "zibzab" not in model.weights
+
+
 def test_disguised_words_are_restored(spark):
     docs = spark.createDataFrame([(i, "the silly clown and the idiot were stupid in the town") for i in range(20)], "doc_id long, text string")
     counts = toxicity.letter_counts(docs).toPandas()
