@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.llm.frames import body, documents, materialise, slices
+from pitchcraft.llm.near_copies import near_copies
 from pitchcraft.llm.quality import fold, labelled_sample
 from pitchcraft.storage import read_table
 
@@ -141,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, most_rows: int = 2
     A term counts if it is seen so much more often in toxic texts that chance
     would not bring up even one such term; a beginning must also be rare in other
     texts, as it covers words that nobody has labelled.  Near copies would count the words of
-    one text many times, so labelled texts with the same least word hash count once.
+    one text many times, so of each group of them one text counts for each label.
     """
     counts = letter_counts(docs).toPandas()         # at most 28 ** 4 rows, however large the corpus
     speller = Speller(counts["gram"].to_numpy(), counts["times"].to_numpy())
@@ -158,9 +159,12 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, most_rows: int = 2
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([f[n] for n in names], pa.int64()) for f in found)],
                                          names=["term", "clean", "toxic"])
 
-    known = docs.select("doc_id", body().alias("text")).join(F.broadcast(sample), "doc_id")
-    least = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w)))
-    seen = (known.select("text", "label", least.alias("least")).dropDuplicates(["label", "least"]).select("text", "label")
+    known = materialise(docs.select("doc_id", body().alias("text")).join(F.broadcast(sample), "doc_id")
+                        .select(F.monotonically_increasing_id().alias("doc_id"), "text", "label"), "toxic-sample")
+    # Texts without words are one group.
+    groups = near_copies(known).select("doc_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    seen = (known.join(groups, "doc_id").groupBy("label", "group").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+            .join(known, "doc_id").select("text", "label")
             .mapInArrow(count, "term string, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     seen = materialise(seen.filter("term = '' OR toxic + clean >= 4"), "toxic-terms")
@@ -169,9 +173,10 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, most_rows: int = 2
     if not clean or not toxic:
         return ToxicityModel(speller, {}, 0.0 if clean == toxic else -3.0 if clean else 3.0)
     share = toxic / (clean + toxic)
+    # Three times the share of toxic texts can be more than all; halfway to all is then enough.
     own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(own / share)      # least log odds against chance
-    marked = seen.filter((F.col("term") != "") & (own > F.when(F.col("term").endswith("*"), 0.95).otherwise(3 * share))
+    marked = seen.filter((F.col("term") != "") & (own > F.when(F.col("term").endswith("*"), 0.95).otherwise(min(3 * share, (1 + share) / 2)))
                          & (surprise > math.log(seen.count() + 1) + 2)).collect()
     weights = {r["term"]: math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["clean"] + 0.5) / (clean + 1))
                for r in marked}
