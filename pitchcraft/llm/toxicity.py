@@ -3,7 +3,7 @@
 Disguised writing is read as a noisy channel: someone meant plain letters and
 wrote digits or signs for some (``1d1ot``), spaced them out (``i d i o t``) or
 repeated them (``idiooot``).  Every suspicious stretch becomes a lattice of the
-letters that may be meant, and a Viterbi search under a character language
+letters and word edges that may be meant, and a Viterbi search under a character language
 model, counted over the whole corpus, finds the likeliest plain spelling.  The
 restored text is then scored with the words and word beginnings that mark toxic
 texts in the labelled documents.
@@ -11,6 +11,7 @@ texts in the labelled documents.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -31,11 +32,12 @@ from pitchcraft.storage import read_table
 MEANT = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
          "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "abcdefghijklmnopqrstuvwxyz"}
 EDGE, OTHER, SYMBOLS = 26, 27, 28       # a to z, the edge of a word, any other letter
+GAPS = " .-_*"
 SUSPECT = re.compile(
-    r"(?<![^\W\d_])[^\W\d_][ .\-_*]{1,2}(?:[^\W_@$!][ .\-_*]{1,2}){1,38}[^\W\d_](?![^\W_])"   # spaced out
+    r"(?<![^\W_])(?P<spaced>[^\W_](?:[ .\-_*]{1,2}[^\W_@$!](?![^\W_])){2,}+)"
     r"|(?<![\w@$!|+*])[a-z013457@$!89|+*]*?"
-    r"(?:[a-z][0-9@$!|+*]{1,2}(?=[a-z])|(?<![\w@$!|+*])[1345708@$!](?=[a-z0-9@$!]*[a-z]{2})|([a-z])\1\1)"
-    r"[a-z013457@$!89|+*]{0,38}", re.I)
+    r"(?:[a-z][0-9@$!|+*]{1,2}(?=[a-z])|(?<![\w@$!|+*])[1345708@$!](?=[a-z0-9@$!]*[a-z]{2})|([a-z])\2\2)"
+    r"[a-z013457@$!89|+*]*", re.I)
 WORD = re.compile(r"[^\W\d_]{3,}")
 BEGINNINGS = (4, 5, 6)
 
@@ -63,6 +65,23 @@ def letter_counts(docs: DataFrame) -> DataFrame:
             .groupBy("gram").agg(F.sum("times").alias("times")))
 
 
+def lattice(written: str, spaced: bool) -> list[list[tuple[int, float, int | None, str]]]:
+    """What each character may mean: the place after it, a price, and the symbol and text meant, if any."""
+    steps, before, run = [], "", 0
+    for i, c in enumerate(written):
+        run = run + 1 if c == before else 1
+        before = c
+        if spaced and c in GAPS:                        # between two letters or between two words
+            steps.append([(i + 1, 0.0, None, ""), (i + 1, 0.0, EDGE, " ")])
+            continue
+        price = (0.0 if c not in MEANT else 2.5 if c == "*" else 1.0) + (2.0 if run > 2 else 0.0)
+        own = [(i + 1, price, ord(x) - 97 if "a" <= x <= "z" else OTHER if x.isalpha() else EDGE, x) for x in MEANT.get(c, c)]
+        if run > 1:                                     # the same letter held down
+            own.append((i + 1, 0.1 if run > 2 else 1.5, None, ""))
+        steps.append(own)
+    return steps
+
+
 class Speller:
     """Finds the plain spelling behind disguised stretches of a text."""
 
@@ -84,37 +103,44 @@ class Speller:
         written = match.group()
         found = self.seen.get(written)
         if found is None:
-            found = self.decode(written)
+            spaced = match["spaced"] is not None
+            found = written if spaced and not any(map(str.isalpha, written)) else self.decode(written, spaced)
             if len(self.seen) < 1 << 16:
                 self.seen[written] = found
         return found
 
-    def decode(self, written: str) -> str:
-        """The cheapest path through the lattice; a state is the last three symbols meant."""
-        spaced = len(written) > 2 and not written[1].isalnum() and written[1] in " .-_*"
+    def decode(self, written: str, spaced: bool) -> str:
+        """The cheapest path through the lattice; a state is the last three symbols meant.
+
+        The search takes up paths in the order of their cost.  So it needs to drop
+        none, and it looks only at those cheaper than the spelling it finds.
+        """
+        steps = lattice(written, spaced)
         start = (EDGE * SYMBOLS + EDGE) * SYMBOLS + EDGE
-        paths = {start: (0.0, "")}
-        before, run = "", 0
-        for c in written:
-            run = run + 1 if c == before else 1
-            if spaced and c in " .-_*":
+        paths, done, made = [(0.0, 0, 0, start, None)], set(), 0
+        while True:
+            cost, _, at, state, meant = heapq.heappop(paths)
+            if at > len(written):
+                break
+            if (at, state) in done:
+                continue
+            done.add((at, state))
+            if at == len(written):
+                end = 0.0 if state % SYMBOLS == EDGE else self.costs.item(state, EDGE)
+                heapq.heappush(paths, (cost + end, made := made + 1, at + 1, state, meant))
                 continue
-            options = [(x, 1.0 if c != "*" else 2.5) for x in MEANT.get(c, "")] or [(c, 0.0)]
-            extended: dict[int, tuple[float, str]] = {}
-            for state, (cost, meant) in paths.items():
-                if run > 1:                                     # the same letter held down
-                    held = cost + (0.1 if run > 2 else 1.5)
-                    if held < extended.get(state, (math.inf,))[0]:
-                        extended[state] = (held, meant)
-                for x, price in options:
-                    symbol = ord(x) - 97 if "a" <= x <= "z" else OTHER if x.isalpha() else EDGE
-                    total = cost + price + float(self.costs[state, symbol]) + (2.0 if run > 2 else 0.0)
+            for to, price, symbol, x in steps[at]:
+                made += 1
+                if symbol is None:
+                    heapq.heappush(paths, (cost + price, made, to, state, meant))
+                else:
                     after = state % SYMBOLS ** 2 * SYMBOLS + symbol
-                    if total < extended.get(after, (math.inf,))[0]:
-                        extended[after] = (total, meant + x)
-            paths = dict(sorted(extended.items(), key=lambda p: p[1][0])[:64])
-            before = c
-        return min((cost + float(self.costs[state, EDGE]), meant) for state, (cost, meant) in paths.items())[1]
+                    heapq.heappush(paths, (cost + price + self.costs.item(state, symbol), made, to, after, (meant, x)))
+        found = []
+        while meant:
+            meant, x = meant
+            found.append(x)
+        return "".join(reversed(found))
 
 
 def terms(plain: str) -> Iterator[list[str]]:

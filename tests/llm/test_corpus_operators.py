@@ -192,3 +192,15 @@ def test_disguised_words_are_restored(spark):
     for written, meant in (("1d1ot", "idiot"), ("i d i o t", "idiot"), ("$tup1d", "stupid"), ("cl0wn", "clown"), ("stuuupid", "stupid")):
         assert meant in speller.plain(f"the {written} and")
     assert speller.plain("the town in the end") == "the town in the end"
+
+
+def _speller(spark, *texts):
+    counts = toxicity.letter_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    return toxicity.Speller(counts["gram"].to_numpy(), counts["times"].to_numpy())
+
+
+def test_spaced_out_words_keep_their_edges(spark):
+    speller = _speller(spark, *["you are a silly clown and you are an idiot, a stupid idiot"] * 20)
+    for written, meant in (("you are a i d i o t", "you are a idiot"), ("y o u i d i o t", "you idiot"), ("i.d.i.o.t!", "idiot!"),
+                           (" ".join("youareastupididiot" * 30), " ".join(["you are a stupid idiot"] * 30)), ("1 2 3 4", "1 2 3 4")):
+        assert speller.plain(written) == meant
