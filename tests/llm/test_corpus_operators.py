@@ -204,3 +204,8 @@ def test_spaced_out_words_keep_their_edges(spark):
     for written, meant in (("you are a i d i o t", "you are a idiot"), ("y o u i d i o t", "you idiot"), ("i.d.i.o.t!", "idiot!"),
                            (" ".join("youareastupididiot" * 30), " ".join(["you are a stupid idiot"] * 30)), ("1 2 3 4", "1 2 3 4")):
         assert speller.plain(written) == meant
+
+
+def test_a_rare_spelling_is_found_if_later_letters_confirm_it(spark):
+    common = " ".join(f"id{a}{b}e" for a in "abcefghklmnp" for b in "abcefghklmnp")
+    assert _speller(spark, *[common] * 30, *["idiot"] * 5).plain("the id**t") == "the idiot"
