@@ -1,7 +1,7 @@
 """Toxicity of texts whose insults may be disguised.
 
 Disguised writing is read as a noisy channel: someone meant plain letters and
-wrote digits or signs for some (``1d1ot``), spaced them out (``i d i o t``) or
+wrote digits or signs for some (``1d1ot``, ``a$$``), spaced them out (``i d i o t``) or
 repeated them (``idiooot``).  Every suspicious stretch becomes a lattice of the
 letters and word edges that may be meant, and a Viterbi search under a character language
 model, counted over the whole corpus, finds the likeliest plain spelling.  The
@@ -33,11 +33,12 @@ MEANT = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
          "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "abcdefghijklmnopqrstuvwxyz"}
 EDGE, OTHER, SYMBOLS = 26, 27, 28       # a to z, the edge of a word, any other letter
 GAPS = " .-_*"
+SIGN = r"(?:[^\W_]|[@$!|+*])"            # what a disguised word is written with
 SUSPECT = re.compile(
-    r"(?<![^\W_])(?P<spaced>[^\W_](?:[ .\-_*]{1,2}[^\W_@$!](?![^\W_])){2,}+)"
-    r"|(?<![\w@$!|+*])[a-z013457@$!89|+*]*?"
-    r"(?:[a-z][0-9@$!|+*]{1,2}(?=[a-z])|(?<![\w@$!|+*])[1345708@$!](?=[a-z0-9@$!]*[a-z]{2})|([a-z])\2\2)"
-    r"[a-z013457@$!89|+*]*", re.I)
+    r"(?<![^\W_])(?<![@$!|+*])(?:"
+    r"(?P<spaced>(?:[^\W_]|[@$!|+])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+])(?![^\W_]|[@$|+])){2,}+)"
+    r"|(?=[^\W013457-9_]*+[013457-9@$!|+*])(?=[\d@$!|+*]*+[^\W\d_])" + SIGN + "++"        # letters mixed with signs
+    r"|(?=[^\W_]*?([^\W\d_])\2\2)" + SIGN + "++)", re.I)                                  # a letter held down
 WORD = re.compile(r"[^\W\d_]{3,}")
 BEGINNINGS = (4, 5, 6)
 
@@ -68,6 +69,10 @@ def letter_counts(docs: DataFrame) -> DataFrame:
 def lattice(written: str, spaced: bool) -> list[list[tuple[int, float, int | None, str]]]:
     """What each character may mean: the place after it, a price, and the symbol and text meant, if any."""
     steps, before, run = [], "", 0
+    signs = [0] * (len(written) + 1)                    # where the digits and signs from here on end
+    for i in range(len(written) - 1, -1, -1):
+        plain = written[i].isalpha() or spaced and written[i] in GAPS
+        signs[i] = i if plain else max(i + 1, signs[i + 1])
     for i, c in enumerate(written):
         run = run + 1 if c == before else 1
         before = c
@@ -75,9 +80,13 @@ def lattice(written: str, spaced: bool) -> list[list[tuple[int, float, int | Non
             steps.append([(i + 1, 0.0, None, ""), (i + 1, 0.0, EDGE, " ")])
             continue
         price = (0.0 if c not in MEANT else 2.5 if c == "*" else 1.0) + (2.0 if run > 2 else 0.0)
-        own = [(i + 1, price, ord(x) - 97 if "a" <= x <= "z" else OTHER if x.isalpha() else EDGE, x) for x in MEANT.get(c, c)]
-        if run > 1:                                     # the same letter held down
+        own = [(i + 1, price, ord(x) - 97 if "a" <= x <= "z" else OTHER, x) for x in MEANT.get(c, c if c.isalpha() else "")]
+        if run > 1 and written.startswith(3 * c, i + 1 - run):          # the same letter held down
             own.append((i + 1, 0.1 if run > 2 else 1.5, None, ""))
+        if signs[i] > i:                                # no letters, but a number, punctuation or decoration
+            rest = written[i:signs[i]]
+            usual = c in "*|+" if i == 0 else signs[i] == len(written) and (len(rest) > 2 or c not in "@$")
+            own.append((signs[i], 3.0 if usual else 8.0, EDGE, rest))
         steps.append(own)
     return steps
 
@@ -133,6 +142,8 @@ class Speller:
                 made += 1
                 if symbol is None:
                     heapq.heappush(paths, (cost + price, made, to, state, meant))
+                elif symbol == EDGE == state % SYMBOLS:         # still between words
+                    heapq.heappush(paths, (cost + price, made, to, state, (meant, x)))
                 else:
                     after = state % SYMBOLS ** 2 * SYMBOLS + symbol
                     heapq.heappush(paths, (cost + price + self.costs.item(state, symbol), made, to, after, (meant, x)))

@@ -209,3 +209,10 @@ def test_spaced_out_words_keep_their_edges(spark):
 def test_a_rare_spelling_is_found_if_later_letters_confirm_it(spark):
     common = " ".join(f"id{a}{b}e" for a in "abcefghklmnp" for b in "abcefghklmnp")
     assert _speller(spark, *[common] * 30, *["idiot"] * 5).plain("the id**t") == "the idiot"
+
+
+def test_signs_anywhere_in_a_word_are_read(spark):
+    speller = _speller(spark, *["you dumbass, an ass and an idiot, a stupid loser, says hello"] * 20)
+    for written, meant in (("a$$", "ass"), ("dumba$$", "dumbass"), ("idi07", "idiot"), ("l0$3r", "loser"), ("$ t u p 1 d", "stupid"),
+                           ("stupid$$$", "stupid$$$"), ("hello!", "hello!"), ("**stupid**", "**stupid**"), ("loser99", "loser99")):
+        assert speller.plain(f"an {written}, and") == f"an {meant}, and"
