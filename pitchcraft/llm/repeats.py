@@ -53,6 +53,13 @@ def _powers(count: int) -> list[np.ndarray]:
     return [np.multiply.accumulate(np.full(count, x, np.uint64)) for x in (FACTOR, pow(FACTOR, -1, 1 << 64))]
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of sorted columns differs from the row before it."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(differs)
+
+
 class Anchors:
     """The anchors of texts that lie back to back in ``codes``, each ending at one of ``ends``."""
 
@@ -62,7 +69,7 @@ class Anchors:
         self.powers, self.inverse = _powers(min(len(codes), SEGMENT) + 512)
         begins = np.concatenate([[0], ends[:-1]])
         found = [self._segment(codes, begins, ends, a) for a in range(0, len(codes), SEGMENT)]
-        self.place, self.bucket, self.key = (np.concatenate(x) for x in zip(
+        self.place, self.bucket, self.around = (np.concatenate(x) for x in zip(
             *found, (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)), strict=True))
         self.text = np.searchsorted(ends, self.place, "right")
         self.low = np.maximum(self.place - REACH, begins[self.text])
@@ -86,8 +93,7 @@ class Anchors:
         left = np.maximum(at - REACH, begins[text] - low)
         right = np.minimum(at + LENGTH, ends[text] - low)
         around = _mixed(names[left] * U(3) + names[right - GRAM] * U(5) + ((at - left) * 64 + right - at).astype(np.uint64))
-        bucket = names[at]
-        return at + low, bucket, bucket >> U(32) << U(32) | around >> U(32)
+        return at + low, names[at], around
 
 
 def _blocks(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -121,18 +127,16 @@ class Block:
         self.anchors = a = Anchors(self.codes, self.ends)
         self.id = self.ids[a.text]
         # The earliest text of the block with the same surroundings.
-        self.order = np.lexsort((self.id, a.key))
-        keys = a.key[self.order]
-        self.first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-        self.keys = keys[self.first]
+        self.order = np.lexsort((self.id, a.around, a.bucket))
+        self.first = _changes(a.bucket[self.order], a.around[self.order])
         self.least = self.id[self.order][self.first]
         self.heads = self.order[self.first]
-        self.known = np.full(len(self.keys), np.iinfo(np.int64).max)
+        self.known = np.full(len(self.first), np.iinfo(np.int64).max)
 
     def told(self, answers: list[dict] | None) -> None:
         """Takes in the earliest id that has each surroundings in the corpus."""
         for x in answers or []:
-            self.known[np.searchsorted(self.keys, np.frombuffer(x["keys"], np.uint64))] = np.frombuffer(x["values"], np.int64)
+            self.known[np.frombuffer(x["heads"], np.int32)] = np.frombuffer(x["values"], np.int64)
 
 
 def _by_part(block: int, bucket: np.ndarray, parts: int, **columns: np.ndarray) -> Iterator[dict]:
@@ -147,60 +151,61 @@ def _joined(rows: list[dict], column: str, dtype: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(r[column], dtype) for r in rows])
 
 
-def _answers(rows: list[dict], sizes: list[int], chosen: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    """The chosen entries of each row that came in, addressed to its block."""
+def _answers(rows: list[dict], chosen: np.ndarray, values: np.ndarray) -> pa.Table:
+    """The chosen entries of each row that came in, addressed to its block and their place among its heads."""
     out, a = [], 0
-    for row, size in zip(rows, sizes, strict=True):
-        own = np.flatnonzero(chosen[a:a + size]) + a
+    for row in rows:
+        heads = np.frombuffer(row["heads"], np.int32)
+        own = np.flatnonzero(chosen[a:a + len(heads)])
         if len(own):
-            out.append({"block": row["block"], "keys": keys[own].tobytes(), "values": values[own].tobytes()})
-        a += size
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())]))
+            out.append({"block": row["block"], "heads": heads[own].tobytes(), "values": values[own + a].tobytes()})
+        a += len(heads)
+    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("heads", pa.binary()), ("values", pa.binary())]))
 
 
-ANSWERS = "block long, keys binary, values binary"
+ANSWERS = "block long, heads binary, values binary"
 
 
 def _earliest(table: pa.Table) -> pa.Table:
     """For each surroundings the earliest id; an entry's own id if its bucket also has other surroundings."""
     rows = table.to_pylist()
-    keys, ids = _joined(rows, "keys", np.uint64), _joined(rows, "ids", np.int64)
-    order = np.argsort(keys)
-    ordered = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    sizes = np.diff(starts, append=len(ordered))
+    buckets, hashes, ids = _joined(rows, "buckets", np.uint64), _joined(rows, "hashes", np.uint64), _joined(rows, "ids", np.int64)
+    order = np.lexsort((hashes, buckets))
+    starts = _changes(buckets[order], hashes[order])
+    sizes = np.diff(starts, append=len(order))
     least = np.minimum.reduceat(ids[order], starts)
-    same = np.diff((ordered[starts] >> U(32)).astype(np.int64), prepend=-1, append=-1) == 0
+    first = buckets[order][starts]
+    same = np.concatenate([[False], first[1:] == first[:-1], [False]])
     mixed = same[:-1] | same[1:]
     values, several = np.empty_like(ids), np.empty(len(ids), bool)
     values[order], several[order] = np.repeat(least, sizes), np.repeat(mixed, sizes)
-    return _answers(rows, [len(r["ids"]) // 8 for r in rows], (values < ids) | several, keys, values)
+    return _answers(rows, (values < ids) | several, values)
 
 
 def _strings(table: pa.Table) -> pa.Table:
     """Which of the 50-byte strings around each anchor start in an earlier text, as a bit for each start."""
     rows = table.to_pylist()
-    keys, ids, spans = _joined(rows, "keys", np.uint64), _joined(rows, "ids", np.int64), _joined(rows, "spans", np.int64)
-    texts = _joined(rows, "around", np.uint8).reshape(len(keys), REACH + LENGTH)
-    sums = np.zeros((len(keys), REACH + LENGTH + 1), np.uint64)
+    buckets, ids, spans = _joined(rows, "buckets", np.uint64), _joined(rows, "ids", np.int64), _joined(rows, "spans", np.int64)
+    texts = _joined(rows, "around", np.uint8).reshape(len(ids), REACH + LENGTH)
+    sums = np.zeros((len(ids), REACH + LENGTH + 1), np.uint64)
     powers, inverse = _powers(REACH + LENGTH)
     np.cumsum(Anchors.values[texts] * powers, axis=1, out=sums[:, 1:])
-    bits = np.zeros(len(keys), np.int64)
+    bits = np.zeros(len(ids), np.int64)
     for back in range(REACH + 1):
         a = REACH - back
         rows_in = np.flatnonzero((spans // 64 >= back) & (spans % 64 >= LENGTH - back))
-        names = _mixed((sums[rows_in, a + LENGTH] - sums[rows_in, a]) * inverse[a]) ^ (keys[rows_in] >> U(32))
+        names = _mixed((sums[rows_in, a + LENGTH] - sums[rows_in, a]) * inverse[a]) ^ buckets[rows_in]
         order = np.argsort(names)
         names, own = names[order], rows_in[order]
         if len(own):
-            starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+            starts = _changes(names)
             least = np.repeat(np.minimum.reduceat(ids[own], starts), np.diff(starts, append=len(own)))
             bits[own[least < ids[own]]] |= 1 << back
-    return _answers(rows, [len(r["ids"]) // 8 for r in rows], bits > 0, keys, bits)
+    return _answers(rows, bits > 0, bits)
 
 
 def _gathered(answers: DataFrame, name: str) -> DataFrame:
-    return answers.groupBy("block").agg(F.collect_list(F.struct("keys", "values")).alias(name))
+    return answers.groupBy("block").agg(F.collect_list(F.struct("heads", "values")).alias(name))
 
 
 def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -220,19 +225,22 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     parts = max(1, math.ceil(total / 12 / PART_ANCHORS))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("ids", pa.binary())])
+        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("heads", pa.binary()), ("buckets", pa.binary()),
+                            ("hashes", pa.binary()), ("ids", pa.binary())])
         for batch in batches:
             for row in batch.to_pylist():
                 b = Block(row)
-                yield pa.RecordBatch.from_pylist(list(_by_part(row["block"], b.anchors.bucket[b.heads], parts,
-                                                               keys=b.keys, ids=b.least)), schema)
+                bucket = b.anchors.bucket[b.heads]
+                yield pa.RecordBatch.from_pylist(list(_by_part(
+                    row["block"], bucket, parts, heads=np.arange(len(b.heads), dtype=np.int32), buckets=bucket,
+                    hashes=b.anchors.around[b.heads], ids=b.least)), schema)
 
-    earliest = materialise(blocks.mapInArrow(emit, "part long, block long, keys binary, ids binary")
+    earliest = materialise(blocks.mapInArrow(emit, "part long, block long, heads binary, buckets binary, hashes binary, ids binary")
                            .groupBy("part").applyInArrow(_earliest, ANSWERS), "repeats-earliest")
     asked = blocks.join(_gathered(earliest, "earliest"), "block")
 
     def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("ids", pa.binary()),
+        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("heads", pa.binary()), ("buckets", pa.binary()), ("ids", pa.binary()),
                             ("spans", pa.binary()), ("around", pa.binary())])
         for batch in batches:
             for row in batch.to_pylist():
@@ -243,11 +251,12 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
                 spans = (a.place[at] - a.low[at]) * 64 + a.high[at] - a.place[at]
                 wide = np.pad(b.codes, (REACH, LENGTH))
                 around = wide[a.place[at][:, None] + np.arange(REACH + LENGTH)]
-                yield pa.RecordBatch.from_pylist(list(_by_part(row["block"], a.bucket[at], parts, keys=b.keys[open_],
-                                                               ids=b.least[open_], spans=spans, around=around)), schema)
+                yield pa.RecordBatch.from_pylist(list(_by_part(
+                    row["block"], a.bucket[at], parts, heads=open_.astype(np.int32), buckets=a.bucket[at],
+                    ids=b.least[open_], spans=spans, around=around)), schema)
 
     strings = materialise(
-        asked.mapInArrow(differing, "part long, block long, keys binary, ids binary, spans binary, around binary")
+        asked.mapInArrow(differing, "part long, block long, heads binary, buckets binary, ids binary, spans binary, around binary")
         .groupBy("part").applyInArrow(_strings, ANSWERS), "repeats-strings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +270,8 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
                 whole = b.id > np.minimum(b.known, b.least)[group]
                 edges = np.bincount(a.low[whole], minlength=size + 1) - np.bincount(a.high[whole], minlength=size + 1)
                 for x in row["strings"] or []:
-                    bits = np.zeros(len(b.keys), np.int64)
-                    bits[np.searchsorted(b.keys, np.frombuffer(x["keys"], np.uint64))] = np.frombuffer(x["values"], np.int64)
+                    bits = np.zeros(len(b.first), np.int64)
+                    bits[np.frombuffer(x["heads"], np.int32)] = np.frombuffer(x["values"], np.int64)
                     own = np.flatnonzero((bits[group] > 0) & ~whole)
                     for back in range(REACH + 1):
                         start = a.place[own[bits[group[own]] >> back & 1 > 0]] - back

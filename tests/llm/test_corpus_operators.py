@@ -92,6 +92,14 @@ def test_repeated_passages(docs, texts):
         assert found[i]["source"] == (None if i % 7 == 0 else f"s{i % 3}")
 
 
+def test_passages_that_share_a_phrase_and_half_a_hash_stay(spark):
+    """Made-up texts around one phrase; the upper 32 bits of the hashes of their surroundings are equal."""
+    rows = ["imxlckgkuqjdqtrwjwpharuktxhhpkdnpgxiliuyjortussrqrruarmrfsswvhrsxazjnrua",
+            "aykigqhqmzqghbmdstpcxouktxhhpkdnpgxiliuyjortussrqrkmppauvcsvjbpmftqpneiw"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert [r["kept_text"] for r in repeats.remove_repeats(docs).orderBy("doc_id").collect()] == rows
+
+
 def _ids(texts):
     from tokenizers import Tokenizer
 
