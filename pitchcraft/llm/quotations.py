@@ -36,15 +36,38 @@ def own_words(lines: Column) -> Column:
     return F.regexp_replace(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"), r"^\s+|\s+$", "")
 
 
-def line_keys(lines: Column, level: int) -> Column:
-    """Hashes of one level's distinct lines, blind to case, signs and spacing."""
-    chosen = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
-    plain = F.transform(chosen, lambda x: F.lower(F.regexp_replace(x["line"], r"[^\p{L}\p{N}]+", "")))
-    return F.array_distinct(F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x)))
+def line_keys(lines: Column) -> Column:
+    """Each level's distinct lines as ``level`` and ``key``, a hash blind to case, signs and spacing."""
+    chosen = F.filter(lines, lambda x: ~x["line"].rlike(ATTRIBUTION))
+    plain = F.transform(chosen, lambda x: F.struct(x["level"].alias("level"), F.lower(
+        F.regexp_replace(x["line"], r"[^\p{L}\p{N}]+", "")).alias("line")))
+    return F.array_distinct(F.transform(F.filter(plain, lambda x: x["line"] != ""), lambda x: F.struct(
+        x["level"].alias("level"), F.xxhash64(x["line"]).alias("key"))))
+
+
+def by_level(keys: Column) -> Column:
+    """The sorted hashes of each level's lines, from level 0 to the deepest."""
+    deepest = F.coalesce(F.array_max(F.transform(keys, lambda x: x["level"])), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), deepest), lambda n: F.array_sort(
+        F.transform(F.filter(keys, lambda x: x["level"] == n), lambda x: x["key"])))
+
+
+def passage_keys(levels: Column) -> Column:
+    """Hashes of whole levels together with the deeper ones, as ``level`` and ``key``.
+
+    A message can be quoted with any number of the levels that it quotes itself, so
+    its own words have a key for each number; a quoted level has one, with all below it.
+    """
+    deeper = F.filter(F.sequence(F.lit(0), F.size(levels) - 1), lambda n: n > 0)
+    own = F.transform(F.filter(deeper, lambda n: F.size(F.get(levels, F.lit(0))) > 0), lambda n: F.struct(
+        F.lit(0).alias("level"), F.xxhash64(F.slice(levels, 1, n + 1)).alias("key")))
+    quoted = F.transform(F.filter(deeper, lambda n: (n < F.size(levels) - 1) & (F.size(F.get(levels, n)) > 0)), lambda n: F.struct(
+        n.alias("level"), F.xxhash64(F.slice(levels, n + 1, F.size(levels) - n)).alias("key")))
+    return F.concat(own, quoted)
 
 
 def _last_writer(keys: DataFrame) -> DataFrame:
-    """For each quoted line, the latest earlier message that wrote it: ``message_id, writer``.
+    """For each quoted line, the latest earlier message that wrote it: ``message_id, level, whole, writer``.
 
     A line may be very common, so its rows are searched in chunks of messages,
     and each chunk takes over the last writer of the chunks before it.
@@ -55,9 +78,9 @@ def _last_writer(keys: DataFrame) -> DataFrame:
         "carried", F.max("last").over(Window.partitionBy("key").orderBy("chunk")
                                       .rowsBetween(Window.unboundedPreceding, -1)))
     earlier = Window.partitionBy("key", "chunk").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("near", F.max(writer).over(earlier)).filter("level = 1")
+    found = rows.withColumn("near", F.max(writer).over(earlier)).filter("level > 0")
     return (found.join(chunks.select("key", "chunk", "carried"), ["key", "chunk"])
-            .select("message_id", F.coalesce("near", "carried").alias("writer")).filter("writer IS NOT NULL"))
+            .select("message_id", "level", "whole", F.coalesce("near", "carried").alias("writer")).filter("writer IS NOT NULL"))
 
 
 def link_conversations(messages: DataFrame) -> DataFrame:
@@ -66,8 +89,10 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     Returns one row a message: ``conversation_id`` (its first message), ``depth``
     (replies before it), ``parent_id`` (the message it answers), ``message_id``,
     ``role`` and ``text`` without quotes; ``depth, message_id`` is reading order.
-    The parent is the earlier message that wrote most of the lines quoted at the
-    first level, the later one on a tie.  A message that quotes nothing known
+    The parent is the earlier message whose words and quotes are those quoted, or
+    else the one that wrote most of the lines quoted at the first level, the later
+    one on a tie.  Where no message wrote that level, the next deeper one decides,
+    which leads past missing messages.  A message that quotes nothing known
     starts a conversation.  NULL and empty texts are messages without words; rows
     without an id are left out, and of rows that share an id one stays.  Other
     columns are ignored.
@@ -76,12 +101,13 @@ def link_conversations(messages: DataFrame) -> DataFrame:
         messages.filter("message_id IS NOT NULL").groupBy(F.col("message_id").cast("long").alias("message_id"))
         .agg(F.min(F.struct("role", "text")).alias("m"))
         .select("message_id", "m.role", quote_lines(F.col("m.text")).alias("lines"))
-        .select("message_id", "role", own_words(F.col("lines")).alias("text"), line_keys(F.col("lines"), 0).alias("own"),
-                line_keys(F.col("lines"), 1).alias("quoted")), "quotation-lines")
-    keys = parsed.select("message_id", F.lit(0).alias("level"), F.explode("own").alias("key")).union(
-        parsed.select("message_id", F.lit(1), F.explode("quoted")))
-    votes = _last_writer(keys).groupBy("message_id", "writer").count()
-    parents = votes.groupBy("message_id").agg(F.max(F.struct("count", "writer")).alias("best"))
+        .select("message_id", "role", own_words(F.col("lines")).alias("text"), line_keys(F.col("lines")).alias("keys")),
+        "quotation-lines")
+    keys = parsed.select("message_id", F.lit(False).alias("whole"), F.inline("keys")).union(
+        parsed.select("message_id", by_level(F.col("keys")).alias("levels"))
+        .select("message_id", F.lit(True), F.inline(passage_keys(F.col("levels")))))
+    votes = _last_writer(keys).groupBy("message_id", "level", "writer").agg(F.max("whole").alias("whole"), F.count("*").alias("count"))
+    parents = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "whole", "count", "writer")).alias("best"))
     jumps = materialise(parsed.select("message_id").join(parents, "message_id", "left").select(
         "message_id", F.col("best.writer").alias("parent_id"),
         F.coalesce("best.writer", "message_id").alias("top"), F.col("best").isNotNull().cast("int").alias("depth")),

@@ -172,6 +172,16 @@ def test_conversations_from_quotes(spark):
     assert [r["text"] for r in found.collect()][1:4] == ["In the box.", "Thanks", ""]
 
 
+def test_deeper_quotes_lead_to_the_right_conversation(spark):
+    """Made-up messages: two people write the same thanks, and message 7 answers one that is missing."""
+    rows = [(1, "Where is the key?"), (2, "Who has the map?"), (3, "Thanks\n> Where is the key?"), (4, "Thanks\n> Who has the map?"),
+            (5, "Welcome\n> Thanks\n> > Where is the key?"), (6, "Sure\n> Thanks\n> > Who has the map?"),
+            (7, "Good\n> It was lost\n> > Where is the key?"), (8, "Bye\n> Welcome\n> > Thanks\n> > > Where is the key?")]
+    docs = spark.createDataFrame([(i, "a", t) for i, t in rows], "message_id long, role string, text string")
+    found = {r["message_id"]: r["parent_id"] for r in quotations.link_conversations(docs).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 1, 8: 5}
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
