@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchcraft.storage import new_run_dir, read_table
+from pitchcraft.storage import new_run_dir, read_table, remove_own_folder
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +20,14 @@ def body(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores after it as it takes to be none of the frame's columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Writes a frame to the cluster's shared folder and reads it back.
 
@@ -29,7 +37,15 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.scratch_folder = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Deletes the files behind frames that :func:`materialise` returned, once nothing will read them again."""
+    for frame in stored:
+        remove_own_folder(frame.sparkSession, frame.scratch_folder)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,

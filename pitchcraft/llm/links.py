@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcraft.llm.frames import materialise
+from pitchcraft.llm.frames import discard, materialise
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbour of an id to the smallest id around it, first from larger to smaller
     ids and then back, until all ids of a group point to its smallest.  A group
     thus shrinks to a star in a few rounds, and no id keeps more links than the
-    group has members.
+    group has members.  The result is stored, and may be given to ``discard``.
     """
     edges = materialise(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .distinct(), "links")
@@ -27,8 +27,11 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
                  .filter("a <> b").distinct())
-        edges = materialise(small, "links")
+        old, edges = edges, materialise(small, "links")
+        discard(old)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            found = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            found.scratch_folder = edges.scratch_folder
+            return found
         before = state

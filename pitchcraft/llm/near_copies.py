@@ -5,7 +5,8 @@ similar sets.  In a band, similar sets differ in at most ``k`` elements.  The
 shingles are split into groups and every group into three parts: with few enough
 differences for the number of groups, some group has at most one, which leaves
 two of its parts alike.  The hashes of all pairs of parts are the signatures,
-and similar sets share one of them for certain.
+and similar sets share one of them for certain.  Sets so small that they may differ in
+one or two shingles only have the hashes of what is left without any one or two.
 
 Sets that share a signature are compared exactly.  Each first meets a few likely
 partners: for some random orders, one of the sets with the same least shingle.  The
@@ -17,18 +18,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcraft.llm.frames import body, documents, materialise, slices
+from pitchcraft.llm.frames import body, discard, documents, materialise, slices
 from pitchcraft.llm.links import components
 
 WORDS = 5
 PART_SIGNATURES = 3_000_000         # signatures compared in one task
 SKETCH_WORDS = 8
+FEW_DIFFERENCES = 2                 # sets that may differ in no more have too few shingles for parts
 ORDERS = np.random.default_rng(9).integers(0, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -98,6 +101,22 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def cell_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of a power of two of cells, two to four on average, 255 at most.
+
+    Sets that differ in ``d`` elements differ by at most ``d`` over all cells.
+    """
+    cells = max(64, 1 << max(0, len(shingles).bit_length() - 2))
+    return np.bincount((shingles >> np.uint64(20) & np.uint64(cells - 1)).astype(np.int64), minlength=cells).clip(max=255).astype(np.uint8)
+
+
+def cells_apart(a: bytes, b: bytes) -> int:
+    """The difference over all cells of two sets, the finer of which is added up to the cells of the other."""
+    x, y = (np.frombuffer(c, np.uint8).astype(np.int64) for c in (a, b))
+    cells = min(len(x), len(y))
+    return int(np.abs(x.reshape(-1, cells).sum(0) - y.reshape(-1, cells).sum(0)).sum())
+
+
 def least_shingles(shingles: np.ndarray) -> list[int]:
     """The least shingle in each of a few random orders, which similar sets mostly share."""
     return [int((shingles * order).min().astype(np.int64)) for order in ORDERS] if len(shingles) else []
@@ -119,7 +138,7 @@ class Signatures:
     def groups(self, band: np.ndarray) -> np.ndarray:
         """How many groups the shingles are split into in a band: more than may hold two differences."""
         most = self.differences(2 * np.array(self.tops)[band])
-        return np.where(most > 0, np.ceil((most + 1) * 0.575).astype(np.int64) + 1, 0)
+        return np.where(most > FEW_DIFFERENCES, np.ceil((most + 1) * 0.575).astype(np.int64) + 1, 0)
 
     def of(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """All signatures of all sets, and the position of the set of each."""
@@ -127,9 +146,25 @@ class Signatures:
         own = np.searchsorted(self.tops, sizes)
         shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
         who = np.repeat(np.arange(len(sets)), sizes)
-        parts = [self._band(shingles, who, own + up, len(sets), sizes) for up in (0, 1)]
+        parts = [found(own + up) for up in (0, 1) for found in (
+            lambda bands: self._band(shingles, who, bands, len(sets), sizes), lambda bands: self._short(sets, bands, sizes))]
         return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
+    def _short(self, sets: list[np.ndarray], bands: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures of sets that hardly differ: their hash without each choice of as many shingles as may differ."""
+        most = self.differences(2 * np.array(self.tops)[bands])
+        found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        few = np.flatnonzero((most > 0) & (most <= FEW_DIFFERENCES) & (sizes > 0))
+        for size, band in set(zip(sizes[few].tolist(), bands[few].tolist(), strict=True)):
+            own = few[(sizes[few] == size) & (bands[few] == band)]
+            values = _mixed(np.stack([sets[i] for i in own]) ^ np.uint64(0xA0761D6478BD642F))
+            whole = values.sum(1, dtype=np.uint64) + np.uint64(band)
+            for left_out in range(int(most[own[0]]) + 1):
+                for choice in combinations(range(size), left_out):
+                    found.append(_mixed(whole - values[:, list(choice)].sum(1, dtype=np.uint64)))
+                    owners.append(own)
+        return np.concatenate(found), np.concatenate(owners)
+
     def _band(self, shingles: np.ndarray, who: np.ndarray, bands: np.ndarray, count: int,
               sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         groups = np.where(sizes > 0, self.groups(bands), 0)
@@ -231,20 +266,43 @@ def shared_signatures(docs: DataFrame, percent: int, parts: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a, b`` whose sets hold at least ``percent`` of their union in common."""
+    """Those pairs ``a, b`` whose sets hold at least ``percent`` of their union in common.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Most pairs are told apart by their cell counts, so few whole sets travel.
+    """
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            apart = [cells_apart(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+            size = batch.column("size").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) * (100 + percent) <= (100 - percent) * size))
 
-    return (pairs.join(sets.select(F.col("name").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("name").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    def similar(shingles: list[bytes]) -> bool:
+        x, y = (np.frombuffer(s, np.uint64) for s in shingles)
+        common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+        return 100 * common >= percent * (len(x) + len(y) - common)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, met = None, {}            # the sets of one pair come one after the other
+        for batch in batches:
+            found = []
+            for *own, name, shingles in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "name", "shingles")), strict=True):
+                if own != pair:
+                    pair, met = own, {}
+                if name not in met:
+                    met[name] = shingles
+                    if len(met) == 2 and similar(list(met.values())):
+                        found.append(own)
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    def cells(side: str, size: str, held: str) -> DataFrame:
+        return sets.select(F.col("name").alias(side), F.col("size").alias(size), F.col("cells").alias(held))
+
+    near = materialise(pairs.join(cells("a", "n", "x"), "a").join(cells("b", "m", "y"), "b")
+                       .select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("size"))
+                       .mapInArrow(possible, "a long, b long"), "near-copies-pairs")
+    return (near.withColumn("name", F.explode(F.array("a", "b"))).join(sets.select("name", "shingles"), "name")
+            .repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(compare, "a long, b long"))
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -279,11 +337,14 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
             sets = shingler.sets(batch.column("text").to_pylist())
             right = [i for i, (s, n) in enumerate(zip(sets, batch.column("name").to_pylist(), strict=True)) if set_name(s) == n]
             yield pa.RecordBatch.from_arrays([batch.column("name").take(pa.array(right, pa.int64())),
-                                              pa.array([sets[i].tobytes() for i in right], pa.binary())], names=["name", "shingles"])
+                                              pa.array([len(sets[i]) for i in right], pa.int64()),
+                                              pa.array([cell_counts(sets[i]).tobytes() for i in right], pa.binary()),
+                                              pa.array([sets[i].tobytes() for i in right], pa.binary())],
+                                             names=["name", "size", "cells", "shingles"])
 
     sets = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("text"))
                        .join(nodes.select("doc_id", "name"), "doc_id").select("name", "text")
-                       .mapInArrow(full, "name long, shingles binary"), "near-copies-shingles")
+                       .mapInArrow(full, "name long, size long, cells binary, shingles binary"), "near-copies-shingles")
     sketches = nodes.select("name", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     likely = nodes.select("name", F.posexplode("least").alias("order", "least"))
     first = likely.groupBy("order", "least").agg(
@@ -304,12 +365,15 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                        & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent))
                 .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct())
     more = materialise(similar_pairs(possible, sets, percent), "near-copies-links")
+    discard(shared, nodes, sets, left)
     groups = components(links.unionByName(more))
+    discard(links, more)
     classes = materialise(found.join(groups.withColumnRenamed("id", "name"), "name", "left").select(
         "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),
                                        F.coalesce("component", "name")).alias("class")), "near-copies-classes")
     heads = materialise(classes.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
                         .filter("n > 1").drop("n"), "near-copies-heads")
+    discard(found, groups)
     return classes.join(heads, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("component_id"))
 

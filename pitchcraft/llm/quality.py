@@ -65,7 +65,7 @@ class AdditiveModel:
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The probability of label 1."""
         at = self.bins(rows)
-        odds = self.base + sum(t[at[j]] for j, t in enumerate(self.tables))
+        odds = np.full(len(rows), self.base) + sum(t[at[j]] for j, t in enumerate(self.tables))
         odds = odds + sum(t[at[a], at[b]] for (a, b), t in self.pairs.items())
         return 1 / (1 + np.exp(-odds))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchcraft.llm.frames import materialise
 
-MARKS = r"^\s*((?:>\s?)+)"
+MARKS = r"^\s*(>[>\s]*)"
 ATTRIBUTION = r"(?i)^(on\b.*\bwrote|.*\bwrote|-+ ?original message ?-+):?\s*$"
 CHUNK = 1 << 16             # messages whose lines are searched together
 

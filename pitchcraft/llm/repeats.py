@@ -98,7 +98,8 @@ class Anchors:
 
 def _blocks(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Texts packed into compressed blocks of about a megabyte: ``block, ids, sizes, bytes, texts, rest``."""
-    kept = docs.select(F.array(F.struct(F.lit(0).alias("row"), *keep)).alias("rest"))
+    own = F.struct(F.lit(0).alias("row"), *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)]).alias("rest")
+    kept = docs.select(F.array(own).alias("rest"))
     rest = to_arrow_schema(kept.schema).field("rest").type
     schema = pa.schema([("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("bytes", pa.int64()), ("texts", pa.binary()),
                         ("rest", rest)])
@@ -111,7 +112,7 @@ def _blocks(docs: DataFrame, keep: list[str]) -> DataFrame:
                                                "bytes": len(joined), "texts": pa.compress(joined, "zstd", asbytes=True),
                                                "rest": batch.column("rest").to_pylist()}], schema)
 
-    return (docs.select(F.col("doc_id").cast("long"), body().alias("text"), F.struct(F.lit(0).alias("row"), *keep).alias("rest"))
+    return (docs.select(F.col("doc_id").cast("long"), body().alias("text"), own)
             .mapInArrow(pack, f"ids array<long>, sizes array<long>, bytes long, texts binary, rest {kept.schema['rest'].dataType.simpleString()}")
             .withColumn("block", F.monotonically_increasing_id()))
 
@@ -294,7 +295,7 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return (stored.join(_gathered(earliest, "earliest"), "block", "left").join(_gathered(strings, "strings"), "block", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string, kept_sha256 string, "
                              f"rest {one['rest'].dataType.simpleString()}")
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_text", "kept_sha256", *[f"rest.{c}" for c in keep]))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_text", "kept_sha256", *[F.col(f"rest.kept_{i}").alias(c) for i, c in enumerate(keep)]))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

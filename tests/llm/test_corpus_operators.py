@@ -75,6 +75,23 @@ def test_near_copies(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_copies_of_short_texts(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(60):
+        own = [rng.choice("abcdefghij") * 3 for _ in range(rng.randrange(4, 16))]
+        rows += [own, own[:-1], [*own, "end"], ["new", *own[1:]], own[1:] + own[:1], [*own[:7], "mid", *own[7:]]]
+    sets = [frozenset(tuple(r[i:i + 5]) for i in range(max(1, len(r) - 4))) for r in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(docs).collect()} == dict(enumerate(group))
+
+
 def test_repeated_passages(docs, texts):
     raws = {i: (t or "").encode() for i, t in texts.items()}
     first: dict[bytes, int] = {}
@@ -172,6 +189,12 @@ def test_conversations_from_quotes(spark):
     assert [r["text"] for r in found.collect()][1:4] == ["In the box.", "Thanks", ""]
 
 
+def test_a_line_of_many_marks(spark):
+    docs = spark.createDataFrame([(1, "a", "hello"), (2, "b", "> " * 20_000 + "hello\nbye"), (3, "b", ">" * 20_000)],
+                                 "message_id long, role string, text string")
+    assert quotations.link_conversations(docs).count() == 3
+
+
 def test_deeper_quotes_lead_to_the_right_conversation(spark):
     """Made-up messages: two people write the same thanks, and message 7 answers one that is missing."""
     rows = [(1, "Where is the key?"), (2, "Who has the map?"), (3, "Thanks\n> Where is the key?"), (4, "Thanks\n> Who has the map?"),
@@ -185,9 +208,17 @@ def test_deeper_quotes_lead_to_the_right_conversation(spark):
 def test_quality_and_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
-    for job, label, least in ((quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.9)):
+    for job, label, recall, precision in ((quality.document_quality, "quality", 0.95, 0.95), (toxicity.document_toxicity, "toxic", 0.6, 0.8)):
         rows = job(spark, folder).filter("held_out").join(labels, "doc_id").collect()
-        assert np.mean([r["predicted"] == r[label] for r in rows]) >= least
+        right = sum(r["predicted"] == r[label] == 1 for r in rows)
+        assert right >= recall * sum(r[label] for r in rows)
+        assert right >= precision * sum(r["predicted"] for r in rows)
+
+
+def test_quality_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"), F.lit(True))
+    assert [r["score"] for r in quality.score(docs, model).collect()] == [0.5, 0.5]
 
 
 def test_only_near_copies_are_left_out_of_toxic_terms(spark):
