@@ -2,7 +2,7 @@
 
 Every stage takes the documents that the one before it kept: toxic texts go,
 then exact copies, then all but one of each group of near copies, then passages
-that an earlier document holds.  What remains is packed into token sequences
+that an earlier document holds.  Further columns pass through whatever their names.  What remains is packed into token sequences
 with an even mixture of sources.
 """
 
@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.llm import exact_dedup, near_copies, packing, repeats, toxicity
-from pitchcraft.llm.frames import body, documents, materialise
+from pitchcraft.llm.frames import body, documents, materialise, unused_name
 from pitchcraft.llm.tokens import read_tokenizer
 from pitchcraft.storage import read_table
 
 
 def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among ``ids``; NULL matches NULL."""
-    return docs.join(ids.select(F.col("doc_id").alias("chosen_id")),
-                     docs["doc_id"].eqNullSafe(F.col("chosen_id")), "left_semi")
+    chosen = unused_name(docs, "chosen_id")
+    return docs.join(ids.select(F.col("doc_id").alias(chosen)), F.col("doc_id").eqNullSafe(F.col(chosen)), "left_semi")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text.  Rows that repeat both id and text become one."""
     kept = _chosen(docs, exact_dedup.deduplicate(docs).filter("kept"))
-    return kept.withColumn("text_key", F.sha2(body(), 256)).dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+    key = unused_name(kept, "text_key")
+    return kept.withColumn(key, F.sha2(body(), 256)).dropDuplicates(["doc_id", key]).drop(key)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +43,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def remove_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold; a character cut in two goes whole."""
-    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeats.remove_repeats(docs, rest).withColumn("text", F.col("kept_text"))
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    rest = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    cut = repeats.remove_repeats(docs.withColumnsRenamed(rest), list(rest.values()))
+    derived = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return cut.select(*[derived.get(c, F.col(rest.get(c, c))).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
