@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin, join_spin_counts
-from pitchcraft.plans import ballots, columns, enrich, exploration, quality, regression, reports
+from pitchcraft.plans import ballots, columns, election, enrich, exploration, quality, regression, reports, season
 from pitchcraft.sources import csv_lines, html_tables, tables
-from pitchcraft.storage import new_run_dir, write_table
+from pitchcraft.sources.pitch_table import PitchTable, weekly_loads
+from pitchcraft.storage import content_name, new_run_dir, shared_dir, write_table
 
 # Standard parameters of the named analyses.
 FEATURED_PITCHER_ID = 500000
@@ -238,15 +239,38 @@ def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- keeping tables current and valid ---------------------------------------
 
-def pitch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the current pitch table (one row per pitch) and returns it as stored.
+def pitch_upsert(spark: SparkSession, tables_dir: str, table_folder: str | None = None) -> DataFrame:
+    """Merges all deliveries into a stored pitch table with one row per pitch and returns it.
 
-    The table is rebuilt from all deliveries, so running the job again on the
-    same input writes the same table.
+    Without ``table_folder`` the table is one kept for exactly these deliveries below the
+    shared folder.  Deliveries that were merged before change nothing.
     """
-    out = new_run_dir(spark, "pitch_upsert")
-    write_table(quality.pitch_upsert(tables.pitches(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    deliveries = tables.pitches(spark, tables_dir)
+    name = content_name(deliveries)
+    table = PitchTable(spark, table_folder or f"{shared_dir(spark)}/pitchcraft/pitch_table/{name}")
+    table.load(deliveries, name)
+    return table.current()
+
+
+def pitch_weekly_loads(spark: SparkSession, tables_dir: str, table_folder: str | None = None) -> DataFrame:
+    """Merges deliveries week by week into a stored pitch table and reports what each week did.
+
+    A week runs from Monday to Sunday in UTC.  Weeks that the table (see
+    :func:`pitch_upsert`) already holds are not merged again.
+    """
+    deliveries = tables.pitches(spark, tables_dir)
+    folder = table_folder or f"{shared_dir(spark)}/pitchcraft/pitch_table/weekly-{content_name(deliveries)}"
+    return weekly_loads(PitchTable(spark, folder), deliveries)
+
+
+def season_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every valid pitch once, enriched, and the quarantined rows; returns the former as stored."""
+    out = new_run_dir(spark, "season_table")
+    checked = season.checked_pitches(
+        tables.pitches(spark, tables_dir), tables.games(spark, tables_dir), tables.players(spark, tables_dir),
+        tables.teams(spark, tables_dir), f"{out}/checked")
+    write_table(season.season_table(checked.filter("valid"), tables.spin_readings(spark, tables_dir)), f"{out}/season")
+    return spark.read.parquet(f"{out}/season")
 
 
 def spin_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,13 +285,10 @@ def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``valid=true`` folder is the clean pitch table, ``valid=false`` the
     quarantine.
     """
-    out = new_run_dir(spark, "pitch_quarantine")
-    checked = quality.pitch_quarantine_reasons(
-        tables.pitches(spark, tables_dir), tables.games(spark, tables_dir),
-        tables.players(spark, tables_dir), tables.teams(spark, tables_dir),
-    ).withColumn("valid", F.size("reasons") == 0)
-    write_table(checked, out, partition_by=["valid"])
-    bad = spark.read.parquet(out).filter(~F.col("valid"))
+    checked = season.checked_pitches(
+        tables.pitches(spark, tables_dir), tables.games(spark, tables_dir), tables.players(spark, tables_dir),
+        tables.teams(spark, tables_dir), new_run_dir(spark, "pitch_quarantine"))
+    bad = checked.filter(~F.col("valid"))
     return bad.select("game_pk", "at_bat_number", "pitch_number", "loaded_at", "reasons")
 
 
@@ -356,6 +377,11 @@ def ballot_fetch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ballots.ballot_fetch_quality(tables.ballot_pages(spark, tables_dir))
 
 
+def ballot_election_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rated candidate row with the fitted chance of later election."""
+    return election.election_odds(tables.ballot_pages(spark, tables_dir))
+
+
 # --- regression --------------------------------------------------------------
 
 def _spin_model(spark: SparkSession, tables_dir: str, quartiles: bool = False) -> regression.LinearFit:

@@ -104,6 +104,8 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DoubleType):
         ok = text.rlike(DECIMAL_TEXT) | text.rlike(_SPECIAL)
         value = F.when(ok, text.try_cast(dtype))
+    elif isinstance(dtype, T.TimestampType):
+        value = text.try_cast(dtype)
     elif isinstance(dtype, T.DateType):
         ok = text.rlike(_DATE)
         value = F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +60,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def content_name(rows: DataFrame) -> str:
+    """A name that two tables share only if they hold the same rows, in whatever order."""
+    own = F.xxhash64(*rows.columns)
+    found = rows.agg(F.count(F.lit(1)), F.sum(own.cast("decimal(38,0)")), F.bit_xor(F.xxhash64(own, F.lit(1)))).first()
+    return "-".join(f"{int(x or 0) % (1 << 64):x}" for x in found)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
