@@ -342,8 +342,10 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                                               pa.array([sets[i].tobytes() for i in right], pa.binary())],
                                              names=["name", "size", "cells", "shingles"])
 
+    # Stored by themselves, the ids are so few bytes that texts need no shuffle before there are millions.
+    wanted = materialise(nodes.select("doc_id", "name"), "near-copies-wanted")
     sets = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("text"))
-                       .join(nodes.select("doc_id", "name"), "doc_id").select("name", "text")
+                       .join(wanted, "doc_id").select("name", "text")
                        .mapInArrow(full, "name long, size long, cells binary, shingles binary"), "near-copies-shingles")
     sketches = nodes.select("name", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     likely = nodes.select("name", F.posexplode("least").alias("order", "least"))
@@ -365,7 +367,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                        & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent))
                 .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct())
     more = materialise(similar_pairs(possible, sets, percent), "near-copies-links")
-    discard(shared, nodes, sets, left)
+    discard(shared, nodes, wanted, sets, left)
     groups = components(links.unionByName(more))
     discard(links, more)
     classes = materialise(found.join(groups.withColumnRenamed("id", "name"), "name", "left").select(
