@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchcraft.plans.quality import pitch_upsert
 from pitchcraft.sources.tables import PITCH_COLUMNS, PITCH_KEY, PITCH_SCHEMA
 from pitchcraft.storage import exists
 
@@ -79,31 +78,27 @@ class PitchTable:
     def load(self, pitches: DataFrame, name: str) -> bool:
         """Merges deliveries into the table; False if a load of this name was merged before.
 
-        Of all deliveries of a pitch, in this load and earlier ones, the row that
-        :func:`pitchcraft.plans.quality.pitch_upsert` keeps is stored.  Loads of the same
-        rows give the same table in any order and division.
+        Of all deliveries of a pitch, in this load and earlier ones, the latest is kept; of
+        several that arrived together, the greatest by the other columns in table order
+        (the rule of :func:`pitchcraft.plans.quality.pitch_upsert`).  Loads of the same rows
+        give the same table in any order and division.
         """
         if any(r[1] == name for r in self.records):
             return False
-        block = F.floor(F.col("game_pk") / GAMES_IN_BLOCK)
-        arriving = pitch_upsert(pitches)
-        touched = {r[0] for r in pitches.select(block).distinct().collect()}
+        block = f"floor(game_pk / {GAMES_IN_BLOCK})"
+        touched = {r[0] for r in pitches.selectExpr(block).distinct().collect()}
         others = [c for c in PITCH_COLUMNS if c not in (*PITCH_KEY, "loaded_at")]
-        row = F.struct("loaded_at", *others)
-        sides = (arriving.withColumn("arrived", F.lit(True))
-                 .unionByName(self._blocks(touched).withColumn("arrived", F.lit(False))))
-        merged = sides.groupBy(*PITCH_KEY).agg(
-            F.max(row).alias("kept"), F.max(F.when(~F.col("arrived"), row)).alias("held"),
-            F.sum("versions").alias("versions"), F.sum(F.when(F.col("arrived"), F.col("versions"))).alias("delivered"))
-        same = F.lit(True)
-        for c in others:
-            same = same & F.col(f"kept.{c}").eqNullSafe(F.col(f"held.{c}"))
-        change = (F.when(F.col("delivered").isNull(), None).when(F.col("held").isNull(), "new")
-                  .when(same, "repeated").otherwise("corrected"))
+        sides = (pitches.selectExpr(*PITCH_COLUMNS, "1L AS versions", "true AS arrived")
+                 .union(self._blocks(touched).selectExpr("*", "false AS arrived")))
+        merged = (sides.selectExpr(*PITCH_KEY, f"struct(loaded_at, {', '.join(others)}) AS row", "versions", "arrived")
+                  .groupBy(*PITCH_KEY).agg(*map(F.expr, (
+                      "max(row) AS kept", "max(row) FILTER (WHERE NOT arrived) AS held", "sum(versions) AS versions",
+                      "sum(versions) FILTER (WHERE arrived) AS delivered"))))
+        change = f"""CASE WHEN delivered IS NULL THEN NULL WHEN held IS NULL THEN 'new'
+                     WHEN {' AND '.join(f'kept.{c} <=> held.{c}' for c in others)} THEN 'repeated' ELSE 'corrected' END"""
         folder = uuid.uuid4().hex
         rows = f"{self.folder}/rows/{folder}"
-        (merged.select(*[c if c in PITCH_KEY else F.col(f"kept.{c}") for c in PITCH_COLUMNS], "versions", "delivered",
-                       change.alias("change"), block.alias("block"))
+        (merged.selectExpr(*PITCH_KEY, "kept.*", "versions", "delivered", f"{change} AS change", f"{block} AS block")
          .repartition("block").write.partitionBy("block").parquet(rows))
         counts = (self.spark.read.parquet(rows).groupBy(F.col("block").cast("long")).agg(
             F.coalesce(F.sum("delivered"), F.lit(0)),
