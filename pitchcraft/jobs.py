@@ -17,7 +17,7 @@ from pitchcraft.operators.joins import join_spin, join_spin_counts
 from pitchcraft.plans import ballots, columns, election, enrich, exploration, quality, regression, reports, season
 from pitchcraft.sources import csv_lines, html_tables, tables
 from pitchcraft.sources.pitch_table import PitchTable, weekly_loads
-from pitchcraft.storage import content_name, new_run_dir, shared_dir, write_table
+from pitchcraft.storage import content_name, exists, new_run_dir, shared_dir, write_table
 
 # Standard parameters of the named analyses.
 FEATURED_PITCHER_ID = 500000
@@ -384,20 +384,32 @@ def ballot_election_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- regression --------------------------------------------------------------
 
-def _spin_model(spark: SparkSession, tables_dir: str, quartiles: bool = False) -> regression.LinearFit:
-    return regression.fit(enrich.model_frame(joined_pitches(spark, tables_dir)), quartiles=quartiles)
+def _spin_model(spark: SparkSession, tables_dir: str) -> str:
+    """Fits the spin-direction model once for the same rows and returns the folder of its tables.
+
+    ``terms`` holds a row for each term and ``summary`` the whole-model statistics.
+    """
+    pitches = tables.pitches(spark, tables_dir).select(*tables.SPIN_KEY, "pitch_name", *enrich.MODEL_NUMERIC)
+    spin = tables.spin_readings(spark, tables_dir).select(*tables.SPIN_KEY, "release_spin_direction")
+    folder = f"{shared_dir(spark)}/pitchcraft/spin_model/{content_name(pitches)}-{content_name(spin)}"
+    if not exists(spark, f"{folder}/summary/_SUCCESS"):     # written last
+        fit = regression.fit(enrich.counted_model_frame(pitches, spin), weight="readings", spread="direction_spread")
+        fit.residual_quartiles = fit.quartiles(enrich.counted_directions(pitches, spin), weight="readings")
+        write_table(fit.coefficients(spark), f"{folder}/terms")
+        write_table(fit.summary(spark), f"{folder}/summary")
+    return folder
 
 
 def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-term estimates of the spin-direction model."""
-    return _spin_model(spark, tables_dir).coefficients(spark)
+    return spark.read.parquet(f"{_spin_model(spark, tables_dir)}/terms")
 
 
 def ols_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-model statistics of the spin-direction model."""
-    return _spin_model(spark, tables_dir, quartiles=True).summary(spark)
+    return spark.read.parquet(f"{_spin_model(spark, tables_dir)}/summary")
 
 
 def ols_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute t value of each term of the spin-direction model."""
-    return _spin_model(spark, tables_dir).importance(spark)
+    return regression.importance(ols_fit(spark, tables_dir))

@@ -16,6 +16,8 @@ Fitting takes two aggregations by level, both of counts, means and covariances:
    keep their accuracy.
 
 The driver holds a matrix of the numeric terms only; the levels stay in a table.
+A row may stand for several observations with equal terms: it then has their number as
+its weight, their mean response, and the spread of their responses about it.
 Residual quartiles are exact and computed on request (see
 :mod:`pitchcraft.operators.quantiles`).  Spin direction is regressed as a plain
 number.
@@ -24,6 +26,7 @@ number.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -44,6 +47,7 @@ FACTOR = "pitch_name"
 NUMERIC_TERMS = ["release_speed", "release_pos_x", "release_pos_z", "release_extension",
                  "pfx_x", "pfx_z", "estimated_woba_using_speedangle"]
 INTERCEPT = "(Intercept)"
+WEIGHT, SPREAD = "_weight", "_spread"
 # A term is dependent if this share of its norm, or less, is left beside earlier terms.
 DEPENDENT_SHARE = 1e-7
 # Sums of squares below this share are too inexact after the first pass to divide by.
@@ -88,6 +92,14 @@ class LinearFit:
     adj_r_squared: float
     f_statistic: float
     f_p_value: float
+    residuals: Callable[[DataFrame], DataFrame]
+
+    def quartiles(self, frame: DataFrame, weight: str | None = None) -> list[float]:
+        """The least, the quartiles and the greatest residual of a frame like the fitted one.
+
+        A row counts as often as its ``weight`` says.
+        """
+        return [float(q) for q in quantiles(self.residuals(frame), "residual", [0.0, 0.25, 0.5, 0.75, 1.0], weight=weight)]
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per term: intercept, levels beside the baseline, numeric terms."""
@@ -102,20 +114,37 @@ class LinearFit:
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The absolute t value of every term but the intercept."""
-        return (self.coefficients(spark).filter(F.col("term") != INTERCEPT)
-                .select("term", F.abs("t_value").alias("overall")))
+        return importance(self.coefficients(spark))
+
+
+def importance(coefficients: DataFrame) -> DataFrame:
+    """The absolute t value of every term but the intercept."""
+    return coefficients.filter(F.col("term") != INTERCEPT).select("term", F.abs("t_value").alias("overall"))
 
 
 def _total(columns: list[Column]) -> Column:
     return reduce(add, columns, F.lit(0.0))
 
 
-def _level_moments(frame: DataFrame, factor: str, columns: list[Column]) -> DataFrame:
-    """Per level its rows ``n``, the means ``m0, m1, ...`` and the covariances ``c0_0, c0_1, ...``."""
+def _level_moments(frame: DataFrame, factor: str, columns: list[Column], weight: str) -> DataFrame:
+    """Per level its weight ``n``, the means ``m0, m1, ...`` and the covariances ``c0_0, c0_1, ...``.
+
+    Rows are first added up by level and weight, where plain means and covariances hold.
+    """
     size = range(len(columns))
-    return (frame.select(factor, *[c.alias(f"x{i}") for i, c in enumerate(columns)]).groupBy(factor)
-            .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in size],
-                 *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in size for j in size if i <= j]))
+    pairs = [(i, j) for i in size for j in size if i <= j]
+    alike = (frame.select(factor, F.col(weight).alias("w"), *[c.alias(f"x{i}") for i, c in enumerate(columns)])
+             .groupBy(factor, "w").agg((F.col("w") * F.count(F.lit(1))).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in size],
+                                       *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i, j in pairs]))
+    n, total = F.col("n"), F.sum("n")
+    means = [F.sum(n * F.col(f"m{i}")) / total for i in size]
+    # The heaviest part's means, beside which those of the others are small differences.
+    near = alike.groupBy(factor).agg(F.max_by(F.struct(*[f"m{i}" for i in size]), "n").alias("near"))
+    apart = [F.col(f"m{i}") - F.col(f"near.m{i}") for i in size]
+    return alike.join(near, factor).groupBy(factor).agg(
+        total.alias("n"), *[m.alias(f"m{i}") for i, m in enumerate(means)],
+        *[(F.sum(n * (F.col(f"c{i}_{j}") + apart[i] * apart[j])) / total
+           - F.sum(n * apart[i]) / total * F.sum(n * apart[j]) / total).alias(f"c{i}_{j}") for i, j in pairs])
 
 
 def _products(size: int) -> list[Column]:
@@ -147,26 +176,35 @@ def _statistics(term: str, estimate: float, variance: float, df: int) -> tuple:
 
 
 def fit(frame: DataFrame, response: str = RESPONSE, factor: str = FACTOR,
-        numeric: list[str] = NUMERIC_TERMS, quartiles: bool = False) -> LinearFit:
+        numeric: list[str] = NUMERIC_TERMS, quartiles: bool = False, weight: str | None = None,
+        spread: str | None = None) -> LinearFit:
     """Ordinary least squares with an intercept over a frame of complete rows.
 
-    ``quartiles`` also finds the quartiles of the residuals, which takes several
-    more passes.  A frame without rows is an error.
+    ``weight`` names the column with the number of observations that a row stands for,
+    and ``spread`` that with the sum of their squared distances from the row's response.
+    ``quartiles`` also finds the quartiles of the residuals of the frame's rows, which
+    takes two more passes.  A frame without rows is an error.
     """
     # Both passes read the frame as written once, not the join behind it.
     spark = frame.sparkSession
     folder = new_run_dir(spark, "model_frame")
-    frame.select(response, factor, *numeric).write.parquet(folder)
+    frame.select(response, factor, *numeric, (F.col(weight) if weight else F.lit(1)).cast("long").alias(WEIGHT),
+                 (F.col(spread) if spread else F.lit(0)).cast("double").alias(SPREAD)).write.parquet(folder)
     try:
-        return _fit(spark.read.parquet(folder), response, factor, numeric, quartiles)
+        stored = spark.read.parquet(folder)
+        found = _fit(stored, response, factor, numeric)
+        if quartiles:
+            found.residual_quartiles = found.quartiles(stored, WEIGHT)
+        return found
     finally:
         remove_own_folder(spark, folder)
 
 
-def _fit(frame: DataFrame, response: str, factor: str, numeric: list[str], quartiles: bool) -> LinearFit:
+def _fit(frame: DataFrame, response: str, factor: str, numeric: list[str]) -> LinearFit:
     spark, p = frame.sparkSession, len(numeric)
     columns = [F.col(c).cast("double") for c in (*numeric, response)]
-    rough = _level_moments(frame, factor, columns).agg(
+    inside = frame.agg(F.sum(SPREAD)).first()[0] or 0.0
+    rough = _level_moments(frame, factor, columns, WEIGHT).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("levels"), F.sum(F.col("n") * F.col(f"m{p}")).alias("total"),
         *[F.sum(F.col("n") * (F.col(f"m{i}") ** 2 + F.col(f"c{i}_{i}"))).alias(f"norm{i}") for i in range(p)],
         *_products(p + 1)).first()
@@ -185,7 +223,7 @@ def _fit(frame: DataFrame, response: str, factor: str, numeric: list[str], quart
             clear.append(k)
     rests = [_total([columns[j] * float(parts[j, k]) for j in range(p + 1) if parts[j, k]]) for k in range(p + 1)]
     stored = new_run_dir(spark, "model_levels")
-    (_level_moments(frame, factor, [*rests, columns[p]])
+    (_level_moments(frame, factor, [*rests, columns[p]], WEIGHT)
      .write.parquet(stored))
     levels = spark.read.parquet(stored)
     fine = levels.agg(F.sum(F.col("n") * (F.col(f"m{p + 1}") - rough["total"] / n) ** 2).alias("between"),
@@ -203,9 +241,9 @@ def _fit(frame: DataFrame, response: str, factor: str, numeric: list[str], quart
 
     k_terms = rough["levels"] - 1 + len(used)
     df = n - k_terms - 1
-    sse = max(float(sse), 0.0)
+    sse = max(float(sse), 0.0) + inside
     sigma2 = sse / df if df > 0 else math.nan
-    sst = float(products[p, p] + between)
+    sst = float(products[p, p] + between) + inside
     r2 = 1.0 - sse / sst if sst > 0 else math.nan
     tested = k_terms > 0 and df > 0
     f_stat = (math.inf if r2 == 1 else (r2 / k_terms) / ((1.0 - r2) / df)) if tested else math.nan
@@ -236,14 +274,14 @@ def _fit(frame: DataFrame, response: str, factor: str, numeric: list[str], quart
               .withColumn("t_value", F.try_divide("estimate", "std_error"))
               .withColumn("p_value", p_value("t_value")))
 
-    found = None
-    if quartiles:
+    def residuals(rows: DataFrame) -> DataFrame:
         fitted = _total([c * float(b) for c, b in zip(columns, beta) if b])
-        residuals = (frame.join(levels.select(factor, own.alias("_own")), factor)
-                     .select((columns[p] - fitted - F.col("_own")).alias("residual")))
-        found = [float(q) for q in quantiles(residuals, "residual", [0.0, 0.25, 0.5, 0.75, 1.0])]
+        return (rows.join(levels.select(factor, own.alias("_own")), factor)
+                .withColumn("residual", columns[p] - fitted - F.col("_own")))
+
     return LinearFit(
-        intercept=intercept, levels=others, numeric=terms, n=n, df=df, k=k_terms, residual_quartiles=found,
+        intercept=intercept, levels=others, numeric=terms, n=n, df=df, k=k_terms, residual_quartiles=None,
         residual_se=math.sqrt(sigma2), r_squared=float(r2),
         adj_r_squared=float(1.0 - (1.0 - r2) * (n - 1) / df) if df > 0 else math.nan,
-        f_statistic=float(f_stat), f_p_value=f_upper_p(f_stat, k_terms, df) if tested else math.nan)
+        f_statistic=float(f_stat), f_p_value=f_upper_p(f_stat, k_terms, df) if tested else math.nan,
+        residuals=residuals)

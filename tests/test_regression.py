@@ -10,6 +10,7 @@ import pytest
 
 from pitchcraft import jobs
 from pitchcraft.functions.stats import f_upper_p, t_two_sided_p
+from pitchcraft.operators.joins import join_spin
 from pitchcraft.operators.quantiles import order_statistics, quantiles
 from pitchcraft.plans import enrich, regression
 
@@ -74,6 +75,40 @@ def test_fit_matches_numpy(spark, tables_dir):
     assert regression.INTERCEPT not in imp and len(imp) == len(b) - 1
 
 
+def test_a_repeated_key_adds_no_pairs(spark):
+    """Made-up deliveries: one key has 300 pitches and 200 readings, which is 60,000 matches."""
+    rng = np.random.default_rng(3)
+    pitches = pd.DataFrame({c: rng.normal(size=500) for c in regression.NUMERIC_TERMS})
+    pitches["estimated_woba_using_speedangle"] = pitches["estimated_woba_using_speedangle"].map(repr)
+    pitches["pitch_name"] = np.where(rng.random(500) < 0.5, "Slider", "Cutter")
+    pitches["batter"] = np.where(np.arange(500) < 300, 1, np.arange(500))
+    spin = pd.DataFrame({"batter": [1] * 200 + list(range(280, 480)), "release_spin_direction": rng.integers(0, 360, 400).astype(float)})
+    frames = [spark.createDataFrame(f).selectExpr("1L AS game_pk", "batter", "CAST(NULL AS BIGINT) AS pitcher", "1 AS pitch_number",
+                                                  "1 AS inning", *[c for c in f.columns if c != "batter"],
+                                                  *(["'s' AS sensor", "current_timestamp() AS loaded_at"] if f is spin else []))
+              for f in (pitches, spin)]
+    listed = enrich.model_frame(join_spin(*frames))
+    counted = enrich.counted_model_frame(*frames)
+    assert listed.count() > 60_000 and counted.count() <= 500
+    want = regression.fit(listed, quartiles=True)
+    fit = regression.fit(counted, weight="readings", spread="direction_spread")
+    quartiles = fit.quartiles(enrich.counted_directions(*frames), weight="readings")
+    assert (fit.n, fit.df, fit.k) == (want.n, want.df, want.k)
+    np.testing.assert_allclose(quartiles, want.residual_quartiles, rtol=1e-9)
+    for name in ("residual_se", "r_squared", "adj_r_squared", "f_statistic"):
+        assert getattr(fit, name) == pytest.approx(getattr(want, name), rel=1e-7)
+    terms, others = _terms(fit, spark), _terms(want, spark)
+    for name in others:
+        assert tuple(terms[name])[1:] == pytest.approx(tuple(others[name])[1:], rel=1e-7)
+
+
+def test_the_three_jobs_share_one_fit(spark, tables_dir, monkeypatch):
+    terms = jobs.ols_fit(spark, tables_dir).collect()
+    monkeypatch.setattr(regression, "fit", None)        # from here on nothing may be fitted
+    assert jobs.ols_importance(spark, tables_dir).count() == len(terms) - 1
+    assert jobs.ols_summary(spark, tables_dir).first()["k"] == len([t for t in terms if t.estimate is not None]) - 1
+
+
 def _made_up_frame(spark, **more):
     """Random rows ``x, z, y, g`` with further numeric columns computed from ``x`` and noise."""
     rng = np.random.default_rng(7)
@@ -124,5 +159,8 @@ def test_exact_quantiles_with_ties_and_small_buckets(spark):
     got = order_statistics(df, "v", ranks, bins=4)
     assert got == {r: ordered[r] for r in ranks}
     assert order_statistics(df, "v", ranks) == {r: ordered[r] for r in ranks}
+    assert order_statistics(df, "v", ranks, bins=4, fetched=10) == got
+    twice = df.groupBy("v").count()
+    assert order_statistics(twice, "v", ranks, weight="count", fetched=3) == got
     assert quantiles(df, "v", [0.5, 0.25], bins=8) == pytest.approx(
         list(np.quantile(ordered, [0.5, 0.25])))
