@@ -48,6 +48,15 @@ def discard(*stored: DataFrame) -> None:
         remove_own_folder(frame.sparkSession, frame.scratch_folder)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Has Spark delete the shuffle files of finished jobs now rather than some time later.
+
+    It deletes them once the driver's JVM has collected what refers to them.  After a large
+    shuffle whose result is stored, this keeps the next one from needing as much disk again.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches into runs of rows whose text has about ``max_bytes``.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcraft.llm.frames import body, discard, documents, materialise, slices
+from pitchcraft.llm.frames import body, discard, documents, free_shuffles, materialise, slices
 from pitchcraft.llm.links import components
 
 WORDS = 5
@@ -326,6 +326,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
     shared = materialise(shared_signatures(docs, percent, max(1, math.ceil(1.3 * total / PART_SIGNATURES))),
                          "near-copies-signatures")
+    free_shuffles(docs.sparkSession)
     nodes = found.filter("n_shingles > 0").groupBy("name").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch"),
         F.first("least").alias("least"))
@@ -347,6 +348,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("text"))
                        .join(wanted, "doc_id").select("name", "text")
                        .mapInArrow(full, "name long, size long, cells binary, shingles binary"), "near-copies-shingles")
+    free_shuffles(docs.sparkSession)
     sketches = nodes.select("name", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     likely = nodes.select("name", F.posexplode("least").alias("order", "least"))
     first = likely.groupBy("order", "least").agg(
