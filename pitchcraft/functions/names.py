@@ -45,17 +45,19 @@ def clean_names(raw: Iterable[str | None]) -> list[str | None]:
     passed over.  A missing cell (padding) stays ``None``.
     """
     taken: set[str] = set()
+    last: dict[str, int] = {}           # the number that a name was given last
     out: list[str | None] = []
     for r in raw:
         if r is None:
             out.append(None)
             continue
         name = base = clean_name(r)
-        n = 1
+        n = last.get(base, 1)
         while name in taken:
             n += 1
             name = f"{base}_{n}"
         taken.add(name)
+        last[base] = n
         out.append(name)
     return out
 

@@ -335,13 +335,12 @@ def html_first_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ballot_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header cells of each page's first table with their clean names."""
-    return ballots.ballot_headers(html_first_table(spark, tables_dir))
+    return ballots.ballot_headers(tables.ballot_pages(spark, tables_dir))
 
 
 def ballot_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct header layouts across stored pages."""
-    return ballots.ballot_layouts(html_first_table(spark, tables_dir),
-                                  tables.ballot_pages(spark, tables_dir))
+    return ballots.ballot_layouts(tables.ballot_pages(spark, tables_dir))
 
 
 def ballot_table(spark: SparkSession, tables_dir: str) -> DataFrame:

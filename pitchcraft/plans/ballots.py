@@ -6,9 +6,8 @@ finds its header row, cleans the header into column names and spreads the
 candidate rows over a fixed set of named columns, so that all years and page
 layouts land in one table.
 
-Shuffles are on ``page_id`` only, and they carry extracted cells, not HTML:
-the header row, the header names and the candidate rows of a page all meet in
-the same partition.
+Each page is parsed where it is read and its table stays in one row until the candidates
+are spread out.  The only shuffle, by address, carries these tables and never HTML.
 """
 
 from __future__ import annotations
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
 from pitchcraft.functions.names import clean_header_udf
-from pitchcraft.operators.joins import dimension_join
-from pitchcraft.sources.html_tables import html_first_table
+from pitchcraft.sources.html_tables import page_tables, spread_cells
 
 # Cleaned header names whose output column has another name.
 RENAMES = {
@@ -48,51 +46,40 @@ BALLOT_COLUMNS = (["page_id", "row_idx", "year", "url"]
 REQUIRED_SOURCE_COLUMNS = ("name", "percent_vote")
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """The page rule: fetched with status 200 and a document, latest per url.
+def chosen_tables(pages: DataFrame) -> DataFrame:
+    """The tables of the pages to use: fetched with status 200 and a document, latest per url.
 
-    The latest fetch (greatest ``fetched_at``, then ``page_id``) is chosen from
-    the light columns first and the pages are then semi-joined to the chosen
-    ids, so the HTML is not carried through an aggregation.  Where the
-    ids are few bytes they are broadcast and the HTML is not shuffled at all.
+    Every such page is parsed where it is read, and the latest fetch (greatest
+    ``fetched_at``, then ``page_id``) is chosen among the parsed tables.  So documents are
+    read once and never shuffled.
     """
-    ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-    latest = (ok.groupBy("url")
-              .agg(F.max(F.struct("fetched_at", "page_id")).alias("_best"))
-              .select(F.col("_best.page_id").alias("_pid")))
-    return dimension_join(ok, latest, ok["page_id"] == latest["_pid"], how="left_semi")
+    ok = page_tables(pages.filter(F.col("http_status") == 200), keep=("url", "year", "fetched_at"))
+    table = F.struct("page_id", "year", "has_table", "width", "rows")
+    latest = ok.groupBy("url").agg(F.max_by(table, F.struct("fetched_at", "page_id")).alias("table"))
+    return latest.select("url", "table.*")
 
 
-def with_header_row(rows: DataFrame) -> DataFrame:
-    """Marks each page's header row and attaches its cells to every row.
+def header_row(rows: str = "rows") -> Column:
+    """The number of a table's header row: 1 below a banner of ``th`` cells only, else 0."""
+    banner = F.exists(rows, lambda r: (r["row_idx"] == 0) & r["all_th"])
+    return F.when(banner, 1).otherwise(0)
 
-    The header is row 1 when row 0 consists of ``th`` cells only (a banner over
-    the header), else row 0.  Both window expressions share one partitioning by
-    page, so this costs a single shuffle of the extracted rows.
-    """
-    w = Window.partitionBy("page_id")
-    hr = F.coalesce(F.max(F.when(F.col("row_idx") == 0, F.col("all_th").cast("int"))).over(w),
-                    F.lit(0))
-    out = rows.withColumn("header_row", hr)
-    return out.withColumn(
-        "header_cells",
-        F.first(F.when(F.col("row_idx") == F.col("header_row"), F.col("cells")),
-                ignorenulls=True).over(w),
-    )
 
+def with_headers(tables: DataFrame) -> DataFrame:
+    """Adds each table's ``header_row``, its cells as ``header_cells`` and their clean ``names``.
 
-def page_headers(rows: DataFrame) -> DataFrame:
-    """One row per page: ``page_id``, raw ``header_cells`` and cleaned ``names``."""
-    marked = with_header_row(rows)
-    heads = marked.filter(F.col("row_idx") == F.col("header_row")).select(
-        "page_id", "header_cells")
-    return heads.withColumn("names", clean_header_udf("header_cells"))
+    Tables without a header row are left out.
+    """
+    found = tables.withColumn("header_row", header_row())
+    own = F.get(F.filter("rows", lambda r: r["row_idx"] == F.col("header_row")), F.lit(0))
+    found = found.withColumn("header", own).filter(F.col("header").isNotNull())
+    found = found.withColumn("header_cells", spread_cells(F.col("header.cells"), F.col("width"))).drop("header")
+    return found.withColumn("names", clean_header_udf("header_cells"))
 
 
-def ballot_headers(rows: DataFrame) -> DataFrame:
+def ballot_headers(pages: DataFrame) -> DataFrame:
     """One row per header cell of each page: position, raw text, clean name."""
-    heads = page_headers(rows)
-    cells = heads.select(
+    cells = with_headers(page_tables(pages)).select(
         "page_id",
         F.posexplode(F.arrays_zip(F.col("header_cells").alias("raw"),
                                   F.col("names").alias("clean"))),
@@ -103,38 +90,32 @@ def ballot_headers(rows: DataFrame) -> DataFrame:
     ).filter(F.col("raw_name").isNotNull())
 
 
-def ballot_layouts(rows: DataFrame, pages: DataFrame) -> DataFrame:
+def ballot_layouts(pages: DataFrame) -> DataFrame:
     """Distinct header layouts (ordered clean names) with their page count and years."""
-    heads = page_headers(rows).select(
-        "page_id", F.filter("names", lambda n: n.isNotNull()).alias("columns"))
-    years = pages.select("page_id", "year")
-    j = heads.join(years, "page_id")
-    return j.groupBy("columns").agg(
+    heads = with_headers(page_tables(pages, keep=("year",))).select(
+        "year", F.filter("names", lambda n: n.isNotNull()).alias("columns"))
+    return heads.groupBy("columns").agg(
         F.count(F.lit(1)).alias("pages"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
 
 
-def candidate_rows(rows: DataFrame) -> DataFrame:
+def candidate_rows(tables: DataFrame) -> DataFrame:
     """Rows after the header row, with a ``cell`` map from clean name to text.
 
-    One partitioning by page does all the work: the window of
-    :func:`with_header_row` puts the page's header cells on every row, and the
-    names are cleaned from them in place (the vectorised cleaner cleans each
-    distinct header of a batch once).  No join brings the header back, so the
-    pages are parsed once.  Columns of ``rows`` beyond the extracted ones (page
-    attributes) pass through.
+    A page's names are cleaned once and reach its rows when these are spread out, without
+    a shuffle.  Page attributes such as ``url`` pass through.
     """
-    extra = [c for c in rows.columns if c not in ("page_id", "row_idx", "all_th", "cells")]
-    marked = with_header_row(rows)
-    data = marked.filter(F.col("row_idx") > F.col("header_row")).select(
-        "page_id", "row_idx", "cells",
-        (F.col("cells") == F.col("header_cells")).alias("repeats_header"),
-        clean_header_udf("header_cells").alias("names"), *extra)
+    extra = [c for c in tables.columns if c not in ("page_id", "has_table", "width", "rows")]
+    data = with_headers(tables).select(
+        "page_id", "width", "header_row", "header_cells", "names", *extra, F.explode("rows").alias("row"))
+    data = data.filter(F.col("row.row_idx") > F.col("header_row")).withColumn(
+        "cells", spread_cells(F.col("row.cells"), F.col("width")))
     pairs = F.arrays_zip(F.col("names").alias("k"), F.col("cells").alias("v"))
     cell = F.map_from_entries(F.filter(pairs, lambda e: e["k"].isNotNull()))
-    return data.select("page_id", "row_idx", cell.alias("cell"), "repeats_header", *extra)
+    return data.select("page_id", F.col("row.row_idx").alias("row_idx"), cell.alias("cell"),
+                       (F.col("cells") == F.col("header_cells")).alias("repeats_header"), *extra)
 
 
 def ballot_table(pages: DataFrame) -> DataFrame:
@@ -153,8 +134,7 @@ def ballot_table(pages: DataFrame) -> DataFrame:
 
 def _ballot_rows(pages: DataFrame) -> DataFrame:
     """The candidate table with ``repeats_header``: the row repeats the header's text."""
-    used = usable_pages(pages)
-    j = candidate_rows(html_first_table(used, keep=("year", "url")))
+    j = candidate_rows(chosen_tables(pages))
     raw_name = F.col("cell")["name"]
     cols = [F.col("page_id"), F.col("row_idx").cast("int").alias("row_idx"),
             F.col("year"), F.col("url")]
@@ -205,8 +185,7 @@ def name_cleaning(pages: DataFrame) -> DataFrame:
     the first ``X-`` and ``HOF``, the white-space squish and the reading of
     ``"77.9%"`` as 77.9) can be checked row by row on every stored page.
     """
-    used = usable_pages(pages)
-    cand = candidate_rows(html_first_table(used.select("page_id", "html")))
+    cand = candidate_rows(chosen_tables(pages))
     raw_name, raw_pct = F.col("cell")["name"], F.col("cell")["percent_vote"]
     return cand.select(
         "page_id", F.col("row_idx").cast("int").alias("row_idx"),
@@ -257,35 +236,27 @@ def ballot_fetch_quality(pages: DataFrame) -> DataFrame:
     """Per year: stored pages, failed fetches, pages without a table, used pages
     and candidate rows.
 
-    One extraction pass over the pages that have a document; per page only the
-    row count and the shape of row 0 are kept, which gives both "has a table"
-    and the number of candidate rows without building the candidate table.
+    Documents are read and parsed once; of each page only whether it has a table and the
+    number of its candidate rows go on.
     """
-    has_doc = (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
-    docs = pages.filter(has_doc).select("page_id", "html")
-    rows = html_first_table(docs)
-    per_page = rows.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.max(F.when(F.col("row_idx") == 0, F.col("all_th").cast("int"))),
-                   F.lit(0)).alias("header_row"),
-    ).select(
-        F.col("page_id").alias("_pid"),
-        F.greatest(F.col("n_rows") - F.col("header_row") - 1, F.lit(0)).alias("n_cand"),
-    )
-    chosen = usable_pages(pages).select(F.col("page_id").alias("_chosen"))
-    light = pages.select("page_id", "year", "http_status",
-                         (F.col("html").isNull() | (F.col("html") == "")).alias("no_doc"))
-    j = (light.join(per_page, light["page_id"] == per_page["_pid"], "left")
-              .join(chosen, light["page_id"] == chosen["_chosen"], "left"))
-    has_table = F.col("_pid").isNotNull()
-    used = F.col("_chosen").isNotNull() & has_table
-    failed = (F.col("http_status") != 200) | F.col("no_doc")
-    return j.groupBy("year").agg(
+    status, html = F.col("http_status"), F.col("html")
+    read = page_tables(
+        pages.select("page_id", "url", "year", "fetched_at", (status == 200).alias("fetched"), html.isNotNull().alias("stored"),
+                     F.coalesce(html, F.lit("")).alias("html")).withColumn("filled", F.col("html") != ""),
+        keep=("url", "year", "fetched_at", "fetched", "stored", "filled"))
+    parsed = read.select(
+        "year", "url", "has_table", (F.coalesce("fetched", F.lit(False)) & F.col("stored")).alias("usable"),
+        (F.coalesce("fetched", F.lit(False)) & F.col("filled")).alias("sound"),
+        F.struct("fetched_at", "page_id").alias("fetch"),
+        F.size(F.filter("rows", lambda r: r["row_idx"] > header_row())).cast("long").alias("found"))
+    latest = F.max(F.when(F.col("usable"), F.col("fetch"))).over(Window.partitionBy("url"))
+    used = F.col("usable") & F.col("has_table") & (F.col("fetch") == F.col("latest"))
+    return parsed.withColumn("latest", latest).groupBy("year").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(failed, 1)).alias("failed"),
-        F.count(F.when(~failed & ~has_table, 1)).alias("no_table"),
+        F.count(F.when(~F.col("sound"), 1)).alias("failed"),
+        F.count(F.when(F.col("sound") & ~F.col("has_table"), 1)).alias("no_table"),
         F.count(F.when(used, 1)).alias("used"),
-        F.coalesce(F.sum(F.when(used, F.col("n_cand"))), F.lit(0)).cast("long").alias("candidates"),
+        F.coalesce(F.sum(F.when(used, F.col("found"))), F.lit(0)).alias("candidates"),
     )
 
 

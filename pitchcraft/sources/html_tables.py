@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from pitchcraft.workers import ship_package
 
-ROW_SCHEMA = "row_idx int, all_th boolean, cells array<string>"
+ROW_TYPE = "struct<row_idx:int, all_th:boolean, cells:array<struct<text:string, span:int>>>"
+TABLE_SCHEMA = f"has_table boolean, width int, rows array<{ROW_TYPE}>"
 UDTF_NAME = "pitchcraft_first_html_table"
+# Markup that asks for a row of more cells is broken, and the row is left out.
+WIDEST_ROW = 100_000
 
 
 class _FirstTableDone(Exception):
@@ -36,18 +39,16 @@ class FirstTableParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.depth = 0          # nesting depth of tables, 1 inside the first table
         self.started = False
-        self.rows: list[tuple[list[str], list[bool]]] = []
-        self._row: tuple[list[str], list[bool]] | None = None
+        self.rows: list[tuple[list[tuple[str, int]], list[bool]]] = []     # each cell once, with its span
+        self._row: tuple[list[tuple[str, int]], list[bool]] | None = None
         self._cell: list[str] | None = None
         self._cell_is_th = False
         self._cell_span = 1
 
     def _close_cell(self) -> None:
         if self._cell is not None and self._row is not None:
-            text = "".join(self._cell).strip()
-            for _ in range(self._cell_span):
-                self._row[0].append(text)
-                self._row[1].append(self._cell_is_th)
+            self._row[0].append(("".join(self._cell).strip(), self._cell_span))
+            self._row[1].append(self._cell_is_th)
         self._cell = None
 
     def _close_row(self) -> None:
@@ -104,41 +105,34 @@ class FirstTableParser(HTMLParser):
             self._cell.append(data)
 
 
-def first_table_rows(html: str | None) -> list[tuple[int, bool, list[str | None]]]:
-    """``(row_idx, all_th, cells)`` for the first table of a document.
+def first_table(html: str | None) -> tuple[bool, int, list[tuple[int, bool, list[tuple[str, int]]]]]:
+    """Whether a document has a table, the width of the first one, and its rows.
 
-    Cells repeat for ``colspan``; rows shorter than the widest row are padded
-    with ``None``.  A document without a table gives no rows, and malformed
-    markup never raises: an unfinished table yields the rows read so far.
+    A row is ``(row_idx, all_th, cells)``, and a cell its text and ``colspan``.  Malformed
+    markup never raises: an unfinished table has the rows read so far, and rows wider than
+    ``WIDEST_ROW`` are left out.
     """
-    if not html:
-        return []
     parser = FirstTableParser()
     try:
-        parser.feed(html)
+        parser.feed(html or "")
         parser.close()
     except _FirstTableDone:
         pass
     except Exception:  # malformed markup: keep what was read
         pass
-    if not parser.started:
-        return []
-    if parser._row is not None:
-        parser._close_row()
-    width = max((len(cells) for cells, _ in parser.rows), default=0)
-    out = []
-    for i, (cells, kinds) in enumerate(parser.rows):
-        padded: list[str | None] = list(cells) + [None] * (width - len(cells))
-        out.append((i, bool(kinds) and all(kinds), padded))
-    return out
-
-
-@udtf(returnType=ROW_SCHEMA)
+    parser._close_row()
+    widths = [sum(span for _, span in cells) for cells, _ in parser.rows]
+    rows = [(i, bool(kinds) and all(kinds), cells)
+            for i, ((cells, kinds), width) in enumerate(zip(parser.rows, widths)) if width <= WIDEST_ROW]
+    return parser.started, max((w for w in widths if w <= WIDEST_ROW), default=0), rows
+
+
+@udtf(returnType=TABLE_SCHEMA)
 class FirstHtmlTable:
-    """Table function: the rows of the first table of one page."""
+    """Table function: the first table of one page, in one row."""
 
     def eval(self, html: str | None):
-        yield from first_table_rows(html)
+        yield first_table(html)
 
 
 def register(spark: SparkSession) -> None:
@@ -148,13 +142,13 @@ def register(spark: SparkSession) -> None:
     spark.udtf.register(UDTF_NAME, FirstHtmlTable.asDeterministic())
 
 
-def html_first_table(pages: DataFrame, key: str = "page_id", html: str = "html",
-                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per row of each page's first table: key, row_idx, all_th, cells.
+def page_tables(pages: DataFrame, key: str = "page_id", html: str = "html",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per page with a document: key, the ``keep`` columns, has_table, width, rows.
 
-    Columns named in ``keep`` (light page attributes such as year or address)
-    are repeated on every row, so callers need not join them back.  Pages with
-    a NULL document or without a table give no rows.
+    A page's table stays in one row until its rows are needed, so whatever belongs to the
+    whole page, such as its header, reaches them without a shuffle.  Cells are listed once,
+    with their span.
     """
     spark = pages.sparkSession
     register(spark)
@@ -162,8 +156,24 @@ def html_first_table(pages: DataFrame, key: str = "page_id", html: str = "html",
                        F.col(html).alias("_html"))
     kept = "".join(f", p.`{c}`" for c in keep)
     out = spark.sql(
-        f"SELECT p._key, t.row_idx, t.all_th, t.cells{kept} "
+        f"SELECT p._key{kept}, t.has_table, t.width, t.rows "
         f"FROM {{src}} p, LATERAL {UDTF_NAME}(p._html) t WHERE p._html IS NOT NULL",
         src=src,
     )
     return out.withColumnRenamed("_key", key)
+
+
+def spread_cells(cells: Column, width: Column) -> Column:
+    """The texts of a row's cells, each as often as it spans columns, padded with NULL to ``width``."""
+    texts = F.flatten(F.transform(cells, lambda c: F.array_repeat(c["text"], c["span"])))
+    return F.concat(texts, F.array_repeat(F.lit(None).cast("string"), width - F.size(texts)))
+
+
+def html_first_table(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
+    """One row per row of each page's first table: key, row_idx, all_th, cells.
+
+    Cells repeat for ``colspan``; rows shorter than the table's widest row are padded with
+    NULL.  Pages with a NULL document or without a table give no rows.
+    """
+    rows = page_tables(pages, key, html).select(key, "width", F.explode("rows").alias("row"))
+    return rows.select(key, "row.row_idx", "row.all_th", spread_cells(F.col("row.cells"), F.col("width")).alias("cells"))

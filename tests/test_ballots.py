@@ -12,7 +12,7 @@ from pitchcraft.functions.names import clean_name, clean_names
 from pitchcraft.plans import ballots
 from pitchcraft.plans import ballots_sql as S
 from pitchcraft.sources import tables
-from pitchcraft.sources.html_tables import first_table_rows, html_first_table
+from pitchcraft.sources.html_tables import first_table, html_first_table
 from pitchcraft.sources.tables import BALLOT_PAGE_SCHEMA
 from tests.compare import assert_same_rows, spark_rows
 
@@ -21,20 +21,25 @@ def test_first_table_rows_handles_odd_markup():
     html = ("<p>intro</p><table><tr><th colspan='2'>A</th></tr>"
             "<tr><td>1<td>x&nbsp;HOF <table><tr><td>in</td></tr></table></td><td> 3 </td></tr>"
             "<tr><td>z</table><table><tr><td>second</td></tr></table>")
-    assert first_table_rows(html) == [
-        (0, True, ["A", "A", None]),
-        (1, False, ["1", "x\xa0HOF in", "3"]),
-        (2, False, ["z", None, None]),
-    ]
+    assert first_table(html) == (True, 3, [
+        (0, True, [("A", 2)]),
+        (1, False, [("1", 1), ("x\xa0HOF in", 1), ("3", 1)]),
+        (2, False, [("z", 1)]),
+    ])
+
+
+def test_cells_are_repeated_and_padded(spark):
+    pages = spark.createDataFrame([(1, "<table><tr><th colspan='2'>A</th></tr><tr><td>1<td>2<td>3</table>")], "page_id long, html string")
+    assert [tuple(r) for r in html_first_table(pages).orderBy("row_idx").collect()] == [
+        (1, 0, True, ["A", "A", None]), (1, 1, False, ["1", "2", "3"])]
 
 
 def test_no_table_and_broken_markup():
-    assert first_table_rows("<html><body><p>No election was held.</p></body></html>") == []
-    assert first_table_rows(None) == []
-    assert first_table_rows("") == []
+    for html in ("<html><body><p>No election was held.</p></body></html>", None, ""):
+        assert first_table(html) == (False, 0, [])
     # An unfinished table yields the rows read so far; a bogus colspan counts as 1.
-    assert first_table_rows("<table><tr><td colspan='x'>a</td><td colspan='0'>b") == [
-        (0, False, ["a", "b"])]
+    assert first_table("<table><tr><td colspan='x'>a</td><td colspan='0'>b") == (
+        True, 2, [(0, False, [("a", 1), ("b", 1)])])
 
 
 def test_clean_names():
@@ -112,12 +117,11 @@ def test_ballot_table_rules(spark):
 
 def test_headers_layouts_and_quality(spark):
     pages = _pages(spark)
-    rows = html_first_table(pages.select("page_id", "html"))
-    heads = ballots.ballot_headers(rows).filter("page_id = 1").orderBy("position").collect()
+    heads = ballots.ballot_headers(pages).filter("page_id = 1").orderBy("position").collect()
     assert [h.raw_name for h in heads] == HEADER_NEW
     assert [h.clean_name for h in heads][9:15] == ["g", "ops", "ops_2", "era", "era_2", "g_2"]
     layouts = {tuple(r.columns): (r.pages, r.first_year, r.last_year)
-               for r in ballots.ballot_layouts(rows, pages).collect()}
+               for r in ballots.ballot_layouts(pages).collect()}
     assert len(layouts) == 2 and sorted(layouts.values()) == [(1, 2001, 2001), (2, 1950, 1951)]
     q = {r.year: tuple(r)[1:] for r in ballots.ballot_fetch_quality(pages).collect()}
     assert q == {2001: (1, 0, 0, 1, 4), 1950: (2, 1, 0, 1, 1), 1951: (2, 0, 1, 0, 0),
@@ -197,16 +201,33 @@ def test_name_cleaning_shows_each_step(spark):
     assert steps[(1, 4)].raw_name == "Bo (HOF)" and steps[(1, 4)].name == "Bo ()"
 
 
-def test_page_rule_same_with_and_without_broadcast(spark, tables_dir):
+def test_documents_are_read_once_and_not_shuffled(spark, tables_dir):
     pages = tables.ballot_pages(spark, tables_dir)
-    small = sorted(spark_rows(ballots.usable_pages(pages).select("page_id")))
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = sorted(spark_rows(ballots.usable_pages(pages).select("page_id")))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert small and small == shuffled
+    for job in (ballots.ballot_table, ballots.ballot_fetch_quality):
+        plan = job(pages)._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+        reads = [line for line in plan.splitlines() if "FileScan" in line and "html" in line]
+        assert len(reads) == 1
+        assert plan.count("Exchange") <= 2
+
+
+def test_the_latest_usable_fetch_is_chosen(spark, tables_dir, duck):
+    found = ballots.chosen_tables(tables.ballot_pages(spark, tables_dir)).select("page_id").collect()
+    want = duck.execute("""SELECT page_id FROM ballot_pages WHERE http_status = 200 AND html IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1""").fetchall()
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_endless_spans_and_empty_tables(spark):
+    t0 = dt.datetime(2026, 5, 1)
+    wide = "<table><tr><td>Name</td><td>%vote</td></tr><tr><td colspan='1000000000'>x</td></tr><tr><td>Al</td><td>5%</td></tr></table>"
+    many = "<table><tr>" + "<th colspan='90000'>Same</th>" + "</tr></table>"
+    pages = spark.createDataFrame([(1, "a", 2000, t0, 200, wide), (2, "b", 2000, t0, 200, "<table></table>"),
+                                   (3, "c", 2000, t0, 200, many), (4, "d", 2000, t0, 200, "none")], BALLOT_PAGE_SCHEMA)
+    rows = html_first_table(pages).filter("page_id = 1").orderBy("row_idx").collect()
+    assert [(r.row_idx, r.cells) for r in rows] == [(0, ["Name", "%vote"]), (2, ["Al", "5%"])]
+    assert [r.name for r in ballots.ballot_table(pages).collect()] == ["Al"]
+    assert tuple(ballots.ballot_fetch_quality(pages).first()) == (2000, 4, 0, 1, 3, 1)
+    assert clean_names(["Same"] * 90_000)[-1] == "same_90000"
 
 
 def test_vote_trajectory_against_brute_force(spark):
