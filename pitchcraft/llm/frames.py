@@ -48,13 +48,12 @@ def discard(*stored: DataFrame) -> None:
         remove_own_folder(frame.sparkSession, frame.scratch_folder)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Has Spark delete the shuffle files of finished jobs now rather than some time later.
+def broadcast_if_small(stored: DataFrame, most_rows: int = 250_000) -> DataFrame:
+    """Marks a stored frame of a few numbers a row for broadcast if it has at most ``most_rows``.
 
-    It deletes them once the driver's JVM has collected what refers to them.  After a large
-    shuffle whose result is stored, this keeps the next one from needing as much disk again.
+    What it is joined to then needs no shuffle.  With more rows Spark joins as it sees fit.
     """
-    spark.sparkContext._jvm.System.gc()
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcraft.llm.frames import body, discard, documents, free_shuffles, materialise, slices
+from pitchcraft.llm.frames import body, broadcast_if_small, discard, documents, materialise, slices
 from pitchcraft.llm.links import components
 
 WORDS = 5
@@ -298,10 +298,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def cells(side: str, size: str, held: str) -> DataFrame:
         return sets.select(F.col("name").alias(side), F.col("size").alias(size), F.col("cells").alias(held))
 
-    near = materialise(pairs.join(cells("a", "n", "x"), "a").join(cells("b", "m", "y"), "b")
+    near = broadcast_if_small(materialise(pairs.join(cells("a", "n", "x"), "a").join(cells("b", "m", "y"), "b")
                        .select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("size"))
-                       .mapInArrow(possible, "a long, b long"), "near-copies-pairs")
-    return (near.withColumn("name", F.explode(F.array("a", "b"))).join(sets.select("name", "shingles"), "name")
+                       .mapInArrow(possible, "a long, b long").withColumn("name", F.explode(F.array("a", "b"))), "near-copies-pairs"))
+    return (near.join(sets.select("name", "shingles"), "name")
             .repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(compare, "a long, b long"))
 
 
@@ -326,7 +326,6 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
     shared = materialise(shared_signatures(docs, percent, max(1, math.ceil(1.3 * total / PART_SIGNATURES))),
                          "near-copies-signatures")
-    free_shuffles(docs.sparkSession)
     nodes = found.filter("n_shingles > 0").groupBy("name").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch"),
         F.first("least").alias("least"))
@@ -343,12 +342,10 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                                               pa.array([sets[i].tobytes() for i in right], pa.binary())],
                                              names=["name", "size", "cells", "shingles"])
 
-    # Stored by themselves, the ids are so few bytes that texts need no shuffle before there are millions.
     wanted = materialise(nodes.select("doc_id", "name"), "near-copies-wanted")
     sets = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("text"))
-                       .join(wanted, "doc_id").select("name", "text")
+                       .join(broadcast_if_small(wanted), "doc_id").select("name", "text")
                        .mapInArrow(full, "name long, size long, cells binary, shingles binary"), "near-copies-shingles")
-    free_shuffles(docs.sparkSession)
     sketches = nodes.select("name", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     likely = nodes.select("name", F.posexplode("least").alias("order", "least"))
     first = likely.groupBy("order", "least").agg(
