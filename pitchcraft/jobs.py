@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin, join_spin_counts
-from pitchcraft.plans import ballots, columns, election, enrich, exploration, quality, regression, reports, season
+from pitchcraft.plans import ballots, columns, election, enrich, exploration, quality, regression, reports, season, season_reports
 from pitchcraft.sources import csv_lines, html_tables, tables
 from pitchcraft.sources.pitch_table import PitchTable, weekly_loads
 from pitchcraft.storage import content_name, exists, new_run_dir, shared_dir, write_table
@@ -292,6 +292,26 @@ def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("game_pk", "at_bat_number", "pitch_number", "loaded_at", "reasons")
 
 
+def season_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every game lacks; also writes the list of games to fetch again."""
+    out = new_run_dir(spark, "season_completeness")
+    write_table(season_reports.season_completeness(
+        tables.games(spark, tables_dir), tables.pitches(spark, tables_dir), tables.spin_readings(spark, tables_dir)), f"{out}/games")
+    found = spark.read.parquet(f"{out}/games")
+    write_table(found.filter("fetch_again").select("game_pk"), f"{out}/fetch_again")
+    return found
+
+
+def release_height_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How direction, movement, contact and whiffs change with the height of release."""
+    return season_reports.release_height_effect(season_table(spark, tables_dir))
+
+
+def spin_axis_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each pitcher's spin directions lie from those that movement implies."""
+    return season_reports.spin_axis_gap(season_table(spark, tables_dir))
+
+
 # --- CSV exports ---------------------------------------------------------------
 
 def pitch_csv_load(spark: SparkSession, tables_dir: str) -> str:
