@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcraft.operators.joins import join_spin, join_spin_counts
-from pitchcraft.plans import ballots, columns, election, enrich, exploration, quality, regression, reports, season, season_reports
+from pitchcraft.plans import (ballots, columns, election, enrich, exploration, pitch_names, quality, regression, reports, season,
+                              season_reports)
 from pitchcraft.sources import csv_lines, html_tables, tables
 from pitchcraft.sources.pitch_table import PitchTable, weekly_loads
 from pitchcraft.storage import content_name, exists, new_run_dir, shared_dir, write_table
@@ -312,6 +313,26 @@ def spin_axis_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season_reports.spin_axis_gap(season_table(spark, tables_dir))
 
 
+def whiffs_above_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pitcher's whiffs by pitch type beside those that the flight of the pitches explains."""
+    return season_reports.whiffs_above_expected(season_table(spark, tables_dir))
+
+
+def pitch_type_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names every pitch that came without a name; returns the names given.
+
+    Also writes the season table with the names filled in, and the share of names that
+    come back right when some are hidden.
+    """
+    out = new_run_dir(spark, "pitch_type_fill")
+    rows = season_table(spark, tables_dir)
+    write_table(pitch_names.name_pitches(rows, rows.filter(~pitch_names.is_named())), f"{out}/given")
+    given = spark.read.parquet(f"{out}/given")
+    write_table(pitch_names.fill_names(rows, given), f"{out}/season")
+    write_table(pitch_names.names_recovered(rows), f"{out}/recovered")
+    return given
+
+
 # --- CSV exports ---------------------------------------------------------------
 
 def pitch_csv_load(spark: SparkSession, tables_dir: str) -> str:

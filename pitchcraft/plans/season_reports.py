@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcraft.functions import expressions as E
+from pitchcraft.operators.grouped_logistic import with_group_chances
 from pitchcraft.operators.joins import null_safe_left_join
 from pitchcraft.plans.quality import pitch_upsert
 from pitchcraft.sources.tables import SPIN_KEY
 
 HEIGHT_MEASURES = ("release_spin_direction", "pfx_x", "pfx_z", "xwoba", "whiff")
+FLIGHT_MEASURES = ("release_speed", "release_spin_rate", "release_extension", "release_pos_x", "release_pos_z", "pfx_x", "pfx_z")
 
 
 def _missing(number: str) -> Column:
@@ -111,3 +113,19 @@ def spin_axis_gap(season: DataFrame) -> DataFrame:
     return rows.select("pitcher", "pitch_name", gap(measured).alias("gap"), gap(360 - measured).alias("mirrored")).groupBy(
         "pitcher", "pitch_name").agg(F.count(F.lit(1)).alias("pitches"), F.avg("gap").alias("mean_gap"),
                                      F.avg(F.abs("gap")).alias("mean_abs_gap"), F.avg(F.abs("mirrored")).alias("mean_abs_gap_mirrored"))
+
+
+def whiffs_above_expected(season: DataFrame) -> DataFrame:
+    """Per pitcher, hand and pitch type, the whiffs beside those that speed, spin, release and movement explain.
+
+    Each hand and pitch type has a regression of its own over all its swings whose measures are
+    known.  ``expected_whiffs`` adds up the fitted chances of a pitcher's swings, so over all
+    pitchers expected and real whiffs are equally many.
+    """
+    keys = ["p_throws", "pitch_name"]
+    swings = season.filter(F.col("swing") == 1)
+    for measure in FLIGHT_MEASURES:
+        swings = swings.filter(_finite(measure))
+    chances = with_group_chances(swings.select("pitcher", *keys, "whiff", *FLIGHT_MEASURES), keys, "whiff", list(FLIGHT_MEASURES))
+    return chances.groupBy("pitcher", *keys).agg(
+        F.count(F.lit(1)).alias("swings"), F.sum("whiff").alias("whiffs"), F.sum("chance").alias("expected_whiffs"))
