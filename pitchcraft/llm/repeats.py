@@ -2,11 +2,12 @@
 
 Sorting all suffixes of a corpus only to compare their first 50 bytes is done
 here as in bucket-pointer refinement, with buckets that know their name without
-a global order.  Suffixes first fall into buckets by their first 28 bytes.  A
-bucket is refined by the buckets of later offsets: two 50-byte strings are equal
-if the buckets at offset 0 and at offset 22 are.  One suffix in about twelve is
-enough: of the 23 starts in every 50-byte string, the one with the least bucket
-name is its anchor, and equal strings have equal anchors.
+a global order.  Suffixes first fall into buckets by their first 7 bytes.  Then each
+suffix is told apart by the bucket that lies at a later offset, and the refined buckets
+serve the next refinement: 7 and 7 bytes make buckets of 14, those make buckets of
+28, and two of these, 22 bytes apart, buckets of 50.  Only one 28-byte bucket in about
+twelve is sent and sorted: of the 23 starts in every 50-byte string, the one with the least
+bucket name is its anchor, and equal strings have equal anchors.
 
 An anchor whose whole surroundings (every 50-byte string around it) exist in an
 earlier document is decided by bucket names alone.  Only where surroundings
@@ -48,9 +49,20 @@ def _sliding(x: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return best(held[:len(x) - size + 1], held[size - span:]) if size > span else held
 
 
-def _powers(count: int) -> list[np.ndarray]:
-    """The powers of the hash's factor and of its inverse."""
-    return [np.multiply.accumulate(np.full(count, x, np.uint64)) for x in (FACTOR, pow(FACTOR, -1, 1 << 64))]
+def _refined(buckets: np.ndarray, offset: int) -> np.ndarray:
+    """Buckets split by the bucket that lies ``offset`` bytes later."""
+    return _mixed(buckets[..., :-offset] * U(FACTOR) + buckets[..., offset:])
+
+
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    """The bucket of every 28-byte string along the last axis."""
+    held = codes.astype(np.uint64)
+    for offset in (1, 2, 3):                # 7 bytes fit into a number as they are
+        held = held[..., :-offset] | held[..., offset:] << U(8 * offset)
+    held = _mixed(held * U(FACTOR))
+    for offset in (7, 14):
+        held = _refined(held, offset)
+    return held
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -63,10 +75,7 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 class Anchors:
     """The anchors of texts that lie back to back in ``codes``, each ending at one of ``ends``."""
 
-    values = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64) * U(2) + U(1)
-
     def __init__(self, codes: np.ndarray, ends: np.ndarray):
-        self.powers, self.inverse = _powers(min(len(codes), SEGMENT) + 512)
         begins = np.concatenate([[0], ends[:-1]])
         found = [self._segment(codes, begins, ends, a) for a in range(0, len(codes), SEGMENT)]
         self.place, self.bucket, self.around = (np.concatenate(x) for x in zip(
@@ -80,9 +89,7 @@ class Anchors:
         own = codes[low:a + SEGMENT + 128]
         if len(own) < LENGTH:
             return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-        sums = np.zeros(len(own) + 1, np.uint64)
-        np.cumsum(self.values[own] * self.powers[:len(own)], out=sums[1:])
-        names = _mixed((sums[GRAM:] - sums[:-GRAM]) * self.inverse[:len(own) - GRAM + 1]) | U(1)
+        names = _buckets(own) | U(1)
         least = _sliding(names, REACH + 1, np.minimum)
         for end in ends[np.searchsorted(ends, low, "right"):np.searchsorted(ends, low + len(own), "left")].tolist():
             least[max(0, end - low - LENGTH + 1):max(0, end - low)] = 0         # these would cross into the next text
@@ -186,16 +193,14 @@ def _earliest(table: pa.Table) -> pa.Table:
 def _strings(table: pa.Table) -> pa.Table:
     """Which of the 50-byte strings around each anchor start in an earlier text, as a bit for each start."""
     rows = table.to_pylist()
-    buckets, ids, spans = _joined(rows, "buckets", np.uint64), _joined(rows, "ids", np.int64), _joined(rows, "spans", np.int64)
+    ids, spans = _joined(rows, "ids", np.int64), _joined(rows, "spans", np.int64)
     texts = _joined(rows, "around", np.uint8).reshape(len(ids), REACH + LENGTH)
-    sums = np.zeros((len(ids), REACH + LENGTH + 1), np.uint64)
-    powers, inverse = _powers(REACH + LENGTH)
-    np.cumsum(Anchors.values[texts] * powers, axis=1, out=sums[:, 1:])
+    step = 1 << 16
+    strings = np.concatenate([_refined(_buckets(texts[a:a + step]), REACH) for a in range(0, len(ids), step)])
     bits = np.zeros(len(ids), np.int64)
     for back in range(REACH + 1):
-        a = REACH - back
         rows_in = np.flatnonzero((spans // 64 >= back) & (spans % 64 >= LENGTH - back))
-        names = _mixed((sums[rows_in, a + LENGTH] - sums[rows_in, a]) * inverse[a]) ^ buckets[rows_in]
+        names = strings[rows_in, REACH - back]
         order = np.argsort(names)
         names, own = names[order], rows_in[order]
         if len(own):
@@ -241,7 +246,7 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     asked = blocks.join(_gathered(earliest, "earliest"), "block")
 
     def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("heads", pa.binary()), ("buckets", pa.binary()), ("ids", pa.binary()),
+        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("heads", pa.binary()), ("ids", pa.binary()),
                             ("spans", pa.binary()), ("around", pa.binary())])
         for batch in batches:
             for row in batch.to_pylist():
@@ -253,11 +258,11 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
                 wide = np.pad(b.codes, (REACH, LENGTH))
                 around = wide[a.place[at][:, None] + np.arange(REACH + LENGTH)]
                 yield pa.RecordBatch.from_pylist(list(_by_part(
-                    row["block"], a.bucket[at], parts, heads=open_.astype(np.int32), buckets=a.bucket[at],
-                    ids=b.least[open_], spans=spans, around=around)), schema)
+                    row["block"], a.bucket[at], parts, heads=open_.astype(np.int32), ids=b.least[open_],
+                    spans=spans, around=around)), schema)
 
     strings = materialise(
-        asked.mapInArrow(differing, "part long, block long, heads binary, buckets binary, ids binary, spans binary, around binary")
+        asked.mapInArrow(differing, "part long, block long, heads binary, ids binary, spans binary, around binary")
         .groupBy("part").applyInArrow(_strings, ANSWERS), "repeats-strings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,14 +65,6 @@ class EliasFano:
         span = int.from_bytes(self.low[first // 8:(first + self.low_bits + 7) // 8], "little")
         return (place - i) << self.low_bits | span >> first % 8 & (1 << self.low_bits) - 1
 
-    def values(self) -> np.ndarray:
-        """All values at once."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
-        high = (ones[:self.count] - np.arange(self.count)).astype(np.int64) << self.low_bits
-        low = np.unpackbits(np.frombuffer(self.low, np.uint8), bitorder="little",
-                            count=self.count * self.low_bits).reshape(self.count, self.low_bits)
-        return high + low.astype(np.int64) @ (np.int64(1) << np.arange(self.low_bits))
-
 
 BLOCKS = ("number long, n_tokens long, doc_ids array<long>, id_bytes int, ids binary, "
           "low_bits int, low binary, high binary, samples binary")
@@ -126,7 +118,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 names = row["doc_ids"]
-                ends = EliasFano(len(names), row["low_bits"], row["low"], row["high"], row["samples"]).values()
+                bounds = EliasFano(len(names), row["low_bits"], row["low"], row["high"], row["samples"])
+                ends = np.fromiter(map(bounds.select, range(len(names))), np.int64, len(names))
                 starts = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
                 parts = [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]

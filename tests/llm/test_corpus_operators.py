@@ -111,8 +111,11 @@ def test_repeated_passages(docs, texts):
 
 def test_passages_that_share_a_phrase_and_half_a_hash_stay(spark):
     """Made-up texts around one phrase; the upper 32 bits of the hashes of their surroundings are equal."""
-    rows = ["imxlckgkuqjdqtrwjwpharuktxhhpkdnpgxiliuyjortussrqrruarmrfsswvhrsxazjnrua",
-            "aykigqhqmzqghbmdstpcxouktxhhpkdnpgxiliuyjortussrqrkmppauvcsvjbpmftqpneiw"]
+    rows = ["qiuyjouaoluxfbxwwcbqubicdyfmwlghjzpxwnhxcxuwqlkvldgenwcsxipjpagjoeaubdxc",
+            "wdntyfhalspprlgboyvdzhicdyfmwlghjzpxwnhxcxuwqlkvldmwixjladcnktzyydkjpmwo"]
+    anchors = repeats.Anchors(np.frombuffer("".join(rows).encode(), np.uint8), np.array([72, 144]))
+    around = anchors.around[anchors.place % 72 == 22]
+    assert around[0] != around[1] and around[0] >> np.uint64(32) == around[1] >> np.uint64(32)
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     assert [r["kept_text"] for r in repeats.remove_repeats(docs).orderBy("doc_id").collect()] == rows
 
@@ -137,8 +140,7 @@ def test_token_files(spark, docs, texts, tmp_path):
 def test_elias_fano_select():
     values = np.sort(np.random.default_rng(1).integers(0, 50_000, 2_000))
     coded = token_files.EliasFano.of(values)
-    assert (coded.values() == values).all()
-    assert [coded.select(i) for i in range(0, 2_000, 7)] == values[::7].tolist()
+    assert [coded.select(i) for i in range(len(values))] == values.tolist()
 
 
 @pytest.mark.parametrize("weights", [None, {"s0": 3.0, "s1": 1.0}])
