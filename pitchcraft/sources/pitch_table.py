@@ -1,14 +1,15 @@
 """A stored pitch table with one row per pitch, kept current load by load.
 
-The table is a folder.  Games are dealt into blocks by their number, and each load writes
-anew only the blocks of its games, in a folder of its own below ``rows``.  Records below
-``loads`` then name the load, these blocks and what happened in each.  Readers take every
-block from the last load that wrote it, so a load takes effect as a whole when its records
-are there; what a broken job leaves is never read.  A load that is in the records is not
-applied again.
-
-One writer at a time may load into a table.  Folders that later loads replaced stay until
-their owner removes them.
+The table is a folder.  Each load writes only the pitches that it delivers, merged with the
+versions that the table held, in a folder of its own below ``rows``; a folder below
+``replaced`` lists the held versions that these take the place of.  So all loads together
+write no more rows than were delivered.  Games are dealt into blocks by their number, and
+records below ``loads`` then name the load, its blocks and what happened in each.  Readers
+take the rows of all recorded loads but those replaced, so a load takes effect as a whole
+when its records are there; what a broken job leaves is never read.  A load that is in the
+records is not applied again.
+
+One writer at a time may load into a table.  Replaced rows stay in their files.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("repeated_pitches", T.LongType()),
 ])
 STORED_SCHEMA = T.StructType([*PITCH_SCHEMA, T.StructField("versions", T.LongType())])
+# A stored version of a pitch: its key and the number of the load that wrote it.
+VERSION_SCHEMA = T.StructType([*[PITCH_SCHEMA[k] for k in PITCH_KEY], T.StructField("number", T.LongType())])
 
 
 class PitchTable:
@@ -48,14 +51,19 @@ class PitchTable:
 
     def current(self) -> DataFrame:
         """One row per pitch, with ``versions``, the number of its deliveries in all loads."""
-        return self._blocks({r[3] for r in self.records})
-
-    def _blocks(self, wanted: set[int]) -> DataFrame:
-        latest = {block: folder for _, _, folder, block, *_ in sorted(self.records, key=lambda r: r[0]) if block in wanted}
-        if not latest:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        return (self.spark.read.schema(STORED_SCHEMA)
-                .parquet(*[f"{self.folder}/rows/{folder}/block={block}" for block, folder in latest.items()]))
+        return self._versions().select(*STORED_SCHEMA.names)
+
+    def _versions(self) -> DataFrame:
+        """The rows of :meth:`current` with the ``number`` of the load that wrote each."""
+        folders = sorted({r[2] for r in self.records})
+        schema = T.StructType([*STORED_SCHEMA, VERSION_SCHEMA["number"]])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.folder}/rows/{f}" for f in folders])
+        if len(folders) == 1:
+            return rows
+        return _matching(rows, self.spark.read.schema(VERSION_SCHEMA).parquet(*[f"{self.folder}/replaced/{f}" for f in folders]),
+                         VERSION_SCHEMA.names, "left_anti")
 
     def report(self) -> DataFrame:
         """What each load did, in order.
@@ -88,31 +96,39 @@ class PitchTable:
         block = f"floor(game_pk / {GAMES_IN_BLOCK})"
         touched = {r[0] for r in pitches.selectExpr(block).distinct().collect()}
         others = [c for c in PITCH_COLUMNS if c not in (*PITCH_KEY, "loaded_at")]
+        if not touched:
+            return True
+        folder, number = uuid.uuid4().hex, max((r[0] for r in self.records), default=0) + 1
+        rows, replaced = f"{self.folder}/rows/{folder}", f"{self.folder}/replaced/{folder}"
+        # Which pitches are held is found by their keys, so that only their own rows travel.
+        held = self._versions()
+        _matching(held.filter(F.expr(block).isin(touched)).select(*VERSION_SCHEMA.names), pitches, PITCH_KEY, "left_semi").write.parquet(replaced)
+        held = _matching(held, self.spark.read.schema(VERSION_SCHEMA).parquet(replaced), VERSION_SCHEMA.names, "left_semi")
         sides = (pitches.selectExpr(*PITCH_COLUMNS, "1L AS versions", "true AS arrived")
-                 .union(self._blocks(touched).selectExpr("*", "false AS arrived")))
+                 .union(held.selectExpr(*STORED_SCHEMA.names, "false AS arrived")))
         merged = (sides.selectExpr(*PITCH_KEY, f"struct(loaded_at, {', '.join(others)}) AS row", "versions", "arrived")
                   .groupBy(*PITCH_KEY).agg(*map(F.expr, (
                       "max(row) AS kept", "max(row) FILTER (WHERE NOT arrived) AS held", "sum(versions) AS versions",
                       "sum(versions) FILTER (WHERE arrived) AS delivered"))))
-        change = f"""CASE WHEN delivered IS NULL THEN NULL WHEN held IS NULL THEN 'new'
+        change = f"""CASE WHEN held IS NULL THEN 'new'
                      WHEN {' AND '.join(f'kept.{c} <=> held.{c}' for c in others)} THEN 'repeated' ELSE 'corrected' END"""
-        folder = uuid.uuid4().hex
-        rows = f"{self.folder}/rows/{folder}"
-        (merged.selectExpr(*PITCH_KEY, "kept.*", "versions", "delivered", f"{change} AS change", f"{block} AS block")
-         .repartition("block").write.partitionBy("block").parquet(rows))
-        counts = (self.spark.read.parquet(rows).groupBy(F.col("block").cast("long")).agg(
-            F.coalesce(F.sum("delivered"), F.lit(0)),
-            *[F.count(F.when(F.col("change") == kind, 1)) for kind in ("new", "corrected", "repeated")]).collect()
-            if touched else [])
-        number = max((r[0] for r in self.records), default=0) + 1
+        (merged.selectExpr(*PITCH_KEY, "kept.*", "versions", "delivered", f"{change} AS change", f"{block} AS block", f"{number}L AS number")
+         .write.parquet(rows))
+        counts = self.spark.read.parquet(rows).groupBy("block").agg(
+            F.sum("delivered"), *[F.count(F.when(F.col("change") == kind, 1)) for kind in ("new", "corrected", "repeated")]).collect()
         records = [(number, name, folder, *r) for r in counts]
-        if records:
-            (self.spark.createDataFrame(records, RECORD_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(f"{self.folder}/loads"))
-            self.records += records
+        (self.spark.createDataFrame(records, RECORD_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.folder}/loads"))
+        self.records += records
         return True
 
 
+def _matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The rows with (``left_semi``) or without (``left_anti``) a match in ``others``; NULL matches NULL."""
+    others = others.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return rows.join(others, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], how)
+
+
 def weekly_loads(table: PitchTable, deliveries: DataFrame) -> DataFrame:
     """Merges deliveries into the table, one load for each week of arrival, and reports on all its weeks.
 

@@ -110,6 +110,12 @@ def test_loads_tell_new_corrected_and_repeated_pitches(spark, tmp_path):
     assert found == {(1, 1): ("95.0", 2), (1, 2): ("nan", 2), (1, 3): ("91.0", 2), (1, 4): ("80.0", 1), (900, 1): ("None", 2)}
     # Only the games of a load are written anew.
     assert {r[3] for r in table.records if r[0] == 2} == {0}
+    # And of these games only the load's own pitches.
+    second = next(r[2] for r in table.records if r[0] == 2)
+    table.load(rows((1, 4, 80.0, 5)), "three")
+    third = next(r[2] for r in table.records if r[0] == 3)
+    assert [spark.read.parquet(f"{table.folder}/rows/{f}").count() for f in (second, third)] == [4, 1]
+    assert table.current().count() == 5
 
 
 def test_weekly_loads(spark, tables_dir, duck):
