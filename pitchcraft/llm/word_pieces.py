@@ -2,10 +2,10 @@
 
 Texts are split into pieces (a word with the space before it, a run of signs and
 so on), and each block of texts lists its distinct pieces once.  Spark encodes a
-piece with higher-order functions: the fold starts with a bound between all of
-its bytes and takes away, step by step, the bound whose two neighbours join to
-the token of the lowest rank.  The ranks are one literal, an array of small maps
-found by a checksum.  Decoding puts the tokens' bytes back together.
+piece with higher-order functions: the fold starts with a part for each of its
+bytes and merges, step by step, the two neighbours that join to the token of the
+lowest rank.  The ranks are one literal, an array of small maps found by a
+checksum.  Decoding puts the tokens' bytes back together.
 """
 
 from __future__ import annotations
@@ -49,25 +49,34 @@ def rank_literal(ranks: dict[bytes, int]) -> Column:
 
 
 def encoded(piece: Column, ranks: Column) -> Column:
-    """The ids of a piece, given with one character for each byte."""
-
-    def rank(part: Column) -> Column:
-        return F.get(ranks, F.crc32(part.cast("binary")) % SLOTS)[part]
-
-    def merged(bounds: Column, _: Column) -> Column:
-        inner = F.sequence(F.lit(1), F.size(bounds) - 2)
-        best = F.array_min(F.transform(inner, lambda i: F.struct(
-            F.coalesce(rank(F.substring(piece, F.get(bounds, i - 1), F.get(bounds, i + 1) - F.get(bounds, i - 1))),
-                       F.lit(NO_RANK)).alias("rank"), F.get(bounds, i).alias("bound"))))
-        # Without a rank left, a bound of 0 at the end stops the fold.
-        step = F.transform(F.array(best), lambda b: F.when(b["rank"] < NO_RANK, F.array_remove(bounds, b["bound"]))
-                           .otherwise(F.array_append(bounds, F.lit(0))))
-        return F.when((F.size(bounds) < 3) | (F.element_at(bounds, -1) == 0), bounds).otherwise(F.get(step, F.lit(0)))
-
-    bounds = F.array_remove(F.aggregate(F.sequence(F.lit(1), F.length(piece)),
-                                        F.sequence(F.lit(1), F.length(piece) + 1), merged), 0)
-    return F.transform(F.arrays_zip(F.slice(bounds, 1, F.size(bounds) - 1).alias("a"), F.slice(bounds, 2, F.size(bounds)).alias("b")),
-                       lambda x: rank(F.substring(piece, x["a"], x["b"] - x["a"])))
+    """The ids of a piece, given with one character for each byte.
+
+    A piece that is a token needs no merges.  Otherwise every part holds the rank of what it
+    makes with the next part, and a merge looks up the two ranks beside it only.
+    """
+
+    def rank(start: Column, stop: Column) -> Column:
+        token = F.substring(piece, start, stop - start)
+        return F.get(ranks, F.crc32(token.cast("binary")) % SLOTS)[token]
+
+    def part(start: Column, stop: Column, after: Column) -> Column:
+        """The part from ``start`` to ``stop``, whose next part ends at ``after``."""
+        return F.struct(F.coalesce(F.when(after > stop, rank(start, after)), F.lit(NO_RANK)).alias("rank"),
+                        start.alias("start"), stop.alias("stop"), after.alias("after"))
+
+    def merged(parts: Column, _: Column) -> Column:
+        def step(best: Column) -> Column:
+            return F.transform(F.filter(parts, lambda x: x["start"] != best["start"]), lambda x: (
+                F.when(x["start"] == best["stop"], part(best["start"], x["stop"], x["after"]))
+                .when(x["stop"] == best["start"], part(x["start"], x["stop"], best["after"])).otherwise(x)))
+
+        return F.get(F.transform(F.array(F.array_min(parts)),
+                                 lambda best: F.when(best["rank"] < NO_RANK, step(best)).otherwise(parts)), F.lit(0))
+
+    size, whole = F.length(piece), rank(F.lit(1), F.length(piece) + 1)
+    single = F.transform(F.sequence(F.lit(1), size), lambda i: part(i, i + 1, F.least(i + 2, size + 1)))
+    parts = F.aggregate(F.sequence(F.lit(1), size), single, merged)
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(parts, lambda x: rank(x["start"], x["stop"])))
 
 
 def _blocks(docs: DataFrame) -> DataFrame:

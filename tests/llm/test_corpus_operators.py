@@ -267,3 +267,16 @@ def test_signs_anywhere_in_a_word_are_read(spark):
     for written, meant in (("a$$", "ass"), ("dumba$$", "dumbass"), ("idi07", "idiot"), ("l0$3r", "loser"), ("$ t u p 1 d", "stupid"),
                            ("stupid$$$", "stupid$$$"), ("hello!", "hello!"), ("**stupid**", "**stupid**"), ("loser99", "loser99")):
         assert speller.plain(f"an {written}, and") == f"an {meant}, and"
+
+
+def test_pieces_that_are_tokens_need_no_merges(spark):
+    """Made-up ranks: no two tokens join to ``abc`` or ``xyxy``, and merges beside a merge change."""
+    import tiktoken
+
+    tokens = [bytes([i]) for i in range(256)] + [b"abc", b"xy", b"xyx", b"yx", b"xyxy", b"aa", b"aaa", b"aaaa"]
+    ranks = {t: i for i, t in enumerate(tokens)}
+    library = tiktoken.Encoding("made-up", pat_str=word_pieces.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["abc", "abcabc", "xyxy", "yxyxyx", "a" * 11, "aaxyaaabcyx", "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in word_pieces.encode(docs, ranks).collect()}
+    assert found == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
