@@ -99,7 +99,13 @@ class LinearFit:
 
         A row counts as often as its ``weight`` says.
         """
-        return [float(q) for q in quantiles(self.residuals(frame), "residual", [0.0, 0.25, 0.5, 0.75, 1.0], weight=weight)]
+        # The search reads the residuals several times, so the joins behind the frame run once.
+        spark, folder = frame.sparkSession, new_run_dir(frame.sparkSession, "residuals")
+        self.residuals(frame).select("residual", (F.col(weight) if weight else F.lit(1)).cast("long").alias(WEIGHT)).write.parquet(folder)
+        try:
+            return [float(q) for q in quantiles(spark.read.parquet(folder), "residual", [0.0, 0.25, 0.5, 0.75, 1.0], weight=WEIGHT)]
+        finally:
+            remove_own_folder(spark, folder)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per term: intercept, levels beside the baseline, numeric terms."""
