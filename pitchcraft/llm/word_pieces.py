@@ -1,11 +1,11 @@
 """Byte-level BPE by folding ranked merges over distinct words inside Spark.
 
 Texts are split into pieces (a word with the space before it, a run of signs and
-so on), and each block of texts lists its distinct pieces once.  Spark encodes a
-piece with higher-order functions: the fold starts with a part for each of its
-bytes and merges, step by step, the two neighbours that join to the token of the
-lowest rank.  The ranks are one literal, an array of small maps found by a
-checksum.  Decoding puts the tokens' bytes back together.
+so on).  They travel in small blocks, each with the pieces that its task has not met
+before.  Spark encodes a piece with higher-order functions: the fold starts with a
+part for each of its bytes and merges, step by step, the two neighbours that join to
+the token of the lowest rank.  The ranks are one value, an array of small maps found
+by a checksum.  Decoding puts the tokens' bytes back together.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from pitchcraft.llm.tokens import PieceSplitter
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLOTS = 1 << 16
 LONGEST = 256               # bytes; the fold's work grows with the square of a piece's length
-BLOCK_PIECES = 1 << 18      # distinct pieces after which a block of texts ends
+BLOCK_BYTES = 1_000_000      # text of a block
+KNOWN_PIECES = 1 << 19      # distinct pieces that a task remembers before it starts afresh
 NO_RANK = 2 ** 31 - 1
 
 
@@ -39,13 +41,17 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def rank_literal(ranks: dict[bytes, int]) -> Column:
-    """The ranks as an array of maps, with one character for each byte of a token."""
+def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
+    """The ranks as an array of maps, with one character for each byte of a token.
+
+    It is the value of a subquery: Spark would plan a literal of that size for many seconds.
+    """
     slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
     for token, rank in ranks.items():
         spelt = token.decode("latin-1")
         slots[zlib.crc32(spelt.encode()) % SLOTS][spelt] = rank
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+    return spark.createDataFrame([(json.dumps(slots),)], "slots string").select(
+        F.from_json("slots", "array<map<string,int>>")).scalar()
 
 
 def encoded(piece: Column, ranks: Column) -> Column:
@@ -80,30 +86,27 @@ def encoded(piece: Column, ranks: Column) -> Column:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of texts as the places of their pieces in the block's list of distinct ones."""
-    schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("places", pa.binary()),
-                        ("pieces", pa.list_(pa.string()))])
+    """Blocks of texts as the places of their pieces in the list of distinct ones that the task has met.
+
+    ``pieces`` continues that list, or begins it anew if ``afresh``.
+    """
+    schema = pa.schema([("afresh", pa.bool_()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+                        ("places", pa.binary()), ("pieces", pa.list_(pa.string()))])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = PieceSplitter(PATTERN)
-        ids, places, known = [], [], {}
-
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{
-                "doc_ids": ids, "sizes": [len(p) for p in places], "places": np.concatenate(places).astype("<i4").tobytes(),
-                "pieces": [p.encode().decode("latin-1") for p in known]}], schema)
-
-        for batch in slices(batches, "text"):
-            ids += batch.column("doc_id").to_pylist()
-            places += splitter.places(batch.column("text").to_pylist(), known)
-            if len(known) >= BLOCK_PIECES:
-                yield block()
-                ids, places, known = [], [], {}
-        if ids:
-            yield block()
+        splitter, known = PieceSplitter(PATTERN), {}
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            if len(known) >= KNOWN_PIECES:
+                known = {}
+            before = len(known)
+            places = splitter.places(batch.column("text").to_pylist(), known)
+            yield pa.RecordBatch.from_pylist([{
+                "afresh": not before, "doc_ids": batch.column("doc_id").to_pylist(), "sizes": [len(p) for p in places],
+                "places": pa.compress(np.concatenate(places).astype("<i4").tobytes(), "zstd", asbytes=True),
+                "pieces": [p.encode().decode("latin-1") for p in islice(known, before, None)]}], schema)
 
     return docs.select(F.col("doc_id").cast("long"), body().alias("text")).mapInArrow(
-        split, "doc_ids array<long>, sizes array<long>, places binary, pieces array<string>")
+        split, "afresh boolean, doc_ids array<long>, sizes array<long>, places binary, pieces array<string>")
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -115,28 +118,37 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ignored.  Pieces of more than 256 bytes are encoded by the tiktoken library,
     whose work does not grow with the square of the length.
     """
-    table = rank_literal(ranks)
-    blocks = _blocks(docs).withColumn("ids", F.transform("pieces", lambda p: F.when(F.length(p) <= LONGEST, encoded(p, table))))
+    blocks = _blocks(docs).withColumn("ranks", rank_table(docs.sparkSession, ranks)).select(
+        "afresh", "doc_ids", "sizes", "places", F.filter("pieces", lambda p: F.length(p) > LONGEST).alias("long"),
+        F.transform("pieces", lambda p: F.when(F.length(p) <= LONGEST, encoded(p, F.col("ranks")))).alias("ids"))
 
-    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def long_piece_ids(pieces: list[str]) -> list[np.ndarray]:
         import tiktoken
 
-        long_pieces = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return [np.array(library._core_bpe.encode_single_piece(p.encode("latin-1")), "<u4") for p in pieces]
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in ranks.items()}
+        # The ids of all pieces met in one array, and where those of each begin and how many they are.
+        flat, starts, sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             for i in range(batch.num_rows):
+                if batch.column("afresh")[i].as_py():
+                    flat, starts, sizes = flat[:0], starts[:0], sizes[:0]
                 held = batch.column("ids")[i].values
-                sizes = held.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                flat = held.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-                long = np.flatnonzero(held.is_null().to_numpy(zero_copy_only=False))
-                starts = np.cumsum(sizes) - sizes
-                for j in long.tolist():
-                    piece = batch.column("pieces")[i].values[j].as_py().encode("latin-1")
-                    own = np.array(long_pieces._core_bpe.encode_single_piece(piece), "<u4")
-                    starts[j], sizes[j], flat = len(flat), len(own), np.concatenate([flat, own])
-                places = np.frombuffer(batch.column("places")[i].as_py(), "<i4")
+                own = held.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                first, known = len(flat), len(sizes)
+                starts, sizes = np.concatenate([starts, first + np.cumsum(own) - own]), np.concatenate([sizes, own])
+                flat = np.concatenate([flat, held.flatten().to_numpy(zero_copy_only=False).astype("<u4")])
+                long = known + np.flatnonzero(held.is_null().to_numpy(zero_copy_only=False))
+                if len(long):
+                    for j, ids in zip(long.tolist(), long_piece_ids(batch.column("long")[i].as_py()), strict=True):
+                        starts[j], sizes[j], flat = len(flat), len(ids), np.concatenate([flat, ids])
+                counts = batch.column("sizes")[i].as_py()
+                places = np.frombuffer(pa.decompress(batch.column("places")[i].as_py(), 4 * sum(counts), "zstd"), "<i4")
                 rows, a = [], 0
-                for name, size in zip(batch.column("doc_ids")[i].as_py(), batch.column("sizes")[i].as_py(), strict=True):
+                for name, size in zip(batch.column("doc_ids")[i].as_py(), counts, strict=True):
                     own = places[a:a + size]
                     a, each = a + size, sizes[own]
                     after = np.cumsum(each)
@@ -145,9 +157,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     rows.append({"doc_id": name, "n_tokens": len(ids), "ids": ids.tobytes(), "decoded": text,
                                  "ids_sha256": hashlib.sha256(ids.tobytes()).hexdigest(),
                                  "decoded_sha256": hashlib.sha256(text).hexdigest()})
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary()),

@@ -280,3 +280,20 @@ def test_pieces_that_are_tokens_need_no_merges(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in word_pieces.encode(docs, ranks).collect()}
     assert found == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
+def test_a_task_encodes_each_piece_once(spark, monkeypatch):
+    """Made-up texts, a block for each; the second run forgets the pieces between blocks."""
+    import tiktoken
+
+    ranks = word_pieces.read_ranks()
+    library = tiktoken.Encoding("own", pat_str=word_pieces.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["seen before", "", "seen " + "x" * 300, "seen before again", " before" + "x" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(word_pieces, "BLOCK_BYTES", 1)
+    for known, listed in ((100, 5), (1, 8)):
+        monkeypatch.setattr(word_pieces, "KNOWN_PIECES", known)
+        blocks = word_pieces._blocks(docs).collect()
+        assert len(blocks) > 3 and sum(len(b["pieces"]) for b in blocks) == listed
+        found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in word_pieces.encode(docs, ranks).collect()}
+        assert found == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
