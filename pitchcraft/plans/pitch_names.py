@@ -77,10 +77,12 @@ def name_pitches(season: DataFrame, unnamed: DataFrame) -> DataFrame:
 
 
 def fill_names(season: DataFrame, given: DataFrame) -> DataFrame:
-    """The season table with the given names in place of missing ones."""
-    names = given.withColumnRenamed("pitch_name", "given_name")
-    return season.join(names, list(PITCH_KEY), "left").withColumn(
-        "pitch_name", F.when(is_named(), F.col("pitch_name")).otherwise(F.col("given_name"))).select(season.columns)
+    """The season table with the given names in place of missing ones.
+
+    Only pitches without a name are joined to the given ones; all others stay where they are.
+    """
+    filled = season.filter(~is_named()).drop("pitch_name").join(given, list(PITCH_KEY), "left")
+    return season.filter(is_named()).unionByName(filled.select(season.columns))
 
 
 def names_recovered(season: DataFrame, one_in: int = 10) -> DataFrame:

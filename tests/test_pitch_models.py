@@ -88,3 +88,15 @@ def test_named_pitches_keep_their_names(season):
 def test_without_named_pitches_names_stay_missing(season):
     unnamed = season.filter(~pitch_names.is_named())
     assert {r[-1] for r in spark_rows(pitch_names.name_pitches(unnamed, unnamed))} == {None}
+
+
+def test_only_pitches_without_a_name_are_joined_to_given_ones(spark):
+    """Made-up pitches; the given names list a named pitch twice."""
+    columns = "game_pk long, at_bat_number int, pitch_number int, pitch_name string, speed double"
+    season = spark.createDataFrame([(1, 1, 1, "Slider", 80.0), (1, 1, 2, None, 81.0), (1, 1, 3, "null", 82.0), (1, 1, 4, None, 83.0)], columns)
+    given = spark.createDataFrame([(1, 1, 1, "Cutter"), (1, 1, 1, "Curve"), (1, 1, 2, "Cutter"), (1, 1, 3, "Slider")],
+                                  columns.rsplit(",", 1)[0])
+    filled = pitch_names.fill_names(season, given)
+    assert filled.columns == season.columns
+    assert sorted(map(tuple, filled.collect())) == [
+        (1, 1, 1, "Slider", 80.0), (1, 1, 2, "Cutter", 81.0), (1, 1, 3, "Slider", 82.0), (1, 1, 4, None, 83.0)]
