@@ -8,6 +8,10 @@ two of its parts alike.  The hashes of all pairs of parts are the signatures,
 and similar sets share one of them for certain.  Sets so small that they may differ in
 one or two shingles only have the hashes of what is left without any one or two.
 
+Large sets that are similar share more than one signature.  If they share ``r`` at least,
+each can do without its ``r - 1`` most common ones, as the rarest that they share stays.
+So a passage that many texts quote does not bring all of these together.
+
 Sets that share a signature are compared exactly.  Each first meets a few likely
 partners: for some random orders, one of the sets with the same least shingle.  The
 links found join sets into groups; after that only sets in different groups still
@@ -22,7 +26,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchcraft.llm.frames import body, broadcast_if_small, discard, documents, materialise, slices
@@ -30,6 +34,7 @@ from pitchcraft.llm.links import components
 
 WORDS = 5
 PART_SIGNATURES = 3_000_000         # signatures compared in one task
+MOST_SPARED = (1 << 15) - 1
 SKETCH_WORDS = 8
 FEW_DIFFERENCES = 2                 # sets that may differ in no more have too few shingles for parts
 ORDERS = np.random.default_rng(9).integers(0, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,15 +145,20 @@ class Signatures:
         most = self.differences(2 * np.array(self.tops)[band])
         return np.where(most > FEW_DIFFERENCES, np.ceil((most + 1) * 0.575).astype(np.int64) + 1, 0)
 
-    def of(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures of all sets, and the position of the set of each."""
+    def of(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All signatures of all sets, whose each is (twice the set's position, plus one in the
+        upper of its two bands), and how many of its signatures each set can do without in either band."""
         sizes = np.array([len(s) for s in sets], np.int64)
         own = np.searchsorted(self.tops, sizes)
         shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
         who = np.repeat(np.arange(len(sets)), sizes)
-        parts = [found(own + up) for up in (0, 1) for found in (
-            lambda bands: self._band(shingles, who, bands, len(sets), sizes), lambda bands: self._short(sets, bands, sizes))]
-        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+        values, owners, spare = [], [], np.zeros((len(sets), 2), np.int64)
+        for up in (0, 1):
+            *large, spare[:, up] = self._band(shingles, who, own + up, len(sets), sizes)
+            for found, at in (large, self._short(sets, own + up, sizes)):
+                values.append(found)
+                owners.append(2 * at + up)
+        return np.concatenate(values), np.concatenate(owners), spare
 
     def _short(self, sets: list[np.ndarray], bands: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Signatures of sets that hardly differ: their hash without each choice of as many shingles as may differ."""
@@ -166,14 +176,14 @@ class Signatures:
         return np.concatenate(found), np.concatenate(owners)
 
     def _band(self, shingles: np.ndarray, who: np.ndarray, bands: np.ndarray, count: int,
-              sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+              sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         groups = np.where(sizes > 0, self.groups(bands), 0)
         partner = np.minimum(np.array(self.tops)[bands], sizes * 100 // self.percent)
-        spoilt = self.differences(sizes + partner) // 2         # groups with two differences or more
+        most = self.differences(sizes + partner)
         used = groups[who] > 0
         shingles, who = shingles[used], who[used]
         if not len(who):
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
+            return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(count, np.int64)
         mixed = _mixed(shingles + np.uint64(0x632BE59BD9B4E019))
         first = np.cumsum(groups) - groups
         group = ((mixed >> np.uint64(32)) * groups[who].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
@@ -187,13 +197,15 @@ class Signatures:
         owner = np.repeat(np.arange(count), groups)
         # If enough groups have shingles in two parts, a similar set shares a signature that is
         # not of empty parts; otherwise the set also emits those of empty parts.
-        good = np.bincount(owner, (held > 0).sum(1) > 1, count)
-        poor = good <= spoilt
+        good = np.bincount(owner, (held > 0).sum(1) > 1, count).astype(np.int64)
+        poor = good <= most // 2            # these may all have two differences or more
+        # Of a good group's three signatures the first difference leaves one, the second none.
+        common = np.maximum(2 * good - most, 3 * good - 2 * most)
         place = _mixed(((np.arange(total) - first[owner]) * 64 + bands[owner]).astype(np.uint64) + np.uint64(1))
         pairs = sums.sum(1, keepdims=True, dtype=np.uint64) - sums
         signatures = _mixed(pairs + place[:, None] * np.array([3, 5, 7], np.uint64))
         kept = (held.sum(1, keepdims=True) > held) | poor[owner][:, None]
-        return signatures[kept], np.repeat(owner, 3).reshape(total, 3)[kept]
+        return signatures[kept], np.repeat(owner, 3).reshape(total, 3)[kept], np.where(groups > 0, common - 1, 0).clip(0)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -215,7 +227,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_signatures(docs: DataFrame, percent: int, parts: int) -> DataFrame:
-    """Which sets share a signature with others: ``signature, name``."""
+    """Which sets share a signature with others, without the common ones that a set can spare: ``signature, name``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, signatures, seen = Shingler(), Signatures(percent), set()
@@ -224,8 +236,9 @@ def shared_signatures(docs: DataFrame, percent: int, parts: int) -> DataFrame:
             sets = {n: s for n, s in sets.items() if n not in seen}     # copies of a set need no second round
             if len(seen) < 1 << 18:
                 seen.update(sets)
-            values, who = signatures.of(list(sets.values()))
-            names = np.fromiter(sets, np.int64, len(sets))
+            values, who, spare = signatures.of(list(sets.values()))
+            names = np.repeat(np.fromiter(sets, np.int64, len(sets)), 2)
+            spare = (2 * spare.clip(max=MOST_SPARED) + [0, 1]).ravel().astype("<u2")      # the last bit tells the band
             part = (values % np.uint64(parts)).astype(np.uint32)
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
@@ -235,34 +248,37 @@ def shared_signatures(docs: DataFrame, percent: int, parts: int) -> DataFrame:
                 own, at = np.unique(who[a:b], return_inverse=True)
                 rows.append({"part": int(part[order[a]]), "signatures": values[a:b].tobytes(),
                              "who": at.astype("<u2" if len(own) <= 1 << 16 else "<u4").tobytes(),
-                             "names": names[own].tobytes()})
+                             "names": names[own].tobytes(), "spare": spare[own].tobytes()})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("signatures", pa.binary()),
-                                                                  ("who", pa.binary()), ("names", pa.binary())]))
+                                                                  ("who", pa.binary()), ("names", pa.binary()), ("spare", pa.binary())]))
 
     def match(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         values = np.concatenate([np.frombuffer(r["signatures"], "<u4") for r in rows])
-        names = np.concatenate([np.frombuffer(r["names"], np.int64)[np.frombuffer(
-            r["who"], f"<u{len(r['who']) // (len(r['signatures']) // 4)}")] for r in rows])
+        who = [np.frombuffer(r["who"], f"<u{len(r['who']) // (len(r['signatures']) // 4)}") for r in rows]
+        names, spare = (np.concatenate([np.frombuffer(r[c], t)[w] for r, w in zip(rows, who, strict=True)])
+                        for c, t in (("names", np.int64), ("spare", "<u2")))
         order = np.argsort(values)
-        values, names = values[order], names[order]
-        same = np.diff(values) == 0
-        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        values, names = values[shared], names[shared]
-        order = np.lexsort((names, values))
-        values, names = values[order], names[order]
-        new = np.concatenate([[True], (np.diff(values) != 0) | (np.diff(names) != 0)])[:len(values)]
-        values, names = values[new], names[new]
+        same = np.diff(values[order]) == 0
+        order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        order = order[np.lexsort((spare[order], names[order], values[order]))]
+        values, names, spare = values[order], names[order], spare[order]
+        new = np.concatenate([[True], (np.diff(values) != 0) | (np.diff(names) != 0) | (np.diff(spare) != 0)])[:len(values)]
+        values, names, spare = values[new], names[new], spare[new]
         starts = np.flatnonzero(np.diff(values.astype(np.int64), prepend=-1))
         sizes = np.diff(starts, append=len(values))
-        several = np.repeat(sizes > 1, sizes)
+        sets = np.repeat(sizes, sizes)
         signature = values.astype(np.int64) << 24 | rows[0]["part"]
-        return pa.table([pa.array(x[several]) for x in (signature, names)], names=["signature", "name"])
+        return pa.table([pa.array(x[sets > 1]) for x in (signature, names, spare.astype(np.int32), sets.astype(np.int32))],
+                        names=["signature", "name", "spare", "sets"])
 
     packed = docs.select(body().alias("text")).mapInArrow(
-        emit, "part int, signatures binary, who binary, names binary")
-    return packed.groupBy("part").applyInArrow(match, "signature long, name long")
+        emit, "part int, signatures binary, who binary, names binary, spare binary")
+    common_first = Window.partitionBy("name", "spare").orderBy(F.desc("sets"), "signature")
+    return (packed.groupBy("part").applyInArrow(match, "signature long, name long, spare int, sets int")
+            .withColumn("place", F.row_number().over(common_first)).filter(F.col("place") > F.shiftright("spare", 1))
+            .select("signature", "name"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -358,7 +374,11 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = components(links)
     grouped = shared.select("signature", "name").join(groups.withColumnRenamed("id", "name"), "name", "left").withColumn(
         "component", F.coalesce("component", "name"))
-    mixed = grouped.groupBy("signature").agg((F.min("component") < F.max("component")).alias("mixed")).filter("mixed")
+    # Near copies share many signatures with the same members, of which one is enough.
+    members = [F.count("*").alias("n"), F.min("name").alias("low"), F.max("name").alias("high"),
+               F.bit_xor(F.xxhash64("name")).alias("all")]
+    mixed = (grouped.groupBy("signature").agg((F.min("component") < F.max("component")).alias("mixed"), *members)
+             .filter("mixed").groupBy("n", "low", "high", "all").agg(F.min("signature").alias("signature")))
     left = materialise(grouped.join(mixed.select("signature"), "signature", "left_semi")
                        .join(sketches, "name"), "near-copies-open")
     a, b = left.alias("a"), left.alias("b")

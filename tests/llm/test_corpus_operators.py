@@ -297,3 +297,25 @@ def test_a_task_encodes_each_piece_once(spark, monkeypatch):
         assert len(blocks) > 3 and sum(len(b["pieces"]) for b in blocks) == listed
         found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in word_pieces.encode(docs, ranks).collect()}
         assert found == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
+def test_texts_that_quote_one_passage_share_no_signature(spark):
+    # Words made up for the test: 30 unrelated texts of 1,000 words, with one passage of 60 in each.
+    draw = np.random.default_rng(3)
+    passage = " ".join(f"quoted{i}" for i in range(60))
+    texts = [" ".join(f"w{x}" for x in draw.integers(0, 1 << 40, 1000)) + " " + passage for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_copies.shared_signatures(docs, 75, 1).count() == 0
+
+
+@pytest.mark.parametrize("size", [20, 60, 300, 1500])
+def test_similar_sets_share_more_signatures_than_they_can_spare(size):
+    draw, signatures = np.random.default_rng(size), near_copies.Signatures(75)
+    for _ in range(40):
+        shingles = np.unique(draw.integers(0, 1 << 63, 2 * size, np.uint64))
+        common = size * 6 // 7 + 1
+        a, b = shingles[:size], np.concatenate([shingles[:common], shingles[size:2 * size - common]])
+        values, who, spare = signatures.of([a, b])
+        for up in (0, 1):
+            shared = np.intersect1d(values[who == up], values[who == 2 + up])
+            assert len(shared) > spare[:, up].max()
