@@ -15,7 +15,8 @@ So a passage that many texts quote does not bring all of these together.
 Sets that share a signature are compared exactly.  Each first meets a few likely
 partners: for some random orders, one of the sets with the same least shingle.  The
 links found join sets into groups; after that only sets in different groups still
-need comparing, so a large group of copies never yields all its pairs.
+need comparing, so a large group of copies never yields all its pairs.  Two sets meet at
+the first signature that they share, not at every one.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ WORDS = 5
 PART_SIGNATURES = 3_000_000         # signatures compared in one task
 MOST_SPARED = (1 << 15) - 1
 SKETCH_WORDS = 8
+FIRST_SIGNATURES = 16               # of each set, known at all its others
 FEW_DIFFERENCES = 2                 # sets that may differ in no more have too few shingles for parts
 ORDERS = np.random.default_rng(9).integers(0, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -328,6 +330,28 @@ def _may_be_similar(percent: int) -> Column:
             & (apart * (100 + percent) <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
 
 
+def with_firsts(shared: DataFrame) -> DataFrame:
+    """Adds to every ``signature, name`` the set's lowest signatures, ``firsts``."""
+    own = Window.partitionBy("name")
+    return (shared.withColumn("place", F.row_number().over(own.orderBy("signature")))
+            .withColumn("firsts", F.collect_list(F.when(F.col("place") <= FIRST_SIGNATURES, F.col("signature"))).over(own))
+            .drop("place"))
+
+
+def meetings(left: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets in different groups that share a signature and may be similar.
+
+    Each pair comes at the lowest signature that its sets share; at a higher one only if
+    no lower one that they share is among the ``firsts`` of both.
+    """
+    a, b = left.alias("a"), left.alias("b")
+    lowest = F.array_min(F.array_intersect("a.firsts", "b.firsts"))
+    return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name"))
+                   & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent)
+                   & F.coalesce(lowest >= F.col("a.signature"), F.lit(True)))
+            .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")))
+
+
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The groups of documents that links between near copies connect.
 
@@ -372,20 +396,16 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = materialise(similar_pairs(partners, sets, percent), "near-copies-links")
     # Sets of different groups that share a signature are still to be compared.
     groups = components(links)
-    grouped = shared.select("signature", "name").join(groups.withColumnRenamed("id", "name"), "name", "left").withColumn(
-        "component", F.coalesce("component", "name"))
+    grouped = shared.join(groups.withColumnRenamed("id", "name"), "name", "left").select(
+        "signature", "name", F.coalesce("component", "name").alias("component")).repartition("signature")
     # Near copies share many signatures with the same members, of which one is enough.
     members = [F.count("*").alias("n"), F.min("name").alias("low"), F.max("name").alias("high"),
                F.bit_xor(F.xxhash64("name")).alias("all")]
     mixed = (grouped.groupBy("signature").agg((F.min("component") < F.max("component")).alias("mixed"), *members)
              .filter("mixed").groupBy("n", "low", "high", "all").agg(F.min("signature").alias("signature")))
-    left = materialise(grouped.join(mixed.select("signature"), "signature", "left_semi")
+    left = materialise(with_firsts(grouped.join(mixed.select("signature"), "signature", "left_semi"))
                        .join(sketches, "name"), "near-copies-open")
-    a, b = left.alias("a"), left.alias("b")
-    possible = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name"))
-                       & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent))
-                .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct())
-    more = materialise(similar_pairs(possible, sets, percent), "near-copies-links")
+    more = materialise(similar_pairs(meetings(left, percent).distinct(), sets, percent), "near-copies-links")
     discard(shared, nodes, wanted, sets, left)
     groups = components(links.unionByName(more))
     discard(links, more)

@@ -319,3 +319,12 @@ def test_similar_sets_share_more_signatures_than_they_can_spare(size):
         for up in (0, 1):
             shared = np.intersect1d(values[who == up], values[who == 2 + up])
             assert len(shared) > spare[:, up].max()
+
+
+def test_sets_that_share_many_signatures_meet_once(spark):
+    """Sets 1 and 2 share forty signatures; set 3 shares only its last with them."""
+    rows = [(s, name, name) for name in (1, 2) for s in range(40)] + [(s, 3, 3) for s in range(39, 90)]
+    sketch = [F.lit(0).cast("long").alias(f"s{i}") for i in range(near_copies.SKETCH_WORDS)]
+    shared = near_copies.with_firsts(spark.createDataFrame(rows, "signature long, name long, component long"))
+    met = near_copies.meetings(shared.select("*", F.lit(100).alias("size"), *sketch), 75)
+    assert sorted(map(tuple, met.collect())) == [(1, 2), (1, 3), (2, 3)]
